@@ -1,0 +1,247 @@
+"""The two halves of growing a level of trees: summing a shard's rows into a histogram, and splitting on it.
+
+A histogram cell is a complex number: the residuals of its rows add up in the real part and their weights in
+the imaginary part. Both are multiples of a power of two, so the sums are exact, and every random choice is
+a hash of the seed and the row or tree number. The trees therefore don't depend on how rows are sharded.
+"""
+
+import heapq
+import math
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from creditloom.models.trees import LEAF, descend, leaf_sums, new_leaves
+
+N_BINS = 33
+
+# What "unlimited depth" comes to: node numbers have 32 bits, and a forest has to stay small enough to broadcast.
+DEEPEST = 30
+MOST_NODES_PER_TREE = 16_384
+
+_NODES_PER_HISTOGRAM = 512
+_CELLS_PER_SCAN = 8192
+_LEAST_GAIN = 1e-6
+_RESOLUTION = 2.0**-20
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(10)])
+
+
+class Shard(NamedTuple):
+    """The training rows of one task; ``bins`` has one array row per input."""
+
+    row_no: np.ndarray
+    fold: np.ndarray
+    label: np.ndarray
+    bins: np.ndarray
+
+
+class Splits(NamedTuple):
+    """The best split of each open node, with the sums of its left side and of the whole node."""
+
+    input_no: np.ndarray
+    first_right_bin: np.ndarray
+    gain: np.ndarray
+    left: np.ndarray
+    total: np.ndarray
+
+
+@dataclass(kw_only=True)
+class Grower(ABC):
+    """The trees of one fit while they grow. Holds no training rows."""
+
+    n_inputs: int
+    tree_numbers: range
+    max_depth: int
+    leaf_scale: float
+    seed: int
+    held_out_fold: int | None = None
+    min_leaf_weight: float = 1.0
+    leaf_penalty: float = 0.0
+
+    def __post_init__(self) -> None:
+        self.finished: list[np.ndarray] = []
+        self._plant(self.tree_numbers.start)
+
+    @abstractmethod
+    def draw_rows(self, shard: Shard, margin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows that the growing trees learn from: each one's root, position and histogram value."""
+
+    @abstractmethod
+    def candidates(self) -> np.ndarray:
+        """The inputs that may split the open nodes: one list for all, or one column for each."""
+
+    @abstractmethod
+    def _trees_at_once(self) -> int: ...
+
+    @property
+    def done(self) -> bool:
+        return not self.growing
+
+    @property
+    def open_nodes(self) -> np.ndarray:
+        return self._queue[:_NODES_PER_HISTOGRAM]
+
+    def choose_splits(self, histogram: np.ndarray) -> Splits:
+        """Pick each open node's split from its histogram (candidate, node, bin) over all shards."""
+        n_candidates, n_open, _ = histogram.shape
+        total = histogram[0].sum(axis=1)
+        best, left, fit = np.empty(n_open, np.intp), np.empty(n_open, complex), np.empty(n_open)
+        step = 1 + _CELLS_PER_SCAN // (n_candidates * N_BINS)
+        for some in (slice(first, first + step) for first in range(0, n_open, step)):
+            lefts = histogram[:, some].swapaxes(0, 1).cumsum(axis=2).reshape(-1, n_candidates * N_BINS)
+            rights = total[some, None] - lefts
+            fits = self._fit(lefts) + self._fit(rights)
+            fits *= np.minimum(lefts.imag, rights.imag) >= self.min_leaf_weight
+            chosen = np.arange(len(fits)), fits.argmax(axis=1)
+            best[some], left[some], fit[some] = chosen[1], lefts[chosen], fits[chosen]
+        inputs = np.broadcast_to(self.candidates().reshape(n_candidates, -1), (n_candidates, n_open))
+        return Splits(inputs[best // N_BINS, np.arange(n_open)], best % N_BINS + 1, fit - self._fit(total), left, total)
+
+    def apply(self, splits: Splits) -> None:
+        """Split the open nodes that gain from it. When none is left, finish the trees and start the next."""
+        opened, nodes = self.open_nodes, self.nodes
+        nodes["value"][opened] = self._leaf_value(splits.total)
+        made = Splits(*(field[splits.gain > _LEAST_GAIN] for field in splits))
+        parents = opened[splits.gain > _LEAST_GAIN]
+
+        sums = np.column_stack([made.left, made.total - made.left]).ravel()
+        numbers = (2 * nodes["node_no"][parents, None] + np.arange(2)).ravel()
+        children = new_leaves(nodes["tree_no"][parents].repeat(2), numbers)
+        children["value"] = self._leaf_value(sums)
+        positions = len(nodes) + np.arange(len(children))
+        nodes["input_no"][parents], nodes["threshold"][parents] = made.input_no, made.first_right_bin
+        nodes["gain"][parents], nodes["children"][parents] = made.gain, positions.reshape(-1, 2)
+
+        self.nodes = np.concatenate([nodes, children])
+        promising = (numbers < 2**self.max_depth) & self._can_split(sums)
+        self._queue = np.concatenate([self._queue[len(opened) :], positions[promising]])
+        if not self._queue.size or len(self.nodes) >= MOST_NODES_PER_TREE * len(self.growing):
+            self.finished.append(self._trimmed())
+            self._plant(self.growing.stop)
+
+    def _plant(self, first_tree: int) -> None:
+        self.growing = range(first_tree, min(first_tree + self._trees_at_once(), self.tree_numbers.stop))
+        self.nodes = new_leaves(np.array(self.growing), 1)
+        self._queue = np.arange(len(self.growing))
+
+    def _trimmed(self) -> np.ndarray:
+        return self.nodes
+
+    def _can_split(self, sums: np.ndarray) -> np.ndarray:
+        return sums.imag >= 2 * self.min_leaf_weight
+
+    def _mean_residual(self, sums: np.ndarray) -> np.ndarray:
+        return sums.real / (sums.imag + max(self.leaf_penalty, 1e-300))
+
+    def _fit(self, sums: np.ndarray) -> np.ndarray:
+        return sums.real * self._mean_residual(sums)
+
+    def _leaf_value(self, sums: np.ndarray) -> np.ndarray:
+        return self.leaf_scale * self._mean_residual(sums)
+
+    def _row_draws(self, shard: Shard) -> np.ndarray:
+        """A uniform number for each growing tree and row, by the SplitMix64 mixing function."""
+        keys = [np.random.SeedSequence([self.seed, tree]).generate_state(1, np.uint64) for tree in self.growing]
+        mixed = np.array(keys) + shard.row_no.astype(np.uint64) * 0x9E3779B97F4A7C15
+        mixed = (mixed ^ (mixed >> 30)) * 0xBF58476D1CE4E5B9
+        mixed = (mixed ^ (mixed >> 27)) * 0x94D049BB133111EB
+        return (mixed >> 11) * 2.0**-53
+
+
+@dataclass(kw_only=True)
+class Booster(Grower):
+    """Gradient boosting on the log loss: each tree takes a Newton step from the trees before it."""
+
+    leaf_penalty: float = 1.0
+    row_share: float = 1.0
+    column_share: float = 1.0
+    max_leaves: int | None = None
+
+    def draw_rows(self, shard: Shard, margin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        roots, rows = np.nonzero((self._row_draws(shard) < self.row_share) & (shard.fold != self.held_out_fold))
+        probability = 1 / (1 + np.exp(-margin[rows]))
+        values = shard.label[rows] - probability + 1j * probability * (1 - probability)
+        return roots, rows, np.round(values / _RESOLUTION) * _RESOLUTION
+
+    def candidates(self) -> np.ndarray:
+        order = np.random.default_rng([self.seed, self.growing.start]).permutation(self.n_inputs)
+        return order[: math.ceil(self.column_share * self.n_inputs)]
+
+    def _trees_at_once(self) -> int:
+        return 1
+
+    def _trimmed(self) -> np.ndarray:
+        """Keep the splits that growing the most promising leaf first would have made within the leaf limit."""
+        nodes = self.nodes
+        if self.max_leaves is None:
+            return nodes
+        kept, leaves = [0], [(-nodes["gain"][0], 0)]
+        while len(leaves) < self.max_leaves and leaves[0][0] < 0:
+            for child in nodes["children"][heapq.heappop(leaves)[1]]:
+                kept.append(child)
+                heapq.heappush(leaves, (-nodes["gain"][child], child))
+        nodes["input_no"][[position for _, position in leaves]] = LEAF
+        kept.sort()
+        nodes["children"] = np.searchsorted(kept, nodes["children"])
+        return nodes[kept]
+
+
+@dataclass(kw_only=True)
+class Grove(Grower):
+    """Some trees of a random forest, grown together. With 0/1 labels the gain is the Gini decrease."""
+
+    def draw_rows(self, shard: Shard, margin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        copies = np.searchsorted(_POISSON_CDF, self._row_draws(shard)) * (shard.fold != self.held_out_fold)
+        roots, rows = np.nonzero(copies)
+        return roots, rows, copies[roots, rows] * (shard.label[rows] + 1j)
+
+    def candidates(self) -> np.ndarray:
+        random = np.random.default_rng([self.seed, self.growing.start, self.open_nodes[0]])
+        n_candidates = math.isqrt(self.n_inputs)
+        draws = random.random((len(self.open_nodes), self.n_inputs))
+        return np.sort(draws.argpartition(n_candidates - 1)[:, :n_candidates]).T
+
+    def _trees_at_once(self) -> int:
+        return len(self.tree_numbers)
+
+    def _can_split(self, sums: np.ndarray) -> np.ndarray:
+        return super()._can_split(sums) & (sums.real > 0) & (sums.real < sums.imag)
+
+
+class Tally:
+    """Follows one shard's rows down one grower's trees, and sums them at the open nodes."""
+
+    def __init__(self, shard: Shard, grower: Grower, margin: np.ndarray):
+        """``margin`` is what each row got from the trees that have been taken out of ``grower.finished``."""
+        self._shard, self._grower, self._margin = shard, grower, margin
+        self._n_added, self._drawn_for = 0, None
+
+    def margin(self) -> np.ndarray:
+        """Each row's sum over all finished trees."""
+        for nodes in self._grower.finished[self._n_added :]:
+            self._margin = self._margin + leaf_sums(nodes, self._shard.bins)
+            self._n_added += 1
+        return self._margin
+
+    def histogram(self) -> np.ndarray:
+        """The shard's sums by candidate input, open node and bin."""
+        grower, bins = self._grower, self._shard.bins
+        if self._drawn_for != grower.growing:
+            self._at, self._rows, self._values = grower.draw_rows(self._shard, self.margin())
+            self._drawn_for = grower.growing
+        self._at = descend(grower.nodes, bins, self._rows, self._at)
+
+        n_open = len(grower.open_nodes)
+        slot_of_node = np.full(len(grower.nodes), -1)
+        slot_of_node[grower.open_nodes] = np.arange(n_open)
+        active = np.flatnonzero(slot_of_node[self._at] >= 0)
+        slots, rows, values = slot_of_node[self._at[active]], self._rows[active], self._values[active]
+
+        candidates, first_cells = grower.candidates(), slots * N_BINS
+        sums = np.zeros((len(candidates), n_open * N_BINS), complex)
+        for cells, inputs in zip(sums, candidates, strict=True):
+            row_bins = bins[inputs[slots], rows] if inputs.ndim else bins[inputs].take(rows)
+            np.add.at(cells, first_cells + row_bins, values)
+        return sums.reshape(len(candidates), n_open, N_BINS)

@@ -1,0 +1,149 @@
+"""Training many tree ensembles in shared passes over the training rows.
+
+MLlib fits one ensemble at a time with one job per tree level, so tuning a boosted model costs it tens of
+thousands of passes, and it offers neither a leaf limit nor a column share per tree. Here the rows are binned
+to one byte per input and cut into shards. In each pass every shard builds the histograms of all fits, a
+shuffle adds them up per fit, and only the chosen splits are collected.
+
+Training rows that fit in a single shard leave nothing to add up. Spark then hands a copy of that shard to
+each task and spreads the fits instead. Both ways grow exactly the same trees.
+"""
+
+import math
+import pickle
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from creditloom.models.growers import Grower, Shard, Tally
+from creditloom.models.trees import LEAF
+from creditloom.sources.workspace import materialize, ship_package
+
+ROWS_PER_SHARD = 131_072
+
+# After this many boosted trees their sums are stored with the rows, so that no pass has to walk more of them.
+_TREES_PER_CHECKPOINT = 16
+_TASKS_PER_CORE = 4
+
+
+def grow_trees(
+    matrix: DataFrame, n_shards: int, cuts: Sequence[np.ndarray], growers: Sequence[Grower]
+) -> list[np.ndarray]:
+    """The nodes that each grower ends with.
+
+    ``matrix`` has ``row_no``, ``fold``, ``label`` and the array ``inputs``, with one shard per partition.
+    ``cuts`` lists the ascending thresholds at which each input may be split.
+    """
+    ship_package(matrix.sparkSession)
+
+    @F.pandas_udf("binary")
+    def binned(inputs: pd.Series) -> pd.Series:
+        columns = zip(cuts, np.stack(inputs).T, strict=True)
+        bins = np.column_stack([edges.searchsorted(values, side="right") for edges, values in columns])
+        return pd.Series([row.tobytes() for row in bins.astype(np.uint8)])
+
+    rows = matrix.select("row_no", "fold", "label", binned("inputs").alias("bins"))
+    grown = _spread_rows(rows, growers, n_shards) if n_shards > 1 else _spread_fits(rows, growers)
+    return [_with_input_thresholds(nodes, cuts) for nodes in grown]
+
+
+def _with_input_thresholds(nodes: np.ndarray, cuts: Sequence[np.ndarray]) -> np.ndarray:
+    """Turn thresholds on bin numbers into the thresholds on input values that they stand for."""
+    first_cut = np.cumsum([0, *map(len, cuts)])
+    split = nodes["input_no"] != LEAF
+    cut_no = first_cut[nodes["input_no"][split]] + nodes["threshold"][split].astype(int) - 1
+    nodes["threshold"][split] = np.concatenate(cuts)[cut_no]
+    return nodes
+
+
+def _whole_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A task's rows as one frame; nothing if it has none."""
+    if frames := list(batches):
+        yield pd.concat(frames, ignore_index=True)
+
+
+def _unpack(column: pd.Series, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column), dtype).reshape(len(column), -1).T.copy()
+
+
+def _as_shard(rows: pd.DataFrame) -> Shard:
+    return Shard(rows.row_no.to_numpy(), rows.fold.to_numpy(), rows.label.to_numpy(), _unpack(rows.bins, np.uint8))
+
+
+def _spread_rows(rows: DataFrame, growers: Sequence[Grower], n_shards: int) -> list[np.ndarray]:
+    no_margins = F.lit(np.zeros(len(growers)).tobytes())
+    shards = materialize(rows.withColumn("margins", no_margins)).persist()
+    grown: list[list[np.ndarray]] = [[] for _ in growers]
+    try:
+        while active := {fit: grower for fit, grower in enumerate(growers) if not grower.done}:
+            if any(len(grower.finished) >= _TREES_PER_CHECKPOINT for grower in active.values()):
+                stale, shards = shards, _store_margins(shards, active).persist()
+                stale.unpersist()
+                for fit, grower in active.items():
+                    grown[fit] += grower.finished
+                    grower.finished = []
+            _grow_one_level(shards, active, n_shards)
+    finally:
+        shards.unpersist()
+    return [np.concatenate(trees + grower.finished) for trees, grower in zip(grown, growers, strict=True)]
+
+
+def _grow_one_level(shards: DataFrame, growers: dict[int, Grower], n_shards: int) -> None:
+    """One pass over the rows. Histograms are added in two steps, so no task receives one from every shard."""
+    shared = shards.sparkSession.sparkContext.broadcast(growers)
+    n_relays = math.isqrt(n_shards)
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        relay = TaskContext.get().partitionId() % n_relays
+        for rows in _whole_partition(batches):
+            shard, margins = _as_shard(rows), _unpack(rows.margins, np.float64)
+            for fit, grower in shared.value.items():
+                sums = Tally(shard, grower, margins[fit]).histogram()
+                yield pd.DataFrame({"fit": [fit], "relay": [relay], "content": [pickle.dumps(sums)]})
+
+    def add(parts: pd.DataFrame) -> pd.DataFrame:
+        return parts.head(1).assign(content=[pickle.dumps(sum(map(pickle.loads, parts.content)))])
+
+    def choose(parts: pd.DataFrame) -> pd.DataFrame:
+        splits = shared.value[parts.fit.iloc[0]].choose_splits(sum(map(pickle.loads, parts.content)))
+        return parts.head(1).assign(content=[pickle.dumps(splits)])
+
+    histograms = shards.mapInPandas(measure, "fit int, relay int, content binary")
+    if n_relays > 1:
+        histograms = histograms.groupBy("fit", "relay").applyInPandas(add, histograms.schema)
+    for chosen in histograms.groupBy("fit").applyInPandas(choose, histograms.schema).collect():
+        growers[chosen.fit].apply(pickle.loads(chosen.content))
+    shared.destroy()
+
+
+def _store_margins(shards: DataFrame, growers: dict[int, Grower]) -> DataFrame:
+    def add_finished_trees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            shard, margins = _as_shard(rows), _unpack(rows.margins, np.float64)
+            for fit, grower in growers.items():
+                margins[fit] = Tally(shard, grower, margins[fit]).margin()
+            yield rows.assign(margins=[row.tobytes() for row in margins.T])
+
+    return materialize(shards.mapInPandas(add_finished_trees, shards.schema))
+
+
+def _spread_fits(rows: DataFrame, growers: Sequence[Grower]) -> list[np.ndarray]:
+    n_tasks = min(len(growers), _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    longest_first = sorted(enumerate(growers), key=lambda item: -len(item[1].tree_numbers) * item[1].max_depth)
+
+    def grow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for copy in _whole_partition(batches):
+            shard = _as_shard(copy)
+            for fit, grower in longest_first[copy.task.iloc[0] :: n_tasks]:
+                tally = Tally(shard, grower, np.zeros(len(copy)))
+                while not grower.done:
+                    grower.apply(grower.choose_splits(tally.histogram()))
+                yield pd.DataFrame({"fit": [fit], "nodes": [pickle.dumps(np.concatenate(grower.finished))]})
+
+    copies = rows.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
+    grown = copies.repartitionById(n_tasks, "task").mapInPandas(grow, "fit int, nodes binary").collect()
+    return [pickle.loads(row.nodes) for row in sorted(grown)]

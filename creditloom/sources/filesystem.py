@@ -1,0 +1,37 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop-compatible storage."""
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    storage, location = _locate(spark, path)
+    return storage.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if it doesn't exist."""
+    storage, location = _locate(spark, folder)
+    if not storage.exists(location):
+        return []
+    return [entry.getPath().getName() for entry in storage.listStatus(location)]
+
+
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of one file that Spark would read from the folder, if there is any."""
+    storage, location = _locate(spark, folder)
+    names = (entry.getPath().getName() for entry in storage.listStatus(location))
+    return next((f"{folder}/{name}" for name in names if not name.startswith(("_", "."))), None)
+
+
+def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    storage, location = _locate(spark, path)
+    stream = storage.create(location)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()

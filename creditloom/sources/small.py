@@ -1,0 +1,39 @@
+"""Small tables: building them from constants, and collecting or broadcasting them behind a size check."""
+
+import itertools
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+SMALL_TABLE_ROWS = 100_000
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """Rows held in the plan itself, so that their size is known and reading them starts no Python worker."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def report_grid(spark: SparkSession, schema: StructType, *axes: Iterable) -> DataFrame:
+    """Every combination of the axes' values: the rows that a report has even where there is no data."""
+    return literal_table(spark, itertools.product(*axes), schema)
+
+
+def collect_small(rows: DataFrame, what: str, most_rows: int = SMALL_TABLE_ROWS) -> list[Row]:
+    """All rows of a table that is small by nature. If it isn't, fail instead of running out of memory."""
+    collected = rows.take(most_rows + 1)
+    if len(collected) > most_rows:
+        raise ValueError(f"expected at most {most_rows} {what}")
+    return collected
+
+
+def broadcast_if_small(rows: DataFrame, most_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """The rows as a broadcast join side if they prove few; otherwise unchanged, for a shuffle join."""
+    collected = rows.take(most_rows + 1)
+    if len(collected) > most_rows:
+        return rows
+    return F.broadcast(literal_table(rows.sparkSession, collected, rows.schema))

@@ -1,0 +1,61 @@
+"""Intermediate results, kept in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+Everything placed there is readable from every machine and outlives the loss of an executor.
+"""
+
+import io
+import tempfile
+import threading
+import uuid
+import weakref
+import zipfile
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from creditloom.sources import filesystem
+
+_PACKAGE = Path(__file__).parents[1]
+_setup_lock = threading.RLock()
+_contexts_with_package = weakref.WeakSet()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single-machine session may leave it unset."""
+    context = spark.sparkContext
+    with _setup_lock:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if folder is None:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+            folder = tempfile.mkdtemp(prefix="creditloom-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_workspace(spark: SparkSession, purpose: str) -> str:
+    """A fresh path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage with a reliable checkpoint."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, unless it already came as a ``--py-files`` archive."""
+    context = spark.sparkContext
+    with _setup_lock:
+        if context in _contexts_with_package or not _PACKAGE.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in sorted(_PACKAGE.rglob("*.py")):
+                archive.write(module, module.relative_to(_PACKAGE.parent))
+        path = f"{new_workspace(spark, _PACKAGE.name)}.zip"
+        filesystem.write_file(spark, path, content.getvalue())
+        context.addPyFile(path)
+        _contexts_with_package.add(context)
