@@ -23,7 +23,7 @@ def finite(number: Column) -> Column:
 
 def parse_dirty_number(text: Column) -> Column:
     """The decimal number left after removing underscores and outer spaces, or null."""
-    bare = F.translate(text, "_", "")
+    bare = F.replace(text, F.lit("_"))
     return F.regexp_extract(bare, rf"\A *+({DECIMAL_PATTERN}) *+\z", 1).try_cast("double")
 
 

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from creditloom.operators.relational import union_tagged
 from creditloom.sources.small import SMALL_TABLE_ROWS, literal_table
 
-ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK = 100_000
 
-# Key sizes are estimated from this many probes per task's worth of rows, which is within about 10%.
-_PROBES_PER_TASK = 100
+# Key sizes are estimated from this many probes per task's worth of rows, which is within about 15%.
+_PROBES_PER_TASK = 50
+
+# Roughly what a source row takes in storage. It turns ``rows_per_task`` into an input size.
+_STORED_ROW_BYTES = 64
 
 
 def skew_join(
@@ -33,35 +36,54 @@ def skew_join(
     """
     sides = {"left": left} if right_is_aggregated else {"left": left, "right": right}
     hot_keys = _find_hot_keys(sides, keys, rows_per_task)
+    # With few rows per key the right side hashes evenly, and a hash join spares the large side a sort.
+    strategy = (lambda side: side.hint("shuffle_hash")) if right_is_aggregated else (lambda side: side)
     if hot_keys is None:
-        return left.join(right, list(keys), how)
+        return left.join(strategy(right), list(keys), how)
 
     sliced_left = _slice(left, keys, hot_keys, own="left", other="right")
     sliced_right = _slice(right, keys, hot_keys, own="right", other="left")
-    joined = sliced_left.join(sliced_right, [*keys, "_left_slice", "_right_slice"], how)
+    joined = sliced_left.join(strategy(sliced_right), [*keys, "_left_slice", "_right_slice"], how)
     if how == "left":
         # A key that is hot on the right has partners, so a copy that met an empty slice is not a result.
         joined = joined.where(F.col("_right_copies").isNotNull() | (F.col("_left_copies") == 1))
     return joined.drop("_left_slice", "_right_slice", "_left_copies", "_right_copies")
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """Spark's own size figure for the tables that the rows are computed from. Runs no job."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(tables.apply(number).stats().sizeInBytes() for number in range(tables.size()))
+
+
 def _find_hot_keys(
     sides: Mapping[str, DataFrame], keys: Sequence[str], rows_per_task: int
 ) -> DataFrame | None:
     """How many slices each hot key needs on each side, under the key's hash; ``None`` without hot keys.
 
-    The sizes are estimates. They steer only where rows are joined, never which rows are.
+    The sizes are estimates. They steer only where rows are joined, never which rows are. A side whose whole
+    input is no more than one task's worth isn't probed.
     """
+    hashes = {
+        side: rows.select(F.xxhash64(*keys).alias("_key_hash"))
+        for side, rows in sides.items()
+        if _input_bytes(rows) > rows_per_task * _STORED_ROW_BYTES
+    }
+    if not hashes:
+        return None
     probe_rate = min(1.0, _PROBES_PER_TASK / rows_per_task)
-    hashes = {side: rows.select(F.xxhash64(*keys).alias("_key_hash")) for side, rows in sides.items()}
+    probes = union_tagged(hashes, "side").sample(probe_rate, seed=0)
+    spark = probes.sparkSession
+    # A few slices per shuffle partition even out the load; more would only add copies.
+    most_slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     slices = [
-        F.ceil(F.count_if(F.col("side") == side) / (probe_rate * rows_per_task)).alias(f"_{side}_slices")
+        f"least(ceil(count_if(side = '{side}') / {probe_rate * rows_per_task}D), {most_slices}) AS _{side}_slices"
         for side in ("left", "right")
     ]
-    sizes = union_tagged(hashes, "side").sample(probe_rate, seed=0).groupBy("_key_hash").agg(*slices)
-    most_slices = F.greatest("_left_slices", "_right_slices")
-    hottest = sizes.where(most_slices > 1).orderBy(most_slices.desc()).take(SMALL_TABLE_ROWS)
-    return literal_table(sizes.sparkSession, hottest, sizes.schema) if hottest else None
+    sizes = probes.groupBy("_key_hash").agg(*map(F.expr, slices))
+    heat = F.greatest("_left_slices", "_right_slices")
+    hottest = sizes.where(heat > 1).orderBy(heat.desc()).take(SMALL_TABLE_ROWS)
+    return literal_table(spark, hottest, sizes.schema) if hottest else None
 
 
 def _slice(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame, own: str, other: str) -> DataFrame:
