@@ -216,7 +216,7 @@ class Tally:
     def __init__(self, shard: Shard, grower: Grower, margin: np.ndarray):
         """``margin`` is what each row got from the trees that have been taken out of ``grower.finished``."""
         self._shard, self._grower, self._margin = shard, grower, margin
-        self._n_added, self._drawn_for = 0, None
+        self._n_added, self._drawn_for, self._level_above = 0, None, None
 
     def margin(self) -> np.ndarray:
         """Each row's sum over all finished trees."""
@@ -227,21 +227,39 @@ class Tally:
 
     def histogram(self) -> np.ndarray:
         """The shard's sums by candidate input, open node and bin."""
-        grower, bins = self._grower, self._shard.bins
+        grower = self._grower
         if self._drawn_for != grower.growing:
             self._at, self._rows, self._values = grower.draw_rows(self._shard, self.margin())
-            self._drawn_for = grower.growing
-        self._at = descend(grower.nodes, bins, self._rows, self._at)
+            self._drawn_for, self._level_above = grower.growing, None
+        self._at = descend(grower.nodes, self._shard.bins, self._rows, self._at)
 
-        n_open = len(grower.open_nodes)
+        candidates = grower.candidates()
         slot_of_node = np.full(len(grower.nodes), -1)
-        slot_of_node[grower.open_nodes] = np.arange(n_open)
+        slot_of_node[grower.open_nodes] = np.arange(len(grower.open_nodes))
+        sums = (self._sum_by_difference if self._level_above else self._sum_rows)(candidates, slot_of_node)
+        if candidates.ndim == 1:
+            self._level_above = grower.open_nodes, sums
+        return sums
+
+    def _sum_rows(self, candidates: np.ndarray, slot_of_node: np.ndarray) -> np.ndarray:
         active = np.flatnonzero(slot_of_node[self._at] >= 0)
         slots, rows, values = slot_of_node[self._at[active]], self._rows[active], self._values[active]
-
-        candidates, first_cells = grower.candidates(), slots * N_BINS
-        sums = np.zeros((len(candidates), n_open * N_BINS), complex)
-        for cells, inputs in zip(sums, candidates, strict=True):
-            row_bins = bins[inputs[slots], rows] if inputs.ndim else bins[inputs].take(rows)
+        bins, first_cells = self._shard.bins, slots * N_BINS
+        sums = np.zeros((len(candidates), len(self._grower.open_nodes), N_BINS), complex)
+        for cells, inputs in zip(sums.reshape(len(candidates), -1), candidates, strict=True):
+            row_bins = bins.take((inputs * bins.shape[1]).take(slots) + rows) if inputs.ndim else bins[inputs].take(rows)
             np.add.at(cells, first_cells + row_bins, values)
-        return sums.reshape(len(candidates), n_open, N_BINS)
+        return sums
+
+    def _sum_by_difference(self, candidates: np.ndarray, slot_of_node: np.ndarray) -> np.ndarray:
+        """Sum only the smaller of two siblings: the larger one is their parent less the smaller."""
+        parents, parent_sums = self._level_above
+        siblings = self._grower.nodes["children"][parents]
+        both_open = (slot_of_node[siblings] >= 0).all(axis=1)
+        sizes = np.bincount(self._at, minlength=len(slot_of_node))[siblings]
+        smaller, larger = np.take_along_axis(siblings, sizes.argsort(axis=1), axis=1)[both_open].T
+        without_larger = slot_of_node.copy()
+        without_larger[larger] = -1
+        sums = self._sum_rows(candidates, without_larger)
+        sums[:, slot_of_node[larger]] = parent_sums[:, both_open] - sums[:, slot_of_node[smaller]]
+        return sums

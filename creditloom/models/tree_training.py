@@ -2,21 +2,23 @@
 
 MLlib fits one ensemble at a time with one job per tree level, so tuning a boosted model costs it tens of
 thousands of passes, and it offers neither a leaf limit nor a column share per tree. Here the rows are binned
-to one byte per input and cut into shards. In each pass every shard builds the histograms of all fits, a
-shuffle adds them up per fit, and only the chosen splits are collected.
+to one byte per input and stay partitioned. In each pass every partition sums its rows into the histograms of
+all fits, a shuffle adds those up per fit, and only the chosen splits are collected.
 
-Training rows that fit in a single shard leave nothing to add up. Spark then hands a copy of that shard to
-each task and spreads the fits instead. Both ways grow exactly the same trees.
+A task never holds more than one shard of rows at a time. Training rows that are counted to fit in a single
+shard leave nothing to add up, so Spark then copies that shard to each task and spreads the fits instead.
+Both ways grow exactly the same trees.
 """
 
 import math
 import pickle
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.models.growers import Grower, Shard, Tally
@@ -25,18 +27,31 @@ from creditloom.sources.workspace import materialize, ship_package
 
 ROWS_PER_SHARD = 131_072
 
-# After this many boosted trees their sums are stored with the rows, so that no pass has to walk more of them.
-_TREES_PER_CHECKPOINT = 16
+_SHARDS_PER_PARTITION = 8
+_HISTOGRAMS_PER_SUM = 32
 _TASKS_PER_CORE = 4
 
+# Bounds the histograms that a task holds and the margins that a row carries.
+_FITS_PER_PASS = 32
+
+# After this many boosted trees their sums are stored with the rows, so that no pass has to walk more of them.
+_TREES_PER_CHECKPOINT = 8
+
+
+def partitions_for(spark: SparkSession, n_rows: int) -> int:
+    """One partition for up to a shard of rows; beyond that enough to keep every core busy."""
+    if n_rows <= ROWS_PER_SHARD:
+        return 1
+    return max(2, spark.sparkContext.defaultParallelism, n_rows // (ROWS_PER_SHARD * _SHARDS_PER_PARTITION))
+
 
 def grow_trees(
-    matrix: DataFrame, n_shards: int, cuts: Sequence[np.ndarray], growers: Sequence[Grower]
+    matrix: DataFrame, n_rows: int, cuts: Sequence[np.ndarray], growers: Sequence[Grower]
 ) -> list[np.ndarray]:
     """The nodes that each grower ends with.
 
-    ``matrix`` has ``row_no``, ``fold``, ``label`` and the array ``inputs``, with one shard per partition.
-    ``cuts`` lists the ascending thresholds at which each input may be split.
+    ``matrix`` has ``n_rows`` rows of ``row_no``, ``fold``, ``label`` and the array ``inputs``, in as many
+    partitions as :func:`partitions_for` says. ``cuts`` lists the ascending thresholds of each input.
     """
     ship_package(matrix.sparkSession)
 
@@ -47,7 +62,11 @@ def grow_trees(
         return pd.Series([row.tobytes() for row in bins.astype(np.uint8)])
 
     rows = matrix.select("row_no", "fold", "label", binned("inputs").alias("bins"))
-    grown = _spread_rows(rows, growers, n_shards) if n_shards > 1 else _spread_fits(rows, growers)
+    n_partitions = partitions_for(matrix.sparkSession, n_rows)
+    if n_partitions > 1:
+        grown = [nodes for some in batched(growers, _FITS_PER_PASS) for nodes in _spread_rows(rows, some, n_partitions)]
+    else:
+        grown = _spread_fits(rows, growers)
     return [_with_input_thresholds(nodes, cuts) for nodes in grown]
 
 
@@ -60,10 +79,16 @@ def _with_input_thresholds(nodes: np.ndarray, cuts: Sequence[np.ndarray]) -> np.
     return nodes
 
 
-def _whole_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A task's rows as one frame; nothing if it has none."""
-    if frames := list(batches):
-        yield pd.concat(frames, ignore_index=True)
+def _in_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A task's rows, gathered into frames of at most a shard each."""
+    gathered: list[pd.DataFrame] = []
+    for batch in batches:
+        if gathered and sum(map(len, gathered)) + len(batch) > ROWS_PER_SHARD:
+            yield pd.concat(gathered)
+            gathered = []
+        gathered.append(batch)
+    if gathered:
+        yield pd.concat(gathered)
 
 
 def _unpack(column: pd.Series, dtype: type) -> np.ndarray:
@@ -74,36 +99,37 @@ def _as_shard(rows: pd.DataFrame) -> Shard:
     return Shard(rows.row_no.to_numpy(), rows.fold.to_numpy(), rows.label.to_numpy(), _unpack(rows.bins, np.uint8))
 
 
-def _spread_rows(rows: DataFrame, growers: Sequence[Grower], n_shards: int) -> list[np.ndarray]:
-    no_margins = F.lit(np.zeros(len(growers)).tobytes())
-    shards = materialize(rows.withColumn("margins", no_margins)).persist()
+def _spread_rows(rows: DataFrame, growers: Sequence[Grower], n_partitions: int) -> list[np.ndarray]:
+    rows = materialize(rows.withColumn("margins", F.lit(np.zeros(len(growers)).tobytes()))).persist()
     grown: list[list[np.ndarray]] = [[] for _ in growers]
     try:
         while active := {fit: grower for fit, grower in enumerate(growers) if not grower.done}:
             if any(len(grower.finished) >= _TREES_PER_CHECKPOINT for grower in active.values()):
-                stale, shards = shards, _store_margins(shards, active).persist()
+                stale, rows = rows, _store_margins(rows, active).persist()
                 stale.unpersist()
                 for fit, grower in active.items():
                     grown[fit] += grower.finished
                     grower.finished = []
-            _grow_one_level(shards, active, n_shards)
+            _grow_one_level(rows, active, n_partitions)
     finally:
-        shards.unpersist()
+        rows.unpersist()
     return [np.concatenate(trees + grower.finished) for trees, grower in zip(grown, growers, strict=True)]
 
 
-def _grow_one_level(shards: DataFrame, growers: dict[int, Grower], n_shards: int) -> None:
-    """One pass over the rows. Histograms are added in two steps, so no task receives one from every shard."""
-    shared = shards.sparkSession.sparkContext.broadcast(growers)
-    n_relays = math.isqrt(n_shards)
+def _grow_one_level(rows: DataFrame, growers: dict[int, Grower], n_partitions: int) -> None:
+    """One pass over the rows. Many partitions' histograms are added in two steps, so no task gets them all."""
+    shared = rows.sparkSession.sparkContext.broadcast(growers)
+    n_relays = min(math.isqrt(n_partitions), math.ceil(n_partitions / _HISTOGRAMS_PER_SUM))
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        relay = TaskContext.get().partitionId() % n_relays
-        for rows in _whole_partition(batches):
-            shard, margins = _as_shard(rows), _unpack(rows.margins, np.float64)
+        totals = {}
+        for frame in _in_shards(batches):
+            shard, margins = _as_shard(frame), _unpack(frame.margins, np.float64)
             for fit, grower in shared.value.items():
-                sums = Tally(shard, grower, margins[fit]).histogram()
-                yield pd.DataFrame({"fit": [fit], "relay": [relay], "content": [pickle.dumps(sums)]})
+                totals[fit] = totals.get(fit, 0) + Tally(shard, grower, margins[fit]).histogram()
+        relay = TaskContext.get().partitionId() % n_relays
+        for fit, sums in totals.items():
+            yield pd.DataFrame({"fit": [fit], "relay": [relay], "content": [pickle.dumps(sums)]})
 
     def add(parts: pd.DataFrame) -> pd.DataFrame:
         return parts.head(1).assign(content=[pickle.dumps(sum(map(pickle.loads, parts.content)))])
@@ -112,7 +138,7 @@ def _grow_one_level(shards: DataFrame, growers: dict[int, Grower], n_shards: int
         splits = shared.value[parts.fit.iloc[0]].choose_splits(sum(map(pickle.loads, parts.content)))
         return parts.head(1).assign(content=[pickle.dumps(splits)])
 
-    histograms = shards.mapInPandas(measure, "fit int, relay int, content binary")
+    histograms = rows.mapInPandas(measure, "fit int, relay int, content binary")
     if n_relays > 1:
         histograms = histograms.groupBy("fit", "relay").applyInPandas(add, histograms.schema)
     for chosen in histograms.groupBy("fit").applyInPandas(choose, histograms.schema).collect():
@@ -120,15 +146,15 @@ def _grow_one_level(shards: DataFrame, growers: dict[int, Grower], n_shards: int
     shared.destroy()
 
 
-def _store_margins(shards: DataFrame, growers: dict[int, Grower]) -> DataFrame:
+def _store_margins(rows: DataFrame, growers: dict[int, Grower]) -> DataFrame:
     def add_finished_trees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            shard, margins = _as_shard(rows), _unpack(rows.margins, np.float64)
+        for frame in batches:
+            shard, margins = _as_shard(frame), _unpack(frame.margins, np.float64)
             for fit, grower in growers.items():
                 margins[fit] = Tally(shard, grower, margins[fit]).margin()
-            yield rows.assign(margins=[row.tobytes() for row in margins.T])
+            yield frame.assign(margins=[row.tobytes() for row in margins.T])
 
-    return materialize(shards.mapInPandas(add_finished_trees, shards.schema))
+    return materialize(rows.mapInPandas(add_finished_trees, rows.schema))
 
 
 def _spread_fits(rows: DataFrame, growers: Sequence[Grower]) -> list[np.ndarray]:
@@ -136,7 +162,7 @@ def _spread_fits(rows: DataFrame, growers: Sequence[Grower]) -> list[np.ndarray]
     longest_first = sorted(enumerate(growers), key=lambda item: -len(item[1].tree_numbers) * item[1].max_depth)
 
     def grow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for copy in _whole_partition(batches):
+        for copy in _in_shards(batches):
             shard = _as_shard(copy)
             for fit, grower in longest_first[copy.task.iloc[0] :: n_tasks]:
                 tally = Tally(shard, grower, np.zeros(len(copy)))

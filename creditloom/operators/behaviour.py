@@ -39,11 +39,17 @@ def point_in_time_join(
     """Each history row under every ``application_date`` of its customer that is not before it.
 
     Applications are made distinct first, so a history row is repeated at most once per calendar month.
+    They are two narrow columns, and hashing them spares the wide history a sort.
     """
     known = F.col("customer_id").isNotNull()
     spine = applications.where(known).selectExpr("customer_id", "snapshot_date AS application_date").distinct()
     pairs = skew_join(
-        history.where(known), spine, ["customer_id"], right_is_aggregated=True, rows_per_task=rows_per_task
+        history.where(known),
+        spine,
+        ["customer_id"],
+        right_is_aggregated=True,
+        right_hint="shuffle_hash",
+        rows_per_task=rows_per_task,
     )
     return pairs.where("snapshot_date <= application_date")
 

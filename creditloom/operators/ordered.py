@@ -5,6 +5,7 @@ a large group spans many ranges. Each range is processed by itself, and only one
 the rest of its group.
 """
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -23,27 +24,28 @@ def _sum_before(amount: Column | str, keys: Sequence[str], order: Sequence[str])
     return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
 
-def _with_range_offsets(rows: DataFrame, key: str, order: Sequence[str], weight: Column) -> DataFrame:
-    """Add each row's ``_range``, the ``_range_start`` and ``_range_size`` in its group, and ``group_size``."""
-    # Range bounds differ from one evaluation to the next, so both uses below must see the same one.
+def _ranges_and_offsets(
+    rows: DataFrame, key: str, order: Sequence[str], weight: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``_range``; and each range's ``_range_start``, ``_range_size`` and ``group_size``."""
+    # Range bounds differ from one evaluation to the next, so both results must see the same one.
     ranged = materialize(_in_ranges(rows, [key], order))
     subtotals = ranged.groupBy(key, "_range").agg(F.sum(weight).alias("_range_size"))
-    offsets = subtotals.withColumns(
+    return ranged, subtotals.withColumns(
         {
             "_range_start": _sum_before("_range_size", [key], ["_range"]),
             "group_size": F.sum("_range_size").over(Window.partitionBy(key)),
         }
     )
-    return ranged.join(offsets, [key, "_range"])
 
 
 def with_rank(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add ``rank``, which numbers the rows of each non-null ``key`` from 0 in ``order``, and ``group_size``."""
     # The input partition breaks ties, so that a mass of equal rows can still be cut into ranges.
     order = [*order, "_origin"]
-    placed = _with_range_offsets(rows.withColumn("_origin", F.spark_partition_id()), key, order, F.lit(1))
+    ranged, offsets = _ranges_and_offsets(rows.withColumn("_origin", F.spark_partition_id()), key, order, F.lit(1))
     place_in_range = F.row_number().over(Window.partitionBy(key, "_range").orderBy(*order))
-    ranked = placed.withColumn("rank", F.col("_range_start") + place_in_range - 1)
+    ranked = ranged.join(offsets, [key, "_range"]).withColumn("rank", F.col("_range_start") + place_in_range - 1)
     return ranked.drop("_origin", "_range", "_range_start", "_range_size")
 
 
@@ -51,34 +53,41 @@ def exact_quantiles(rows: DataFrame, key: str, value: str, fractions: Sequence[F
     """``n_values`` and the array ``quantiles`` of each non-null ``key`` that has non-null values.
 
     Quantile q is the value at position q * (n - 1) in ascending order, interpolated linearly. Positions are
-    worked out in whole numbers, so a quantile that falls on a value is exactly that value.
+    worked out in whole numbers, so a quantile that falls on a value is exactly that value. Equal values are
+    counted first, and only the ranges that hold a wanted position are sorted.
     """
+    n_steps = math.lcm(*(fraction.denominator for fraction in fractions))
     values = rows.where(F.col(value).isNotNull()).groupBy(key, F.col(value).alias("_value")).count()
-    placed = _with_range_offsets(values, key, ["_value"], F.col("count"))
-    spans = placed.withColumn("_first", F.col("_range_start") + _sum_before("count", [key, "_range"], ["_value"]))
-
-    wanted = ", ".join(f"({no}, {q.numerator}, {q.denominator})" for no, q in enumerate(fractions))
-    targets = spans.selectExpr("*", f"inline(array({wanted})) AS (_no, _numerator, _denominator)").selectExpr(
-        key,
-        "group_size",
-        "_no",
-        "_value",
-        "count",
-        "_numerator * (group_size - 1) DIV _denominator - _first AS _offset",
-        "_numerator * (group_size - 1) % _denominator / _denominator AS _weight",
-    )
-    # The value that covers the position and the one that covers the next position; often the same.
-    neighbours = (
-        targets.where("_offset >= -1 AND _offset < count")
-        .repartition(key)
-        .groupBy(key, "group_size", "_no", "_weight")
-        .agg(F.min("_value").alias("_low"), F.max("_value").alias("_high"))
-    )
-    quantile = F.expr("struct(_no, if(_weight = 0 OR _low = _high, _low, _low + _weight * (_high - _low)) AS q)")
-    return neighbours.groupBy(key, F.col("group_size").alias("n_values")).agg(
-        F.sort_array(F.collect_list(quantile))["q"].alias("quantiles")
+    ranged, offsets = _ranges_and_offsets(values, key, ["_value"], F.col("count"))
+    spans = (
+        ranged.join(offsets.where(_borders_a_step("_range_start", "_range_size", n_steps)), [key, "_range"])
+        .withColumn("_first", F.col("_range_start") + _sum_before("count", [key, "_range"], ["_value"]))
+        .where(_borders_a_step("_first", "count", n_steps))
+        .groupBy(key, F.col("group_size").alias("n_values"))
+        .agg(F.expr("sort_array(collect_list(struct(_first, _value))) AS _spans"))
     )
 
+    def value_at(position: str) -> str:
+        return f"element_at(filter(_spans, span -> span._first <= {position}), -1)._value"
+
+    steps = ", ".join(str(fraction * n_steps) for fraction in fractions)
+    low = value_at(f"step * (n_values - 1) DIV {n_steps}")
+    high = value_at(f"(step * (n_values - 1) + {n_steps - 1}) DIV {n_steps}")
+    weight = f"step * (n_values - 1) % {n_steps} / {n_steps}"
+    between = f"transform(array({steps}), step -> struct({low} AS low, {high} AS high, {weight} AS weight))"
+    quantile = "if(q.low = q.high, q.low, q.low + q.weight * (q.high - q.low))"
+    return spans.selectExpr(key, "n_values", f"transform({between}, q -> {quantile}) AS quantiles")
+
+
+def _borders_a_step(first: str, size: str, n_steps: int) -> str:
+    """SQL: do ``size`` positions from ``first`` touch one of the group's ``n_steps`` equal steps?
+
+    Each step lies on one position or between two, so at most ``2 * n_steps`` runs of a group pass.
+    """
+    last = "greatest(group_size - 1, 1)"
+    next_step = f"(({first} - 1) * {n_steps} DIV {last} + 1)"
+    return f"{first} = 0 OR {next_step} * {last} < ({first} + {size}) * {n_steps}"
+
 
 def exact_auc(rows: DataFrame, keys: Sequence[str], score: str, n_bad: Column, n_good: Column) -> DataFrame:
     """``n_rows``, ``n_defaults``, ``default_rate``, ``avg_score`` and the exact ROC ``auc`` of each group.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.relational import union_tagged
-from creditloom.sources.small import SMALL_TABLE_ROWS, literal_table
+from creditloom.sources.small import SMALL_TABLE_ROWS, input_bytes, literal_table
 
 ROWS_PER_TASK = 100_000
 
@@ -25,6 +25,7 @@ def skew_join(
     how: Literal["inner", "left"] = "inner",
     *,
     right_is_aggregated: bool = False,
+    right_hint: str | None = None,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Return the rows of ``left.join(right, keys, how)`` without sending a hot key to one task.
@@ -36,24 +37,20 @@ def skew_join(
     """
     sides = {"left": left} if right_is_aggregated else {"left": left, "right": right}
     hot_keys = _find_hot_keys(sides, keys, rows_per_task)
-    # With few rows per key the right side hashes evenly, and a hash join spares the large side a sort.
-    strategy = (lambda side: side.hint("shuffle_hash")) if right_is_aggregated else (lambda side: side)
     if hot_keys is None:
-        return left.join(strategy(right), list(keys), how)
+        return left.join(_hinted(right, right_hint), list(keys), how)
 
     sliced_left = _slice(left, keys, hot_keys, own="left", other="right")
     sliced_right = _slice(right, keys, hot_keys, own="right", other="left")
-    joined = sliced_left.join(strategy(sliced_right), [*keys, "_left_slice", "_right_slice"], how)
+    joined = sliced_left.join(_hinted(sliced_right, right_hint), [*keys, "_left_slice", "_right_slice"], how)
     if how == "left":
         # A key that is hot on the right has partners, so a copy that met an empty slice is not a result.
         joined = joined.where(F.col("_right_copies").isNotNull() | (F.col("_left_copies") == 1))
     return joined.drop("_left_slice", "_right_slice", "_left_copies", "_right_copies")
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """Spark's own size figure for the tables that the rows are computed from. Runs no job."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(tables.apply(number).stats().sizeInBytes() for number in range(tables.size()))
+def _hinted(rows: DataFrame, hint: str | None) -> DataFrame:
+    return rows.hint(hint) if hint else rows
 
 
 def _find_hot_keys(
@@ -67,7 +64,7 @@ def _find_hot_keys(
     hashes = {
         side: rows.select(F.xxhash64(*keys).alias("_key_hash"))
         for side, rows in sides.items()
-        if _input_bytes(rows) > rows_per_task * _STORED_ROW_BYTES
+        if input_bytes(rows) > rows_per_task * _STORED_ROW_BYTES
     }
     if not hashes:
         return None

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.months import add_months
+from creditloom.months import add_months, dated_on, month_starts
 from creditloom.operators.labels import STANDARD_LABEL, with_application_date
 from creditloom.operators.ordered import with_rank
 from creditloom.operators.skew import skew_join
@@ -43,6 +43,15 @@ class TrainingWindows:
     def oot_end(self) -> date:
         return self.train_date - timedelta(days=1)
 
+    @property
+    def label_months(self) -> list[date]:
+        months = month_starts(self.train_test_start, self.oot_end)
+        return [month for month in months if month >= self.train_test_start]
+
+    @property
+    def application_months(self) -> list[date]:
+        return [add_months(month, -self.label_lag) for month in self.label_months]
+
 
 @dataclass(frozen=True)
 class SplitRule:
@@ -65,14 +74,12 @@ def training_set(labels: DataFrame, features: DataFrame, windows: TrainingWindow
 
     A label without features stays, with ``has_features`` false. Both stores are pruned to the windows.
     """
-    first, last, lag = windows.train_test_start, windows.oot_end, windows.label_lag
-    month = F.col("snapshot_date")
     applications = (
-        features.where(month.between(add_months(first, -lag), add_months(last, -lag)))
+        features.where(dated_on(windows.application_months))
         .withColumnRenamed("snapshot_date", "application_date")
         .withColumn("has_features", F.lit(True))
     )
-    dated_labels = with_application_date(labels.where(month.between(first, last)), lag)
+    dated_labels = with_application_date(labels.where(dated_on(windows.label_months)), windows.label_lag)
     return skew_join(dated_labels, applications, ["customer_id", "application_date"], "left").selectExpr(
         *LABEL_COLUMNS,
         f"if(label_snapshot_date < DATE'{windows.oot_start}', 'train_test', 'oot') AS period",

@@ -24,7 +24,6 @@ from creditloom.session import run_concurrently
 from creditloom.sources.formats import CSV
 from creditloom.sources.small import collect_small, literal_table
 from creditloom.sources.tables import PartitionedTable
-from creditloom.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +50,10 @@ class Roster:
     def partitions(self) -> list[tuple[str, date]]:
         return [(model_id, month) for model_id, month, _ in self.assignments]
 
+    @property
+    def model_ids(self) -> list[str]:
+        return sorted({model_id for model_id, _, _ in self.assignments})
+
     @property
     def months(self) -> list[date]:
         return sorted({month for _, month, _ in self.assignments})
@@ -105,7 +108,7 @@ def monitor_models(mart: DataMart, bank: ModelTables, model_ids: Sequence[str],
     live = literal_table(mart.spark, due, _ASSIGNMENTS)
     other_verdicts = mart.monitoring.read().join(live, MODEL_MONTH, "left_anti")
     verdicts = monitoring_rows(live.join(bank.models, "model_name"), drift, rescored, other_verdicts, mart.label.mob)
-    mart.monitoring.replace(materialize(verdicts))
+    mart.monitoring.replace(verdicts.repartition(mart.spark.sparkContext.defaultParallelism), clustered=True)
 
 
 def write_summary(mart: DataMart) -> DataFrame:

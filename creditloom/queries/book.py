@@ -12,8 +12,10 @@ from creditloom.operators.cleaning import CLEANERS
 from creditloom.operators.features import feature_store
 from creditloom.operators.labels import label_store
 from creditloom.operators.performance import valid_scores
+from creditloom.operators.training_sets import TrainingWindows, training_set
 from creditloom.plans.corrections import GoldMonths, rebuild_gold
 from creditloom.plans.datamart import DataMart
+from creditloom.plans.serving import Roster
 from creditloom.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LEDGER, SOURCES
 from creditloom.sources.extracts import Extracts
 from creditloom.sources.formats import PARQUET
@@ -25,6 +27,7 @@ MONTHS = month_starts(FIRST_MONTH, LAST_MONTH)
 
 # The first month with fourteen months of matured labels behind it.
 TRAIN_DATE = date(2024, 9, 1)
+WINDOWS = TrainingWindows(TRAIN_DATE)
 
 # Loans from before this month have run their course, and its applications are the baseline for later ones.
 SECOND_YEAR = date(2024, 1, 1)
@@ -57,6 +60,9 @@ class LoanBook:
         attributes, financials = (self.silver(name).where(dated_on(months)) for name in (ATTRIBUTES, FINANCIALS))
         return feature_store(attributes, financials, self.silver(CLICKSTREAM))
 
+    def training_rows(self) -> DataFrame:
+        return training_set(self.labels(), self.features(WINDOWS.application_months), WINDOWS)
+
     def scores(self) -> DataFrame:
         return valid_scores(self.raw("score_log"))
 
@@ -72,13 +78,20 @@ class LoanBook:
         names = [row.model_name for row in collect_small(self.raw("model_bank"), "models")]
         return {name: name for name in [selection.CHAMPION, *names]}
 
+    def champion_roster(self) -> Roster:
+        return Roster.resolve(self.bank(), self.promotions(), {selection.CHAMPION: selection.CHAMPION}, MONTHS)
+
+    def full_roster(self) -> Roster:
+        return Roster.resolve(self.bank(), self.promotions(), self.all_model_ids(), MONTHS)
+
     def new_mart(self) -> DataMart:
         return DataMart(self.spark, new_workspace(self.spark, "mart"))
 
-    def mart_with_gold(self) -> DataMart:
-        """A new mart in which the label and feature stores are stored."""
+    def mart_with_gold(self, windows: TrainingWindows | None = None) -> DataMart:
+        """A new mart with stored labels and features: of all months, or of those that the windows need."""
         mart = self.new_mart()
-        rebuild_gold(mart, GoldMonths(MONTHS, MONTHS), {name: self.silver(name) for name in SOURCES})
+        months = GoldMonths(windows.label_months, windows.application_months) if windows else GoldMonths(MONTHS, MONTHS)
+        rebuild_gold(mart, months, {name: self.silver(name) for name in SOURCES})
         return mart
 
     def as_csv(self, tables: Sequence[str] = SOURCES) -> Extracts:

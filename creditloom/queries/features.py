@@ -9,8 +9,7 @@ from creditloom.operators import drift, performance
 from creditloom.operators.behaviour import monthly_behaviour, packed_behaviour
 from creditloom.operators.features import APPLICATION
 from creditloom.operators.profiling import approx_quantile_profile
-from creditloom.operators.training_sets import TrainingWindows, training_set
-from creditloom.queries.book import MONTHS, SECOND_YEAR, TRAIN_DATE, LoanBook
+from creditloom.queries.book import MONTHS, SECOND_YEAR, LoanBook
 from creditloom.schemas import CLICKSTREAM, NUMERIC_FEATURES
 
 
@@ -33,9 +32,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric feature alone separates defaults, in time and out of time."""
-    book = LoanBook(spark, data_dir)
-    rows = training_set(book.labels(), book.features(), TrainingWindows(TRAIN_DATE))
-    return performance.feature_auc_screen(rows, NUMERIC_FEATURES)
+    return performance.feature_auc_screen(LoanBook(spark, data_dir).training_rows(), NUMERIC_FEATURES)
 
 
 def model_input_alignment(spark: SparkSession, data_dir: str) -> DataFrame:

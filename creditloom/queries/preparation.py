@@ -8,20 +8,14 @@ from creditloom.models import preprocessing, sanity
 from creditloom.models.model import ModelInput
 from creditloom.operators import training_sets
 from creditloom.operators.features import APPLICATION, applicant_profiles, packed_features
-from creditloom.operators.training_sets import LABEL_COLUMNS, TrainingWindows
-from creditloom.queries.book import SECOND_YEAR, TRAIN_DATE, LoanBook
+from creditloom.operators.training_sets import LABEL_COLUMNS
+from creditloom.queries.book import SECOND_YEAR, WINDOWS, LoanBook
 from creditloom.schemas import ATTRIBUTES, FINANCIALS, NUMERIC_FEATURES, TEXT_FEATURES
 from creditloom.sources.workspace import materialize, new_workspace
 
-WINDOWS = TrainingWindows(TRAIN_DATE)
 _ROW = [*LABEL_COLUMNS, "period"]
 
 
-def _rows_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    book = LoanBook(spark, data_dir)
-    return training_sets.training_set(book.labels(), book.features(), WINDOWS)
-
-
 def _rows_with_profile(spark: SparkSession, data_dir: str, features: Sequence[str] = ()) -> DataFrame:
     """The same rows with only some profile features. The clickstream adds no row, so it isn't read."""
     book = LoanBook(spark, data_dir)
@@ -38,7 +32,7 @@ def _kept(spark: SparkSession, inputs: Sequence[ModelInput]) -> list[ModelInput]
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label with its period and the features known at application."""
-    return _rows_with_features(spark, data_dir).select(*_ROW, "application_date", "has_features", *packed_features())
+    return LoanBook(spark, data_dir).training_rows().select(*_ROW, "application_date", "has_features", *packed_features())
 
 
 def sanity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,14 +66,14 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features with nulls filled by the exact medians of the train/test window."""
-    rows = materialize(_rows_with_features(spark, data_dir))
+    rows = materialize(LoanBook(spark, data_dir).training_rows())
     inputs = _kept(spark, preprocessing.fit_medians(rows.where("period = 'train_test'"), NUMERIC_FEATURES))
     return rows.select(*_ROW, preprocessing.numeric_inputs(inputs).alias("features"))
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled numeric features, centred and scaled by the statistics of the train/test window."""
-    rows = materialize(_rows_with_features(spark, data_dir))
+    rows = materialize(LoanBook(spark, data_dir).training_rows())
     in_time = rows.where("period = 'train_test'")
     inputs = _kept(spark, preprocessing.fit_scaling(in_time, preprocessing.fit_medians(in_time, NUMERIC_FEATURES)))
     return rows.select(*_ROW, preprocessing.numeric_inputs(inputs).alias("features"))

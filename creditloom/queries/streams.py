@@ -4,10 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.models.selection import CHAMPION
 from creditloom.operators.behaviour import packed_behaviour
 from creditloom.operators.profiling import monthly_counts
-from creditloom.plans.serving import Roster
 from creditloom.queries.book import MONTHS, LoanBook
 from creditloom.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LEDGER, SOURCES
 from creditloom.session import run_concurrently
@@ -60,10 +58,8 @@ def stream_loan_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_champion_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's predictions for the stream of applications."""
     book = LoanBook(spark, data_dir)
-    roster = Roster.resolve(book.bank(), book.promotions(), {CHAMPION: CHAMPION}, MONTHS)
-    job = jobs.score_applications(
-        book.extracts.stream(ATTRIBUTES), book.silver(FINANCIALS), book.silver(CLICKSTREAM), roster, _new_table(spark)
-    )
+    stored = book.silver(FINANCIALS), book.silver(CLICKSTREAM)
+    job = jobs.score_applications(book.extracts.stream(ATTRIBUTES), *stored, book.champion_roster(), _new_table(spark))
     return _caught_up(spark, job)
 
 

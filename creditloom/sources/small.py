@@ -23,6 +23,12 @@ def report_grid(spark: SparkSession, schema: StructType, *axes: Iterable) -> Dat
     return literal_table(spark, itertools.product(*axes), schema)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """Spark's own size figure for the tables that the rows are computed from. Runs no job."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(tables.apply(number).stats().sizeInBytes() for number in range(tables.size()))
+
+
 def collect_small(rows: DataFrame, what: str, most_rows: int = SMALL_TABLE_ROWS) -> list[Row]:
     """All rows of a table that is small by nature. If it isn't, fail instead of running out of memory."""
     collected = rows.take(most_rows + 1)

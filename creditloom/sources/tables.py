@@ -14,11 +14,13 @@ from creditloom.operators.relational import greatest_per_key
 from creditloom.schemas import INT, schema_of, types_of
 from creditloom.sources import filesystem
 from creditloom.sources.formats import PARQUET, FileFormat
-from creditloom.sources.small import collect_small, literal_table
+from creditloom.sources.small import collect_small, input_bytes, literal_table
 
 BY_MONTH = ("snapshot_date",)
 BY_MODEL_AND_MONTH = ("model_id", "snapshot_date")
 
+_SMALL_INPUT_BYTES = 32 * 2**20
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -34,7 +36,9 @@ class PartitionedTable:
         """The rows stored now. A table that was never written is empty."""
         if not filesystem.exists(self.spark, self.path):
             return self._no_rows()
-        return self.file_format.reader(self.spark, self.schema).load(self.path).selectExpr(*self.schema.names)
+        # CSV columns are matched by position, so those that live in folder names have to come last.
+        in_file_order = StructType(sorted(self.schema, key=lambda field: field.name in self.partition_by))
+        return self.file_format.reader(self.spark, in_file_order).load(self.path).selectExpr(*self.schema.names)
 
     def read_months(self, months: Iterable[date]) -> DataFrame:
         return self.read().where(dated_on(months))
@@ -42,14 +46,11 @@ class PartitionedTable:
     def replace(self, rows: DataFrame, partitions: Iterable[tuple] = (), *, clustered: bool = False) -> None:
         """Replace every partition that ``rows`` has, and empty those of ``partitions`` that it hasn't.
 
-        Rows are rebalanced first, which merges small files and splits a large partition among tasks.
-        Pass ``clustered`` to skip that shuffle for rows read from a table with the same partitions.
+        Pass ``clustered`` for rows read from a table with the same partitions, which need no shuffle.
         """
         old_files = self._one_file_of_each(partitions)
         rows = rows.selectExpr(*self.schema.names)
-        if not clustered:
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = self.file_format.writer(rows).partitionBy(*self.partition_by)
+        writer = self.file_format.writer(rows if clustered else self._cluster(rows)).partitionBy(*self.partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
         # A dynamic overwrite passes over partitions without new rows, which shows in an old file surviving.
         self._empty_folders_of(path for path in old_files if filesystem.exists(self.spark, path))
@@ -74,6 +75,15 @@ class PartitionedTable:
             }
         return folders
 
+    def _cluster(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, so that it gets few files. Rebalancing splits a large one.
+
+        It would also merge a small table into one task, which then opens all the files one after another.
+        """
+        if input_bytes(rows) < _SMALL_INPUT_BYTES:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by)
+
     def _no_rows(self) -> DataFrame:
         return literal_table(self.spark, [], self.schema)
 

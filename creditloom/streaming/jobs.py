@@ -23,9 +23,6 @@ from creditloom.sources.small import broadcast_if_small
 from creditloom.sources.tables import BY_MODEL_AND_MONTH, PartitionedTable
 from creditloom.streaming.sinks import StreamJob, append_to, append_transformed, upsert_into
 
-# The unit of rewriting in an upserted table. A large bucket is still read and written by many tasks.
-N_BUCKETS = 16
-
 
 def land_bronze(source: DataFrame, months: Sequence[date], path: str) -> StreamJob:
     """Append a source's rows, unchanged, to the bronze month that they are dated on."""
@@ -52,16 +49,16 @@ def match_profiles(attributes: DataFrame, financials: DataFrame, months: Sequenc
     return append_to(profiles, PartitionedTable(attributes.sparkSession, path, profiles.schema))
 
 
-def track_behaviour(clicks: DataFrame, months: Sequence[date], path: str, n_buckets: int = N_BUCKETS) -> StreamJob:
+def track_behaviour(clicks: DataFrame, months: Sequence[date], path: str) -> StreamJob:
     """Keep each customer's behaviour features current. The state of a customer has a fixed size."""
     known = clean_clickstream(clicks.where(dated_on(months))).where("customer_id IS NOT NULL")
-    return upsert_into(summarise_behaviour(known, "customer_id"), path, ["customer_id"], "n_rows", n_buckets)
+    return upsert_into(summarise_behaviour(known, "customer_id"), path, ["customer_id"], "n_rows")
 
 
-def track_loans(ledger: DataFrame, months: Sequence[date], path: str, n_buckets: int = N_BUCKETS) -> StreamJob:
+def track_loans(ledger: DataFrame, months: Sequence[date], path: str) -> StreamJob:
     """Keep each loan's current and worst delinquency up to date."""
     status = loan_status(clean_ledger(ledger.where(dated_on(months))))
-    return upsert_into(status, path, ["loan_id"], "n_rows", n_buckets)
+    return upsert_into(status, path, ["loan_id"], "n_rows")
 
 
 def score_applications(
@@ -70,10 +67,9 @@ def score_applications(
     """Score arriving applications with the model of their own month, against stored silver tables."""
 
     def score(batch: DataFrame) -> DataFrame:
-        applicants = broadcast_if_small(batch.select("customer_id").distinct())
-        their_financials, their_clicks = (
-            table.join(applicants, "customer_id", "left_semi") for table in (financials, clicks)
-        )
+        applicants = broadcast_if_small(batch.select(*APPLICATION).distinct())
+        their_financials = financials.join(applicants, APPLICATION, "left_semi")
+        their_clicks = clicks.join(applicants, "customer_id", "left_semi")
         return roster.predictions(feature_store(batch, their_financials, their_clicks))
 
     applications = clean_attributes(attributes.where(dated_on(roster.months)))
@@ -98,4 +94,4 @@ def watch_drift(scores: DataFrame, stored_scores: DataFrame, path: str) -> Strea
         "psi",
         drift_alert(F.col("psi")).alias("alert"),
     )
-    return upsert_into(monthly, path, MODEL_MONTH, "n_scores", n_buckets=1)
+    return upsert_into(monthly, path, MODEL_MONTH, "n_scores")

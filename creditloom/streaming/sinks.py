@@ -3,13 +3,19 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from creditloom.schemas import LONG, schema_of, types_of
+from creditloom.operators.relational import greatest_per_key
+from creditloom.schemas import INT, LONG, schema_of, types_of
 from creditloom.sources.tables import KeyedTable, PartitionedTable
 
+BATCHES_PER_MERGE = 16
+
+# The unit of rewriting in an upserted table. A large bucket is still read and written by many tasks.
+_N_BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -34,21 +40,28 @@ def append_to(rows: DataFrame, table: PartitionedTable) -> StreamJob:
     return StreamJob(writer, table.read)
 
 
-def upsert_into(totals: DataFrame, path: str, keys: list[str], row_count: str, n_buckets: int) -> StreamJob:
-    """Merge the changed rows of a streaming aggregate into a keyed table.
+def upsert_into(totals: DataFrame, path: str, keys: list[str], row_count: str) -> StreamJob:
+    """Upsert the changed rows of a streaming aggregate into a table with one current row per key.
 
-    A key's ``row_count`` only ever grows, so the greater one is the newer row and a replayed batch is harmless.
-    ``n_buckets`` has to stay the same for the life of the table.
+    A batch writes only its changes, into the next of a ring of slots, and readers lay the slots over the
+    table. The table is rewritten once per turn of the ring. A key's ``row_count`` only ever grows, so the
+    greater one is the newer row, and a replayed batch or a slot that is already merged does no harm.
     """
-    spark, incoming = totals.sparkSession, f"{path}/incoming"
-    table = KeyedTable(spark, path, totals.schema, keys, [row_count], F.pmod(F.xxhash64(*keys), F.lit(n_buckets)))
+    spark = totals.sparkSession
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_N_BUCKETS))
+    table = KeyedTable(spark, path, totals.schema, keys, [row_count], bucket)
+    slots = PartitionedTable(spark, f"{path}/changes", schema_of(**types_of(totals.schema), slot=INT), ("slot",))
+
+    def upsert(changes: DataFrame, batch_id: int) -> None:
+        slot = batch_id % BATCHES_PER_MERGE
+        slots.replace(changes.withColumn("slot", F.lit(slot)), clustered=True)
+        if slot == BATCHES_PER_MERGE - 1:
+            table.merge(slots.read())
 
-    def merge(changes: DataFrame, batch_id: int) -> None:
-        # A merge reads its changes twice, and a stateful batch should be evaluated only once.
-        changes.write.mode("overwrite").parquet(incoming)
-        table.merge(spark.read.schema(changes.schema).parquet(incoming))
+    def read() -> DataFrame:
+        return greatest_per_key(table.read().unionByName(slots.read().drop("slot")), keys, [row_count])
 
-    return StreamJob(totals.writeStream.outputMode("update").foreachBatch(merge), table.read)
+    return StreamJob(totals.writeStream.outputMode("update").foreachBatch(upsert), read)
 
 
 def append_transformed(
