@@ -21,13 +21,19 @@ N_BINS = 33
 DEEPEST = 30
 MOST_NODES_PER_TREE = 16_384
 
+# Arrays are worked through in steps that stay in the processor's cache.
+_CELLS_PER_STEP = 8192
+
 _NODES_PER_HISTOGRAM = 512
-_CELLS_PER_SCAN = 8192
 _LEAST_GAIN = 1e-6
 _RESOLUTION = 2.0**-20
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(10)])
 
 
+def _slices(length: int, step: int) -> list[slice]:
+    return [slice(first, first + step) for first in range(0, length, step)]
+
+
 class Shard(NamedTuple):
     """The training rows of one task; ``bins`` has one array row per input."""
 
@@ -88,8 +94,7 @@ class Grower(ABC):
         n_candidates, n_open, _ = histogram.shape
         total = histogram[0].sum(axis=1)
         best, left, fit = np.empty(n_open, np.intp), np.empty(n_open, complex), np.empty(n_open)
-        step = 1 + _CELLS_PER_SCAN // (n_candidates * N_BINS)
-        for some in (slice(first, first + step) for first in range(0, n_open, step)):
+        for some in _slices(n_open, 1 + _CELLS_PER_STEP // (n_candidates * N_BINS)):
             lefts = histogram[:, some].swapaxes(0, 1).cumsum(axis=2).reshape(-1, n_candidates * N_BINS)
             rights = total[some, None] - lefts
             fits = self._fit(lefts) + self._fit(rights)
@@ -242,13 +247,22 @@ class Tally:
         return sums
 
     def _sum_rows(self, candidates: np.ndarray, slot_of_node: np.ndarray) -> np.ndarray:
+        bins, n_open = self._shard.bins, len(self._grower.open_nodes)
         active = np.flatnonzero(slot_of_node[self._at] >= 0)
-        slots, rows, values = slot_of_node[self._at[active]], self._rows[active], self._values[active]
-        bins, first_cells = self._shard.bins, slots * N_BINS
-        sums = np.zeros((len(candidates), len(self._grower.open_nodes), N_BINS), complex)
-        for cells, inputs in zip(sums.reshape(len(candidates), -1), candidates, strict=True):
-            row_bins = bins.take((inputs * bins.shape[1]).take(slots) + rows) if inputs.ndim else bins[inputs].take(rows)
-            np.add.at(cells, first_cells + row_bins, values)
+        slots, rows = slot_of_node[self._at[active]], self._rows[active]
+        step = min(1 + _CELLS_PER_STEP // (len(rows) + 1), len(candidates))
+        first_cells = (np.arange(step)[:, None] * n_open + slots) * N_BINS
+        values = np.tile(self._values[active], step)
+
+        sums = np.zeros((len(candidates), n_open, N_BINS), complex)
+        for some in _slices(len(candidates), step):
+            inputs = candidates[some]
+            if inputs.ndim == 1:
+                row_bins = bins[inputs].take(rows, axis=1)
+            else:
+                row_bins = bins.take((inputs * bins.shape[1]).take(slots, axis=1) + rows)
+            cells = (first_cells[: len(inputs)] + row_bins).ravel()
+            np.add.at(sums[some].ravel(), cells, values[: len(cells)])
         return sums
 
     def _sum_by_difference(self, candidates: np.ndarray, slot_of_node: np.ndarray) -> np.ndarray:

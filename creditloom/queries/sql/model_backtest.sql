@@ -10,7 +10,8 @@ WITH ranked AS (
     SELECT
         model_name, label_snapshot_date AS snapshot_date,
         count(*) AS n_labels, avg(label) AS actual_default_rate, avg(score) AS avg_predicted_prob,
-        (avg(mid_rank) FILTER (label = 1) - (sum(label) + 1) / 2) / nullif(sum(1 - label), 0) AS auc
+        (sum(mid_rank * label) - sum(label) * (sum(label) + 1) / 2)
+            / nullif(sum(label) * sum(1 - label), 0) AS auc
     FROM ranked
     GROUP BY ALL
 )
