@@ -1,3 +1 @@
 """Monthly credit-risk data mart, default models and model monitoring on Apache Spark."""
-
-__version__ = "0.1.0"

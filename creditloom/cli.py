@@ -14,8 +14,8 @@ from creditloom.operators.labels import STANDARD_LABEL, LabelDefinition
 from creditloom.plans import datamart, serving, training
 from creditloom.plans.cycle import run_cycle
 from creditloom.queries.catalog import all_queries
+from creditloom.runtime.session import build_session
 from creditloom.schemas import SOURCES
-from creditloom.session import build_session
 from creditloom.sources.extracts import Extracts
 from creditloom.sources.formats import CSV, PARQUET, SINGLE_LINE_CSV
 

@@ -16,15 +16,16 @@ def gini(auc: Column) -> Column:
     return 2 * auc - 1
 
 
-def stability_index(shares: Column, baseline_shares: Column) -> Column:
-    """The population stability index (PSI) between two arrays of bin shares."""
+def stability_term(share: Column, baseline_share: Column) -> Column:
+    """What one bin adds to the population stability index (PSI)."""
+    now, then = share + _SHARE_OFFSET, baseline_share + _SHARE_OFFSET
+    return (now - then) * F.log(now / then)
 
-    def contribution(share: Column, baseline_share: Column) -> Column:
-        now, then = share + _SHARE_OFFSET, baseline_share + _SHARE_OFFSET
-        return (now - then) * F.log(now / then)
 
-    contributions = F.zip_with(shares, baseline_shares, contribution)
-    return F.aggregate(contributions, F.lit(0.0), lambda total, term: total + term)
+def stability_index(shares: Column, baseline_shares: Column) -> Column:
+    """The PSI between two arrays of bin shares."""
+    terms = F.zip_with(shares, baseline_shares, stability_term)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
 
 def drift_alert(psi: Column) -> Column:

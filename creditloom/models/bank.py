@@ -5,7 +5,6 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -16,9 +15,9 @@ from creditloom.models.scoring import MOST_NODES
 from creditloom.models.training import TrainedModel
 from creditloom.models.trees import LEAF, link, new_leaves
 from creditloom.operators.training_sets import SPLITS
+from creditloom.runtime.session import run_concurrently
+from creditloom.runtime.small import collect_small, literal_table
 from creditloom.schemas import DATE, DOUBLE, LONG, RAW, schema_of, types_of
-from creditloom.session import run_concurrently
-from creditloom.sources.small import collect_small, literal_table
 from creditloom.sources.tables import PartitionedTable
 
 _WINDOW_BOUNDS = ("train_test_start", "train_test_end", "oot_start", "oot_end")
@@ -48,24 +47,19 @@ class ModelTables:
             self.models.sparkSession,
             [
                 lambda: collect_small(self.models.where(wanted), "models"),
-                lambda: collect_small(self.columns.where(wanted), "model inputs"),
+                lambda: collect_small(self.columns.where(wanted).orderBy("column_id"), "model inputs"),
                 lambda: self.trees.where(wanted & (F.col("node_no") > 0)).limit(MOST_NODES + 1).toArrow(),
             ],
         )
         if len(nodes) > MOST_NODES:
             raise ValueError(f"expected at most {MOST_NODES} tree nodes; load fewer models at once")
-        return [
-            _assemble(
-                record,
-                sorted((row for row in columns if row.model_name == record.model_name), key=lambda row: row.column_id),
-                nodes.filter(pc.field("model_name") == record.model_name).drop_columns("model_name").to_pandas(),
-            )
-            for record in records
-        ]
-
-
-def _assemble(record: Row, columns: list[Row], stored: pd.DataFrame) -> Model:
-    """A node that lacks its column or its number becomes a leaf that adds nothing."""
+        return [_assemble(record, columns, nodes) for record in records]
+
+
+def _assemble(record: Row, all_columns: list[Row], all_nodes: pa.Table) -> Model:
+    """The model of a record. A node that lacks its column or its number becomes a leaf that adds nothing."""
+    columns = [row for row in all_columns if row.model_name == record.model_name]
+    stored = all_nodes.filter(pc.field("model_name") == record.model_name).drop_columns("model_name").to_pandas()
     input_no = stored.column_id.map({row.column_id: place for place, row in enumerate(columns)})
     nodes = new_leaves(stored.tree_no, stored.node_no)
     nodes["input_no"] = input_no.where(stored.threshold.notna()).fillna(LEAF)
@@ -81,10 +75,10 @@ class ModelBank:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._models, self._columns, self._trees = (
-            PartitionedTable(spark, f"{root}/{name}", schema, ("model_name",))
-            for name, schema in [("models", MODEL_RECORD), ("columns", RAW["model_columns"]), ("trees", RAW["model_trees"])]
-        )
+        by_model = ("model_name",)
+        self._models = PartitionedTable(spark, f"{root}/models", MODEL_RECORD, by_model)
+        self._columns = PartitionedTable(spark, f"{root}/columns", RAW["model_columns"], by_model)
+        self._trees = PartitionedTable(spark, f"{root}/trees", RAW["model_trees"], by_model)
 
     def tables(self) -> ModelTables:
         return ModelTables(self._models.read(), self._columns.read(), self._trees.read())
@@ -114,8 +108,9 @@ class ModelBank:
             "hp_params": json.dumps(dict(trained.settings)),
             "intercept": trained.model.intercept,
             **{bound: getattr(trained.windows, bound) for bound in _WINDOW_BOUNDS},
-            **{f"{name}_{split}": getattr(trained.metrics[split], name) for name in _SPLIT_MEASURES for split in SPLITS},
         }
+        for split, metrics in trained.metrics.items():
+            record |= {f"{name}_{split}": getattr(metrics, name) for name in _SPLIT_MEASURES}
         return literal_table(self.spark, [[record[name] for name in MODEL_RECORD.names]], MODEL_RECORD)
 
     def _column_rows(self, model: Model) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from creditloom.models.learners import fit_logistic
 from creditloom.models.preprocessing import fit_medians, fit_scaling, numeric_inputs
 from creditloom.operators.cleaning import null_non_finite
+from creditloom.runtime.session import run_concurrently
+from creditloom.runtime.small import literal_table
+from creditloom.runtime.workspace import materialize
 from creditloom.schemas import DOUBLE, TEXT, schema_of
-from creditloom.session import run_concurrently
-from creditloom.sources.small import literal_table
-from creditloom.sources.workspace import materialize
 
 _REPORT = schema_of(c_value=TEXT, term=TEXT, coefficient=DOUBLE, objective=DOUBLE)
 

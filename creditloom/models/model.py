@@ -56,7 +56,7 @@ class Model:
             for values, model_input in zip(scaled, self.inputs, strict=True):
                 values[:] = model_input.encode(features.get(model_input.feature))
             margin = self.intercept + leaf_sums(self.nodes, scaled)
-            # A matrix product rounds by a row's place in the batch, and equal rows must score the same.
+            # A matrix product's last bit depends on a row's place in the batch, and equal rows must tie.
             for input_no in np.flatnonzero(self.weights):
                 margin += self.weights[input_no] * scaled[input_no]
             return margin.clip(0, 1) if self.model_type == FOREST else 1 / (1 + np.exp(-margin))

@@ -14,9 +14,9 @@ from creditloom.models.model import ModelInput
 from creditloom.operators.ordered import exact_quantiles
 from creditloom.operators.profiling import category_domains
 from creditloom.operators.relational import melt_numbers
+from creditloom.runtime.session import run_concurrently
+from creditloom.runtime.small import collect_small, literal_table
 from creditloom.schemas import DOUBLE, LONG, TEXT, schema_of
-from creditloom.session import run_concurrently
-from creditloom.sources.small import collect_small, literal_table
 
 INPUT_SCHEMA = schema_of(
     column_id=LONG, feature=TEXT, category=TEXT, fill_value=DOUBLE, center=DOUBLE, spread=DOUBLE

@@ -8,8 +8,8 @@ from pyspark.sql.types import TimestampType
 
 from creditloom.models import selection
 from creditloom.months import Day, as_date, dated_on
+from creditloom.runtime.small import collect_small, literal_table
 from creditloom.schemas import BOOLEAN, DATE, DOUBLE, LONG, RAW, TEXT, schema_of
-from creditloom.sources.small import collect_small, literal_table
 from creditloom.sources.tables import PartitionedTable
 
 _SELECTIONS = schema_of(
@@ -79,5 +79,6 @@ class Registry:
         stamped = events.withColumn("recorded_at", F.current_timestamp())
         stamped.coalesce(1).write.mode("append").parquet(self._events.path)
         latest = self.history().orderBy(F.desc("step")).limit(1)
-        roles = latest.selectExpr("stack(2, 'champion', champion_after, 'proposal', proposal_after) AS (role, model_name)")
-        roles.dropna().write.mode("overwrite").parquet(self._state.path)
+        roles = latest.selectExpr("champion_after AS champion", "proposal_after AS proposal")
+        held = roles.unpivot([], roles.columns, *_STATE.names).dropna()
+        held.write.mode("overwrite").parquet(self._state.path)

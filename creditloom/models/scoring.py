@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.models.model import Model
+from creditloom.runtime.workspace import ship_package
 from creditloom.schemas import DOUBLE, TEXT, schema_of, types_of
-from creditloom.sources.workspace import ship_package
 
 # The most tree nodes, of 40 bytes each, that are broadcast for one pass.
 MOST_NODES = 16_000_000

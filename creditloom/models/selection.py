@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.governance import gini
+from creditloom.runtime.small import literal_table
 from creditloom.schemas import DATE, TEXT, schema_of
-from creditloom.sources.small import literal_table
 
 CHAMPION = "champion"
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from creditloom.models.growers import Grower, Shard, Tally
 from creditloom.models.trees import LEAF
-from creditloom.sources.workspace import materialize, ship_package
+from creditloom.runtime.workspace import materialize, ship_package
 
 ROWS_PER_SHARD = 131_072
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from creditloom.months import dated_on
 from creditloom.operators.labels import STANDARD_LABEL, with_application_date
 from creditloom.operators.relational import union_tagged
+from creditloom.runtime.small import report_grid
 from creditloom.schemas import DATE, TEXT, schema_of
-from creditloom.sources.small import report_grid
 
 
 def source_readiness(sources: Mapping[str, DataFrame], months: Sequence[date]) -> DataFrame:

@@ -10,12 +10,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.governance import stability_index
+from creditloom.functions.governance import stability_index, stability_term
 from creditloom.operators.features import without_float_noise
 from creditloom.operators.ordered import exact_quantiles
 from creditloom.operators.relational import melt_numbers, name_at
-from creditloom.sources.small import broadcast_if_small
-from creditloom.sources.workspace import materialize
+from creditloom.runtime.small import broadcast_if_small, collect_small, literal_table
+from creditloom.runtime.workspace import materialize
+from creditloom.schemas import DATE, LONG, schema_of
 
 N_BINS = 10
 _EDGE_FRACTIONS = [Fraction(edge, N_BINS) for edge in range(1, N_BINS)]
@@ -107,19 +108,28 @@ def score_volume(scores: DataFrame) -> DataFrame:
     )
 
 
+def version_drift(scores: DataFrame) -> DataFrame:
+    """Like :func:`score_drift`, but each ``model_name`` behind an id has its own first month as baseline."""
+    drift = score_drift(scores.withColumn("model_id", F.struct("model_id", "model_name")))
+    return drift.select("model_id.*", *drift.drop("model_id").columns)
+
+
+def count_feature_bins(values: DataFrame, baseline: DataFrame, group: str) -> DataFrame:
+    """:func:`count_bins` of melted features per ``position`` and ``group``, over the baseline's deciles."""
+    quantiles = exact_quantiles(baseline, "position", "value", _EDGE_FRACTIONS)
+    edges = broadcast_if_small(quantiles.selectExpr("position", "quantiles AS edges"))
+    return count_bins(values.join(edges, "position", "left"), ["position", group], "value")
+
+
 def feature_drift(features: DataFrame, columns: Sequence[str], baseline_end: date) -> DataFrame:
     """Null share and PSI of each feature in each month after ``baseline_end``, against all months up to it."""
-    later_month = F.when(F.col("snapshot_date") > baseline_end, F.col("snapshot_date"))
-    rounded = materialize(without_float_noise(features.select(later_month.alias("snapshot_date"), *columns)))
+    rounded = materialize(without_float_noise(features.select(_later_month(baseline_end), *columns)))
     in_baseline = F.col("snapshot_date").isNull()
-
     values = melt_numbers(rounded, ["snapshot_date"], columns)
-    quantiles = exact_quantiles(values.where(in_baseline), "position", "value", _EDGE_FRACTIONS)
-    edges = broadcast_if_small(quantiles.selectExpr("position", "quantiles AS edges"))
-    counted = count_bins(values.join(edges, "position", "left"), ["position", "snapshot_date"], "value")
     baseline_shares = F.max(F.when(in_baseline, F.col("shares"))).over(Window.partitionBy("position"))
     return (
-        counted.withColumn("baseline_shares", baseline_shares)
+        count_feature_bins(values, values.where(in_baseline), "snapshot_date")
+        .withColumn("baseline_shares", baseline_shares)
         .where(~in_baseline)
         .select(
             name_at(columns).alias("feature"),
@@ -129,3 +139,41 @@ def feature_drift(features: DataFrame, columns: Sequence[str], baseline_end: dat
             psi().alias("psi"),
         )
     )
+
+
+def category_drift(features: DataFrame, columns: Sequence[str], baseline_end: date) -> DataFrame:
+    """Per text feature and later month: the share of values unseen in the baseline, and the PSI.
+
+    Every value, null included, is a bin. Both are null without a baseline.
+    """
+    counts = materialize(
+        features.select(_later_month(baseline_end), *columns)
+        .unpivot("snapshot_date", list(columns), "feature", "category")
+        .groupBy("feature", "category", "snapshot_date")
+        .count()
+    )
+    month_sizes = counts.where(F.col("feature") == columns[0]).groupBy("snapshot_date").sum("count")
+    n_rows = dict(collect_small(month_sizes, "months"))
+    n_baseline = n_rows.pop(None, None)
+    months = literal_table(features.sparkSession, n_rows.items(), schema_of(snapshot_date=DATE, n_rows=LONG))
+
+    in_baseline = F.col("snapshot_date").isNull()
+    compared_in = F.when(in_baseline, F.lit(list(n_rows))).otherwise(F.array("snapshot_date"))
+    share = F.col("now") / F.col("n_rows")
+    baseline_share = F.col("then") / F.lit(n_baseline)
+    return (
+        counts.select("feature", "category", "count", in_baseline.alias("old"), F.explode(compared_in).alias("month"))
+        .groupBy("feature", "category", F.col("month").alias("snapshot_date"))
+        .agg(F.expr("sum(if(old, count, 0))").alias("then"), F.expr("sum(if(old, 0, count))").alias("now"))
+        .join(F.broadcast(months), "snapshot_date")
+        .groupBy("feature", "snapshot_date", "n_rows")
+        .agg(
+            F.sum(share * (baseline_share == 0).cast("int")).alias("unseen_share"),
+            F.sum(stability_term(share, baseline_share)).alias("psi"),
+        )
+    )
+
+
+def _later_month(baseline_end: date) -> Column:
+    """The ``snapshot_date`` of rows after the baseline, and null for the baseline's own."""
+    return F.when(F.col("snapshot_date") > baseline_end, F.col("snapshot_date")).alias("snapshot_date")

@@ -57,8 +57,10 @@ def packed_features() -> list[Column | str]:
     return ["age", *TEXT_FEATURES, financial_numbers, *packed_behaviour(), "has_clickstream", *CREDIT_RATIOS]
 
 
-def without_float_noise(rows: DataFrame, decimals: int = 9) -> DataFrame:
-    """Round the double columns, so that values which differ only by summation order rank as ties."""
-    return rows.selectExpr(
-        *[f"round({name}, {decimals}) AS {name}" if kind == "double" else name for name, kind in rows.dtypes]
-    )
+def without_float_noise(rows: DataFrame) -> DataFrame:
+    """Round doubles to nine decimals, so that values which differ only by summation order rank as ties.
+
+    ``round`` would convert every value to decimal text. Large doubles have no ninth decimal to round.
+    """
+    rounded = "if(abs({0}) < 9e6, rint({0} * 1e9) / 1e9, {0}) AS {0}"
+    return rows.selectExpr(*[rounded.format(name) if kind == "double" else name for name, kind in rows.dtypes])

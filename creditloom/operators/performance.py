@@ -5,15 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.governance import gini
+from creditloom.functions.governance import gini, stability_index
+from creditloom.operators.drift import count_feature_bins
 from creditloom.operators.features import APPLICATION, without_float_noise
 from creditloom.operators.labels import STANDARD_LABEL, outcomes_by_application
 from creditloom.operators.ordered import exact_auc, labelled_auc
 from creditloom.operators.relational import melt_numbers, name_at
 from creditloom.operators.skew import skew_join
 from creditloom.operators.training_sets import PERIODS
+from creditloom.runtime.small import broadcast_if_small, report_grid
+from creditloom.runtime.workspace import materialize
 from creditloom.schemas import INT, TEXT, schema_of
-from creditloom.sources.small import broadcast_if_small, report_grid
 
 
 def valid_scores(score_log: DataFrame) -> DataFrame:
@@ -115,3 +117,19 @@ def feature_auc_screen(training_rows: DataFrame, features: Sequence[str]) -> Dat
         F.expr("coalesce(n_defaults, 0) AS n_defaults"),
         "auc",
     )
+
+
+def information_value(training_rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """How differently defaults and other loans spread over each feature's deciles; nulls take no part.
+
+    Unlike the AUC, this also credits a feature whose risk isn't monotonic. It is null unless both labels
+    have values.
+    """
+    rounded = materialize(without_float_noise(training_rows.select("label", *features)))
+    values = melt_numbers(rounded, ["label"], features)
+    bad_shares, good_shares = (F.max(F.when(F.col("label") == label, F.col("shares"))) for label in (1, 0))
+    return (
+        count_feature_bins(values, values, "label")
+        .groupBy(name_at(features).alias("feature"))
+        .agg(F.sum("n_values").alias("n_values"), stability_index(bad_shares, good_shares).alias("information_value"))
+    )

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from creditloom.functions.credit import delinquency_flag
 from creditloom.operators.features import APPLICATION
 from creditloom.operators.labels import STANDARD_LABEL, outcomes_by_application
+from creditloom.runtime.small import report_grid
 from creditloom.schemas import INT, schema_of
-from creditloom.sources.small import report_grid
 
 # The usual loan has ten instalments, so its outcome is known by then.
 FINAL_INSTALLMENT = 10

@@ -10,8 +10,8 @@ from creditloom.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN, match
 from creditloom.operators.cleaning import CleaningRules, apply_rules, read_numbers
 from creditloom.operators.ordered import exact_quantiles
 from creditloom.operators.relational import melt_numbers, top_k, union_all, union_tagged
+from creditloom.runtime.small import literal_table
 from creditloom.schemas import INT, TEXT, schema_of
-from creditloom.sources.small import literal_table
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14

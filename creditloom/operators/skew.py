@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.relational import union_tagged
-from creditloom.sources.small import SMALL_TABLE_ROWS, input_bytes, literal_table
+from creditloom.runtime.small import SMALL_TABLE_ROWS, input_bytes, literal_table
 
 ROWS_PER_TASK = 100_000
 

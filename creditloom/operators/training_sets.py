@@ -10,8 +10,8 @@ from creditloom.months import add_months, dated_on, month_starts
 from creditloom.operators.labels import STANDARD_LABEL, with_application_date
 from creditloom.operators.ordered import with_rank
 from creditloom.operators.skew import skew_join
+from creditloom.runtime.small import literal_table
 from creditloom.schemas import DATE, PROFILE_FEATURES, TEXT, schema_of
-from creditloom.sources.small import literal_table
 
 LABEL_COLUMNS = ["loan_id", "customer_id", "label_snapshot_date", "label"]
 PERIODS = ("train_test", "oot")

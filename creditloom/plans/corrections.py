@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from creditloom.months import dated_on
 from creditloom.operators.relational import union_tagged
 from creditloom.plans.datamart import DataMart
+from creditloom.runtime.session import run_concurrently
+from creditloom.runtime.small import broadcast_if_small
 from creditloom.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LEDGER, RAW
-from creditloom.session import run_concurrently
-from creditloom.sources.small import broadcast_if_small
 from creditloom.sources.tables import BY_MODEL_AND_MONTH, KeyedTable, PartitionedTable
 
 

@@ -19,11 +19,11 @@ from creditloom.operators.labels import STANDARD_LABEL, LabelDefinition, label_s
 from creditloom.operators.profiling import monthly_counts
 from creditloom.operators.relational import union_tagged
 from creditloom.plans.progress import Progress
+from creditloom.runtime.session import run_concurrently
+from creditloom.runtime.small import report_grid
 from creditloom.schemas import ATTRIBUTES, CLICKSTREAM, DATE, FINANCIALS, LEDGER, SOURCES, TEXT, schema_of
-from creditloom.session import run_concurrently
 from creditloom.sources.extracts import Extracts
 from creditloom.sources.formats import CSV
-from creditloom.sources.small import report_grid
 from creditloom.sources.tables import BY_MODEL_AND_MONTH, PartitionedTable
 
 log = logging.getLogger(__name__)

@@ -26,8 +26,10 @@ class FeedStore:
     def load(self, lines: DataFrame) -> None:
         """Replace both tables. Only quarantined lines keep their text."""
         rejected = F.col("status") != "ok"
-        routed = parse_feed(lines).withColumns(
-            {"table": F.when(rejected, QUARANTINE).otherwise(ACCEPTED), "line_text": F.when(rejected, F.col("line_text"))}
+        routed = (
+            parse_feed(lines)
+            .withColumn("table", F.when(rejected, QUARANTINE).otherwise(ACCEPTED))
+            .withColumn("line_text", F.when(rejected, F.col("line_text")))
         )
         self._lines.replace(routed, [(ACCEPTED,), (QUARANTINE,)], clustered=True)
 

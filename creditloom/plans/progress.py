@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from creditloom.sources import filesystem
+from creditloom.runtime import filesystem
 
 
 @dataclass(frozen=True)

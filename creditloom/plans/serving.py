@@ -19,10 +19,10 @@ from creditloom.operators.labels import STANDARD_LABEL
 from creditloom.operators.monitoring import MODEL_MONTH, SUMMARY_COLUMNS, backtest_ranking, monitoring_rows
 from creditloom.operators.performance import with_outcomes
 from creditloom.plans.datamart import DataMart
+from creditloom.runtime.session import run_concurrently
+from creditloom.runtime.small import collect_small, literal_table
 from creditloom.schemas import DATE, TEXT, schema_of
-from creditloom.session import run_concurrently
 from creditloom.sources.formats import CSV
-from creditloom.sources.small import collect_small, literal_table
 from creditloom.sources.tables import PartitionedTable
 
 log = logging.getLogger(__name__)

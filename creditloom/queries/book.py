@@ -9,18 +9,18 @@ from creditloom.models import selection
 from creditloom.models.bank import ModelTables
 from creditloom.months import dated_on, month_starts
 from creditloom.operators.cleaning import CLEANERS
-from creditloom.operators.features import feature_store
+from creditloom.operators.features import applicant_profiles, feature_store
 from creditloom.operators.labels import label_store
 from creditloom.operators.performance import valid_scores
 from creditloom.operators.training_sets import TrainingWindows, training_set
 from creditloom.plans.corrections import GoldMonths, rebuild_gold
 from creditloom.plans.datamart import DataMart
 from creditloom.plans.serving import Roster
+from creditloom.runtime.small import collect_small
+from creditloom.runtime.workspace import new_workspace
 from creditloom.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LEDGER, SOURCES
 from creditloom.sources.extracts import Extracts
 from creditloom.sources.formats import PARQUET
-from creditloom.sources.small import collect_small
-from creditloom.sources.workspace import new_workspace
 
 FIRST_MONTH, LAST_MONTH = date(2023, 1, 1), date(2024, 12, 1)
 MONTHS = month_starts(FIRST_MONTH, LAST_MONTH)
@@ -56,6 +56,10 @@ class LoanBook:
     def labels(self) -> DataFrame:
         return label_store(self.silver(LEDGER))
 
+    def profiles(self) -> DataFrame:
+        """The feature store's rows without the behaviour features, which spares reading the clickstream."""
+        return applicant_profiles(self.silver(ATTRIBUTES), self.silver(FINANCIALS))
+
     def features(self, months: Sequence[date] = MONTHS) -> DataFrame:
         attributes, financials = (self.silver(name).where(dated_on(months)) for name in (ATTRIBUTES, FINANCIALS))
         return feature_store(attributes, financials, self.silver(CLICKSTREAM))

@@ -12,9 +12,9 @@ from creditloom.operators.monitoring import MODEL_MONTH
 from creditloom.plans import corrections, datamart
 from creditloom.plans.feed import ACCEPTED, QUARANTINE, FeedStore
 from creditloom.queries.book import FIRST_MONTH, LAST_MONTH, MONTHS, SECOND_YEAR, LoanBook
+from creditloom.runtime.small import broadcast_if_small, literal_table
+from creditloom.runtime.workspace import materialize, new_workspace
 from creditloom.schemas import ATTRIBUTES, BOOLEAN, CLICKSTREAM, DATE, FINANCIALS, LEDGER, SOURCES, TEXT, schema_of
-from creditloom.sources.small import broadcast_if_small, literal_table
-from creditloom.sources.workspace import materialize, new_workspace
 
 # Rows received from this day on came after the book's last monthly run.
 YEAR_END_CLOSE = date(2025, 1, 1)

@@ -10,7 +10,9 @@ from creditloom.operators.behaviour import monthly_behaviour, packed_behaviour
 from creditloom.operators.features import APPLICATION
 from creditloom.operators.profiling import approx_quantile_profile
 from creditloom.queries.book import MONTHS, SECOND_YEAR, LoanBook
-from creditloom.schemas import CLICKSTREAM, NUMERIC_FEATURES
+from creditloom.schemas import CLICKSTREAM, NUMERIC_FEATURES, TEXT_FEATURES
+
+_BASELINE_END = SECOND_YEAR - timedelta(days=1)
 
 
 def clickstream_monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +28,18 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each numeric feature moved from the first year's applications, month by month."""
-    baseline_end = SECOND_YEAR - timedelta(days=1)
-    return drift.feature_drift(LoanBook(spark, data_dir).features(), NUMERIC_FEATURES, baseline_end)
+    return drift.feature_drift(LoanBook(spark, data_dir).features(), NUMERIC_FEATURES, _BASELINE_END)
+
+
+def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each text feature moved from the first year's applications, and how much of it is new values."""
+    return drift.category_drift(LoanBook(spark, data_dir).profiles(), TEXT_FEATURES, _BASELINE_END)
+
+
+def feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The information value of each numeric feature in the train/test window."""
+    rows = LoanBook(spark, data_dir).training_rows().where("period = 'train_test'")
+    return performance.information_value(rows, NUMERIC_FEATURES)
 
 
 def feature_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:

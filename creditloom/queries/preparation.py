@@ -7,19 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.models import preprocessing, sanity
 from creditloom.models.model import ModelInput
 from creditloom.operators import training_sets
-from creditloom.operators.features import APPLICATION, applicant_profiles, packed_features
+from creditloom.operators.features import APPLICATION, packed_features
 from creditloom.operators.training_sets import LABEL_COLUMNS
 from creditloom.queries.book import SECOND_YEAR, WINDOWS, LoanBook
-from creditloom.schemas import ATTRIBUTES, FINANCIALS, NUMERIC_FEATURES, TEXT_FEATURES
-from creditloom.sources.workspace import materialize, new_workspace
+from creditloom.runtime.workspace import materialize, new_workspace
+from creditloom.schemas import NUMERIC_FEATURES, TEXT_FEATURES
 
 _ROW = [*LABEL_COLUMNS, "period"]
 
 
 def _rows_with_profile(spark: SparkSession, data_dir: str, features: Sequence[str] = ()) -> DataFrame:
-    """The same rows with only some profile features. The clickstream adds no row, so it isn't read."""
+    """The training set's rows with only some profile features."""
     book = LoanBook(spark, data_dir)
-    profiles = applicant_profiles(book.silver(ATTRIBUTES), book.silver(FINANCIALS)).select(*APPLICATION, *features)
+    profiles = book.profiles().select(*APPLICATION, *features)
     return training_sets.training_set(book.labels(), profiles, WINDOWS).select(*_ROW, *features)
 
 
@@ -32,7 +32,8 @@ def _kept(spark: SparkSession, inputs: Sequence[ModelInput]) -> list[ModelInput]
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label with its period and the features known at application."""
-    return LoanBook(spark, data_dir).training_rows().select(*_ROW, "application_date", "has_features", *packed_features())
+    rows = LoanBook(spark, data_dir).training_rows()
+    return rows.select(*_ROW, "application_date", "has_features", *packed_features())
 
 
 def sanity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

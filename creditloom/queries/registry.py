@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.models import selection
 from creditloom.models.registry import Registry
 from creditloom.queries.book import MONTHS, LoanBook
-from creditloom.sources.workspace import new_workspace
+from creditloom.runtime.workspace import new_workspace
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

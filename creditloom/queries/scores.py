@@ -51,6 +51,11 @@ def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.score_drift(LoanBook(spark, data_dir).scores()).selectExpr(*_VOLUME, "psi")
 
 
+def version_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score drift since each version's own first month, which leaves out the jump that a new version makes."""
+    return drift.version_drift(LoanBook(spark, data_dir).scores()).selectExpr(*_VOLUME, "model_name", "psi")
+
+
 def approx_population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score drift over estimated baseline deciles, with those deciles."""
     edges = [f"edges[{number - 1}] AS edge_{number}" for number in range(1, drift.N_BINS)]

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.operators.behaviour import packed_behaviour
 from creditloom.operators.profiling import monthly_counts
 from creditloom.queries.book import MONTHS, LoanBook
+from creditloom.runtime.session import run_concurrently
+from creditloom.runtime.workspace import new_workspace
 from creditloom.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LEDGER, SOURCES
-from creditloom.session import run_concurrently
-from creditloom.sources.workspace import new_workspace
 from creditloom.streaming import jobs
 
 

@@ -13,7 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.sources import filesystem
+from creditloom.runtime import filesystem
 
 _PACKAGE = Path(__file__).parents[1]
 _setup_lock = threading.RLock()

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom import schemas
-from creditloom.session import run_concurrently
+from creditloom.runtime.session import run_concurrently
 from creditloom.sources.formats import CSV, FileFormat
 
 

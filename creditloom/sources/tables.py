@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 
 from creditloom.months import dated_on
 from creditloom.operators.relational import greatest_per_key
+from creditloom.runtime import filesystem
+from creditloom.runtime.small import collect_small, input_bytes, literal_table
 from creditloom.schemas import INT, schema_of, types_of
-from creditloom.sources import filesystem
 from creditloom.sources.formats import PARQUET, FileFormat
-from creditloom.sources.small import collect_small, input_bytes, literal_table
 
 BY_MONTH = ("snapshot_date",)
 BY_MODEL_AND_MONTH = ("model_id", "snapshot_date")

@@ -17,9 +17,9 @@ from creditloom.operators.monitoring import MODEL_MONTH
 from creditloom.operators.performance import valid_scores
 from creditloom.operators.portfolio import loan_status
 from creditloom.plans.serving import Roster
+from creditloom.runtime.small import broadcast_if_small
 from creditloom.schemas import CREDIT_RATIOS, LABEL_STORE, PREDICTIONS
 from creditloom.sources.formats import CSV
-from creditloom.sources.small import broadcast_if_small
 from creditloom.sources.tables import BY_MODEL_AND_MONTH, PartitionedTable
 from creditloom.streaming.sinks import StreamJob, append_to, append_transformed, upsert_into
 

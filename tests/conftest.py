@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from creditloom.queries.book import LoanBook
-from creditloom.session import build_session
+from creditloom.runtime.session import build_session
 from tests.rough_book import write_rough_book
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from creditloom.runtime.small import literal_table
 from creditloom.schemas import RAW
-from creditloom.sources.small import literal_table
 
 JAN, FEB, MAR, APR, MAY, JUN, JUL, AUG = (date(2023, month, 1) for month in range(1, 9))
 

@@ -84,7 +84,7 @@ def test_delinquency_and_label(any_mode):
 
 
 def test_label_definition_is_a_parameter(spark):
-    rows = [dict(installment_num=mob, snapshot_date=JUL, due_amt=1.0, overdue_amt=late) for mob in (3, 6) for late in (1.0, 2.0)]
+    rows = [dict(installment_num=mob, due_amt=1.0, overdue_amt=late) for mob in (3, 6) for late in (1.0, 2.0)]
     labels = label_store(clean_ledger(raw_rows(spark, LEDGER, *rows)), LabelDefinition(dpd=60, mob=3))
     assert labels.select("label", "label_def").collect() == [(0, "60dpd_3mob"), (1, "60dpd_3mob")]
 

@@ -21,7 +21,11 @@ def features_of(spark, attributes, financials=(), clicks=()):
 
 
 def test_history_ends_at_the_application(spark):
-    clicks = [dict(snapshot_date=JAN, fe_1=10, fe_2=5), dict(snapshot_date=FEB, fe_1=20), dict(snapshot_date=MAR, fe_1=99)]
+    clicks = [
+        dict(snapshot_date=JAN, fe_1=10, fe_2=5),
+        dict(snapshot_date=FEB, fe_1=20),
+        dict(snapshot_date=MAR, fe_1=99),
+    ]
     [row] = features_of(spark, [{"snapshot_date": FEB}], clicks=clicks).collect()
     assert (row.fe_1_mean, row.fe_1_std, row.fe_1_latest, row.has_clickstream) == (15, pytest.approx(50**0.5), 20, 1)
     assert (row.fe_2_mean, row.fe_2_std, row.fe_2_latest) == (5, None, None)
@@ -35,7 +39,11 @@ def test_latest_measures_come_from_one_row(spark):
 
 def test_repeats_multiply_and_null_ids_match_nothing(spark):
     people = [{}, {}, {"customer_id": None}]
-    financials = [dict(num_of_loan=3, credit_history_months=24), dict(num_of_loan=3), dict(customer_id=None, num_of_loan=1)]
+    financials = [
+        dict(num_of_loan=3, credit_history_months=24),
+        dict(num_of_loan=3),
+        dict(customer_id=None, num_of_loan=1),
+    ]
     features = features_of(spark, people, financials, clicks=[dict(customer_id=None, fe_1=1)])
     assert features.schema.simpleString() == FEATURE_STORE.simpleString()
     assert_same_rows(

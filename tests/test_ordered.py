@@ -66,7 +66,8 @@ def test_stability_index_matches_numpy(many_ranges, name):
 
     edges = [-np.inf, *np.quantile(baseline, np.arange(1, 10) / 10), np.inf]
     then, now = (np.histogram(scores, edges)[0] / len(scores) + 1e-6 for scores in (baseline, later))
-    assert column(drift.orderBy("snapshot_date"), "psi") == [0, pytest.approx(np.sum((now - then) * np.log(now / then)))]
+    wanted = np.sum((now - then) * np.log(now / then))
+    assert column(drift.orderBy("snapshot_date"), "psi") == [0, pytest.approx(wanted)]
 
 
 def test_verdicts_at_the_limits(spark):

@@ -12,8 +12,8 @@ from creditloom.models.selection import CHAMPION, resolve_models, selections
 from creditloom.plans import serving, training
 from creditloom.queries.book import MONTHS
 from creditloom.queries.definitions import sql_definitions
+from creditloom.runtime.small import literal_table
 from creditloom.schemas import RAW
-from creditloom.sources.small import literal_table
 from tests.support import APR, FEB, JAN, MAR, MAY, assert_same_rows, column, raw_rows, run_sql, table
 
 
@@ -36,7 +36,13 @@ def test_scoring_rules(spark):
         literal_table(spark, columns, RAW["model_columns"]),
         literal_table(spark, [("m", *node) for node in whole_tree + broken_trees], RAW["model_trees"]),
     )
-    margins = {(20, "Baker"): -0.75, (None, None): 1.75, (30, "baker"): 2.0, (2**31 - 1, ""): math.inf, (-(2**31), ""): -math.inf}
+    margins = {
+        (20, "Baker"): -0.75,
+        (None, None): 1.75,
+        (30, "baker"): 2.0,
+        (2**31 - 1, ""): math.inf,
+        (-(2**31), ""): -math.inf,
+    }
     scores = score_rows(table(spark, "age int, occupation string", margins), bank.load(["m", "absent"]), [])
     assert column(scores, "score") == pytest.approx([1 / (1 + math.exp(-margin)) for margin in margins.values()])
 

@@ -11,7 +11,8 @@ def keyed(spark, n_rows, key_sql, payload):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_rows_equal_those_of_a_plain_join(spark, how):
-    left = keyed(spark, 900, "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 5 = 0 THEN NULL WHEN id < 200 THEN -1 ELSE id END", "a")
+    left_key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 5 = 0 THEN NULL WHEN id < 200 THEN -1 ELSE id END"
+    left = keyed(spark, 900, left_key, "a")
     right = keyed(spark, 600, "CASE WHEN id < 60 THEN 0 WHEN id < 400 THEN 202 ELSE id END", "b")
     assert_same_rows(skew_join(left, right, ["key"], how, rows_per_task=20), left.join(right, "key", how))
 

@@ -6,12 +6,12 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from creditloom.runtime.small import broadcast_if_small, collect_small, literal_table
+from creditloom.runtime.workspace import new_workspace, shared_folder
 from creditloom.schemas import ATTRIBUTES, DATE, DOUBLE, INT, TEXT, TIMESTAMP, schema_of
 from creditloom.sources.extracts import Extracts
 from creditloom.sources.formats import CSV, PARQUET
-from creditloom.sources.small import broadcast_if_small, collect_small, literal_table
 from creditloom.sources.tables import BY_MODEL_AND_MONTH, KeyedTable, PartitionedTable
-from creditloom.sources.workspace import new_workspace, shared_folder
 from tests.support import FEB, JAN, MAR, assert_same_rows
 
 AWKWARD_TEXT = [None, "", " ", " a ", '"', '""', 'a,"b"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#a", "\0", "null", "é😀"]
@@ -32,7 +32,8 @@ def test_an_extract_from_another_system_is_read(spark, tmp_path):
         b'c1,"Doe, ""J""",41,,"",2023-01-01,2023-01-02 03:04:05\r\n'
     )
     extracts = Extracts(spark, str(tmp_path))
-    assert extracts.read(ATTRIBUTES).collect() == [("c1", 'Doe, "J"', "41", None, "", JAN, datetime(2023, 1, 2, 3, 4, 5))]
+    [row] = extracts.read(ATTRIBUTES).collect()
+    assert row == ("c1", 'Doe, "J"', "41", None, "", JAN, datetime(2023, 1, 2, 3, 4, 5))
     assert dict(CSV.reader(spark, None).load(extracts.path(ATTRIBUTES)).dtypes)["age"] == "int"
 
 
