@@ -1,23 +1,20 @@
 """The logistic baseline's coefficients at each regularisation strength, for people to inspect."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from creditloom.models.learners import fit_logistic
+from creditloom.models import logistic
+from creditloom.models.passes import partitions_for
 from creditloom.models.preprocessing import fit_medians, fit_scaling, numeric_inputs
 from creditloom.operators.cleaning import null_non_finite
-from creditloom.runtime.session import run_concurrently
 from creditloom.runtime.small import literal_table
 from creditloom.runtime.workspace import materialize
 from creditloom.schemas import DOUBLE, TEXT, schema_of
 
 _REPORT = schema_of(c_value=TEXT, term=TEXT, coefficient=DOUBLE, objective=DOUBLE)
 
-# Weakly regularised fits have a flat optimum, so published coefficients need more precision than scores do.
-_TOLERANCE = 1e-9
-
 
 def coefficient_report(rows: DataFrame, features: Sequence[str], c_values: Sequence[float]) -> DataFrame:
     """The intercept and the weight of each filled, scaled feature per C, with the objective reached.
@@ -31,14 +28,14 @@ def coefficient_report(rows: DataFrame, features: Sequence[str], c_values: Seque
         return literal_table(spark, [], _REPORT)
 
     filled = [each._replace(fill_value=each.fill_value or 0.0) for each in fit_medians(rows, features)]
-    matrix = materialize(rows.select("label", numeric_inputs(fit_scaling(rows, filled)).alias("inputs")))
-    n_rows = sum(label_counts.values())
-
-    def terms(c: float) -> list[tuple]:
-        fitted = fit_logistic(matrix, n_rows, c, _TOLERANCE)
-        objective = fitted.summary.objectiveHistory[-1] * c * n_rows
-        weights = zip([*features, "intercept"], [*fitted.coefficients.toArray(), fitted.intercept], strict=True)
-        return [(f"{c:g}", term, weight, objective) for term, weight in weights]
-
-    fits = run_concurrently(spark, [partial(terms, c) for c in c_values])
-    return literal_table(spark, [row for fit in fits for row in fit], _REPORT)
+    inputs = numeric_inputs(fit_scaling(rows, filled)).alias("inputs")
+    n_partitions = partitions_for(spark, sum(label_counts.values()))
+    matrix = materialize(rows.select(F.lit(0).alias("fold"), "label", inputs).repartition(n_partitions))
+
+    solutions = logistic.solve(matrix, n_partitions, len(features), [logistic.Problem(c) for c in c_values])
+    terms = [
+        (f"{c:g}", term, coefficient, solution.objective)
+        for c, solution in zip(c_values, solutions, strict=True)
+        for term, coefficient in zip([*features, "intercept"], solution.coefficients, strict=True)
+    ]
+    return literal_table(spark, terms, _REPORT)

@@ -1,0 +1,96 @@
+"""Logistic regression: minimise half the summed squared weights plus C times the summed log loss.
+
+The intercept is not penalised. With few inputs, Newton's method brings all fits of a search to their optimum
+in about ten shared passes, where MLlib needs about sixty for each. Its cost grows with the square of the number
+of inputs, so wide problems go to MLlib.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from creditloom.models.passes import shared_pass
+from creditloom.runtime.session import run_concurrently
+
+MOST_NEWTON_INPUTS = 512
+
+_MOST_ITERATIONS = 2000
+_TOLERANCE = 1e-10
+
+
+class Problem(NamedTuple):
+    c: float
+    held_out_fold: int | None = None
+
+
+class Solution(NamedTuple):
+    """``coefficients`` are the weights followed by the intercept."""
+
+    coefficients: np.ndarray
+    objective: float
+
+
+class _Guess(NamedTuple):
+    problem: Problem
+    coefficients: np.ndarray
+
+
+def solve(matrix: DataFrame, n_partitions: int, n_inputs: int, problems: Sequence[Problem]) -> list[Solution]:
+    """Fit to rows of ``fold``, ``label`` and the array ``inputs``. Each problem's rows need both labels."""
+    if n_inputs > MOST_NEWTON_INPUTS:
+        return run_concurrently(matrix.sparkSession, [partial(_solve_with_mllib, matrix, each) for each in problems])
+
+    best = [Solution(np.zeros(n_inputs + 1), np.inf) for _ in problems]
+    guesses = {fit: _Guess(problem, best[fit].coefficients) for fit, problem in enumerate(problems)}
+    for _ in range(_MOST_ITERATIONS):
+        if not guesses:
+            break
+        for fit, (objective, step, gain) in shared_pass(matrix, n_partitions, guesses, _measure, _newton_step).items():
+            problem, coefficients = guesses.pop(fit)
+            if objective > best[fit].objective * (1 + _TOLERANCE):
+                guesses[fit] = _Guess(problem, (coefficients + best[fit].coefficients) / 2)
+                continue
+            best[fit] = Solution(coefficients, objective)
+            if gain > _TOLERANCE * objective:
+                guesses[fit] = _Guess(problem, coefficients - step)
+    return best
+
+
+def _measure(shard: pd.DataFrame, guesses: Mapping[int, _Guess]) -> Iterator[tuple[int, np.ndarray]]:
+    """Per fit, the shard's log loss followed by its first and second derivatives, as one flat array."""
+    inputs, labels = np.column_stack([np.stack(shard.inputs), np.ones(len(shard))]), shard.label.to_numpy()
+    for fit, (problem, coefficients) in guesses.items():
+        used = shard.fold.to_numpy() != problem.held_out_fold
+        margin = inputs @ coefficients
+        loss_if_good = np.logaddexp(0, margin)
+        probability = np.exp(margin - loss_if_good)
+        weighted = inputs * np.sqrt(used * probability * (1 - probability))[:, None]
+        loss, slope = used @ (loss_if_good - labels * margin), (used * (probability - labels)) @ inputs
+        yield fit, np.concatenate([[loss], slope, (weighted.T @ weighted).ravel()])
+
+
+def _newton_step(guess: _Guess, sums: np.ndarray) -> tuple[float, np.ndarray, float]:
+    """The objective at the guess, the step to take off it, and the gain that the step promises."""
+    size = len(guess.coefficients)
+    [loss], slope, curvature = np.split(guess.problem.c * sums, [1, 1 + size])
+    penalised = np.arange(size) < size - 1
+    weights = guess.coefficients * penalised
+    gradient = slope + weights
+    step = np.linalg.solve(curvature.reshape(size, size) + np.diag(penalised), gradient)
+    return loss + weights @ weights / 2, step, gradient @ step / 2
+
+
+def _solve_with_mllib(matrix: DataFrame, problem: Problem) -> Solution:
+    """MLlib averages the loss, so its objective is ours divided by C and by the number of rows."""
+    rows = matrix.where(~F.col("fold").eqNullSafe(problem.held_out_fold))
+    scale = problem.c * rows.count()
+    estimator = LogisticRegression(regParam=1 / scale, standardization=False, maxIter=_MOST_ITERATIONS, tol=_TOLERANCE)
+    fitted = estimator.fit(rows.select("label", array_to_vector("inputs").alias("features")))
+    return Solution(np.append(fitted.coefficients, fitted.intercept), fitted.summary.objectiveHistory[-1] * scale)

@@ -1,0 +1,88 @@
+"""Passes over the training rows that many fits share.
+
+A search has dozens of fits, and each needs only a sum over the rows per step. So every partition works out
+the sums of all fits at once, a shuffle adds them up per fit, and only each fit's next step is collected.
+"""
+
+import math
+import pickle
+from collections.abc import Callable, Iterator, Mapping
+
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BinaryType
+
+from creditloom.runtime.workspace import ship_package
+from creditloom.schemas import INT, schema_of
+
+# A task holds at most one shard of training rows at a time.
+ROWS_PER_SHARD = 131_072
+
+_SHARDS_PER_PARTITION = 8
+_PARTS_PER_SUM = 32
+_SUMS = schema_of(fit=INT, relay=INT, content=BinaryType())
+
+
+def partitions_for(spark: SparkSession, n_rows: int) -> int:
+    """One partition for up to a shard of rows; beyond that enough to keep every core busy."""
+    if n_rows <= ROWS_PER_SHARD:
+        return 1
+    return max(2, spark.sparkContext.defaultParallelism, n_rows // (ROWS_PER_SHARD * _SHARDS_PER_PARTITION))
+
+
+def in_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A task's rows, gathered into frames of at most a shard each."""
+    gathered: list[pd.DataFrame] = []
+    for batch in batches:
+        if gathered and sum(map(len, gathered)) + len(batch) > ROWS_PER_SHARD:
+            yield pd.concat(gathered)
+            gathered = []
+        gathered.append(batch)
+    if gathered:
+        yield pd.concat(gathered)
+
+
+def shared_pass[State, Step](
+    rows: DataFrame,
+    n_partitions: int,
+    fits: Mapping[int, State],
+    measure: Callable[[pd.DataFrame, Mapping[int, State]], Iterator[tuple[int, np.ndarray]]],
+    conclude: Callable[[State, np.ndarray], Step],
+) -> dict[int, Step]:
+    """Add up what ``measure`` yields per fit over all shards, and return what ``conclude`` makes of each total.
+
+    The sums of many partitions are added in two steps, so that no task receives them all.
+    """
+    ship_package(rows.sparkSession)
+    shared = rows.sparkSession.sparkContext.broadcast(fits)
+    n_relays = min(math.isqrt(n_partitions), math.ceil(n_partitions / _PARTS_PER_SUM))
+
+    def sum_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = {}
+        for shard in in_shards(batches):
+            for fit, sums in measure(shard, shared.value):
+                totals[fit] = totals.get(fit, 0) + sums
+        relay = TaskContext.get().partitionId() % n_relays
+        for fit, sums in totals.items():
+            yield pd.DataFrame({"fit": [fit], "relay": [relay], "content": [pickle.dumps(sums)]})
+
+    def add(parts: pd.DataFrame) -> pd.DataFrame:
+        return parts.head(1).assign(content=[pickle.dumps(sum(map(pickle.loads, parts.content)))])
+
+    def add_and_conclude(parts: pd.DataFrame) -> pd.DataFrame:
+        step = conclude(shared.value[parts.fit.iloc[0]], sum(map(pickle.loads, parts.content)))
+        return parts.head(1).assign(content=[pickle.dumps(step)])
+
+    if n_partitions == 1:
+        steps = rows.mapInPandas(lambda batches: map(add_and_conclude, sum_partition(batches)), _SUMS)
+    else:
+        partials = rows.mapInPandas(sum_partition, _SUMS)
+        if n_relays > 1:
+            partials = partials.groupBy("fit", "relay").applyInPandas(add, _SUMS)
+        steps = partials.groupBy("fit").applyInPandas(add_and_conclude, _SUMS)
+    try:
+        return {row.fit: pickle.loads(row.content) for row in steps.collect()}
+    finally:
+        shared.destroy()

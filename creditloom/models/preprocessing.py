@@ -75,6 +75,8 @@ def fit_indicators(rows: DataFrame, features: Sequence[str], *, scaled: bool = F
 
 
 def _scaled_sql(x: str, model_input: ModelInput) -> str:
+    if (model_input.center, model_input.spread) == (0, 1):
+        return x
     return f"({x} - double('{model_input.center}')) / double('{model_input.spread or 1.0}')"
 
 

@@ -2,33 +2,26 @@
 
 MLlib fits one ensemble at a time with one job per tree level, so tuning a boosted model costs it tens of
 thousands of passes, and it offers neither a leaf limit nor a column share per tree. Here the rows are binned
-to one byte per input and stay partitioned. In each pass every partition sums its rows into the histograms of
-all fits, a shuffle adds those up per fit, and only the chosen splits are collected.
+to one byte per input and stay partitioned, and each pass grows one level of every fit's current trees.
 
-A task never holds more than one shard of rows at a time. Training rows that are counted to fit in a single
-shard leave nothing to add up, so Spark then copies that shard to each task and spreads the fits instead.
-Both ways grow exactly the same trees.
+Training rows that are counted to fit in a single shard leave nothing to add up, so Spark then copies that
+shard to each task and spreads the fits instead. Both ways grow exactly the same trees.
 """
 
-import math
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import batched
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.models.growers import Grower, Shard, Tally
+from creditloom.models.passes import in_shards, shared_pass
 from creditloom.models.trees import LEAF
 from creditloom.runtime.workspace import materialize, ship_package
 
-ROWS_PER_SHARD = 131_072
-
-_SHARDS_PER_PARTITION = 8
-_HISTOGRAMS_PER_SUM = 32
 _TASKS_PER_CORE = 4
 
 # Bounds the histograms that a task holds and the margins that a row carries.
@@ -38,20 +31,13 @@ _FITS_PER_PASS = 32
 _TREES_PER_CHECKPOINT = 8
 
 
-def partitions_for(spark: SparkSession, n_rows: int) -> int:
-    """One partition for up to a shard of rows; beyond that enough to keep every core busy."""
-    if n_rows <= ROWS_PER_SHARD:
-        return 1
-    return max(2, spark.sparkContext.defaultParallelism, n_rows // (ROWS_PER_SHARD * _SHARDS_PER_PARTITION))
-
-
 def grow_trees(
-    matrix: DataFrame, n_rows: int, cuts: Sequence[np.ndarray], growers: Sequence[Grower]
+    matrix: DataFrame, n_partitions: int, cuts: Sequence[np.ndarray], growers: Sequence[Grower]
 ) -> list[np.ndarray]:
     """The nodes that each grower ends with.
 
-    ``matrix`` has ``n_rows`` rows of ``row_no``, ``fold``, ``label`` and the array ``inputs``, in as many
-    partitions as :func:`partitions_for` says. ``cuts`` lists the ascending thresholds of each input.
+    ``matrix`` has ``row_no``, ``fold``, ``label`` and the array ``inputs``, in as many partitions as
+    ``partitions_for`` gives its row count. ``cuts`` lists the ascending thresholds of each input.
     """
     ship_package(matrix.sparkSession)
 
@@ -62,7 +48,6 @@ def grow_trees(
         return pd.Series([row.tobytes() for row in bins.astype(np.uint8)])
 
     rows = matrix.select("row_no", "fold", "label", binned("inputs").alias("bins"))
-    n_partitions = partitions_for(matrix.sparkSession, n_rows)
     if n_partitions > 1:
         grown = [nodes for some in batched(growers, _FITS_PER_PASS) for nodes in _spread_rows(rows, some, n_partitions)]
     else:
@@ -70,35 +55,6 @@ def grow_trees(
     return [_with_input_thresholds(nodes, cuts) for nodes in grown]
 
 
-def _with_input_thresholds(nodes: np.ndarray, cuts: Sequence[np.ndarray]) -> np.ndarray:
-    """Turn thresholds on bin numbers into the thresholds on input values that they stand for."""
-    first_cut = np.cumsum([0, *map(len, cuts)])
-    split = nodes["input_no"] != LEAF
-    cut_no = first_cut[nodes["input_no"][split]] + nodes["threshold"][split].astype(int) - 1
-    nodes["threshold"][split] = np.concatenate(cuts)[cut_no]
-    return nodes
-
-
-def _in_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A task's rows, gathered into frames of at most a shard each."""
-    gathered: list[pd.DataFrame] = []
-    for batch in batches:
-        if gathered and sum(map(len, gathered)) + len(batch) > ROWS_PER_SHARD:
-            yield pd.concat(gathered)
-            gathered = []
-        gathered.append(batch)
-    if gathered:
-        yield pd.concat(gathered)
-
-
-def _unpack(column: pd.Series, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column), dtype).reshape(len(column), -1).T.copy()
-
-
-def _as_shard(rows: pd.DataFrame) -> Shard:
-    return Shard(rows.row_no.to_numpy(), rows.fold.to_numpy(), rows.label.to_numpy(), _unpack(rows.bins, np.uint8))
-
-
 def _spread_rows(rows: DataFrame, growers: Sequence[Grower], n_partitions: int) -> list[np.ndarray]:
     rows = materialize(rows.withColumn("margins", F.lit(np.zeros(len(growers)).tobytes()))).persist()
     grown: list[list[np.ndarray]] = [[] for _ in growers]
@@ -110,43 +66,20 @@ def _spread_rows(rows: DataFrame, growers: Sequence[Grower], n_partitions: int)
                 for fit, grower in active.items():
                     grown[fit] += grower.finished
                     grower.finished = []
-            _grow_one_level(rows, active, n_partitions)
+            for fit, splits in shared_pass(rows, n_partitions, active, _histograms, Grower.choose_splits).items():
+                active[fit].apply(splits)
     finally:
         rows.unpersist()
     return [np.concatenate(trees + grower.finished) for trees, grower in zip(grown, growers, strict=True)]
 
 
-def _grow_one_level(rows: DataFrame, growers: dict[int, Grower], n_partitions: int) -> None:
-    """One pass over the rows. Many partitions' histograms are added in two steps, so no task gets them all."""
-    shared = rows.sparkSession.sparkContext.broadcast(growers)
-    n_relays = min(math.isqrt(n_partitions), math.ceil(n_partitions / _HISTOGRAMS_PER_SUM))
+def _histograms(frame: pd.DataFrame, growers: Mapping[int, Grower]) -> Iterator[tuple[int, np.ndarray]]:
+    shard, margins = _as_shard(frame), _unpack(frame.margins, np.float64)
+    for fit, grower in growers.items():
+        yield fit, Tally(shard, grower, margins[fit]).histogram()
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = {}
-        for frame in _in_shards(batches):
-            shard, margins = _as_shard(frame), _unpack(frame.margins, np.float64)
-            for fit, grower in shared.value.items():
-                totals[fit] = totals.get(fit, 0) + Tally(shard, grower, margins[fit]).histogram()
-        relay = TaskContext.get().partitionId() % n_relays
-        for fit, sums in totals.items():
-            yield pd.DataFrame({"fit": [fit], "relay": [relay], "content": [pickle.dumps(sums)]})
-
-    def add(parts: pd.DataFrame) -> pd.DataFrame:
-        return parts.head(1).assign(content=[pickle.dumps(sum(map(pickle.loads, parts.content)))])
-
-    def choose(parts: pd.DataFrame) -> pd.DataFrame:
-        splits = shared.value[parts.fit.iloc[0]].choose_splits(sum(map(pickle.loads, parts.content)))
-        return parts.head(1).assign(content=[pickle.dumps(splits)])
 
-    histograms = rows.mapInPandas(measure, "fit int, relay int, content binary")
-    if n_relays > 1:
-        histograms = histograms.groupBy("fit", "relay").applyInPandas(add, histograms.schema)
-    for chosen in histograms.groupBy("fit").applyInPandas(choose, histograms.schema).collect():
-        growers[chosen.fit].apply(pickle.loads(chosen.content))
-    shared.destroy()
-
-
-def _store_margins(rows: DataFrame, growers: dict[int, Grower]) -> DataFrame:
+def _store_margins(rows: DataFrame, growers: Mapping[int, Grower]) -> DataFrame:
     def add_finished_trees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
             shard, margins = _as_shard(frame), _unpack(frame.margins, np.float64)
@@ -162,7 +95,7 @@ def _spread_fits(rows: DataFrame, growers: Sequence[Grower]) -> list[np.ndarray]
     longest_first = sorted(enumerate(growers), key=lambda item: -len(item[1].tree_numbers) * item[1].max_depth)
 
     def grow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for copy in _in_shards(batches):
+        for copy in in_shards(batches):
             shard = _as_shard(copy)
             for fit, grower in longest_first[copy.task.iloc[0] :: n_tasks]:
                 tally = Tally(shard, grower, np.zeros(len(copy)))
@@ -173,3 +106,20 @@ def _spread_fits(rows: DataFrame, growers: Sequence[Grower]) -> list[np.ndarray]
     copies = rows.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
     grown = copies.repartitionById(n_tasks, "task").mapInPandas(grow, "fit int, nodes binary").collect()
     return [pickle.loads(row.nodes) for row in sorted(grown)]
+
+
+def _unpack(column: pd.Series, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column), dtype).reshape(len(column), -1).T.copy()
+
+
+def _as_shard(rows: pd.DataFrame) -> Shard:
+    return Shard(rows.row_no.to_numpy(), rows.fold.to_numpy(), rows.label.to_numpy(), _unpack(rows.bins, np.uint8))
+
+
+def _with_input_thresholds(nodes: np.ndarray, cuts: Sequence[np.ndarray]) -> np.ndarray:
+    """Turn thresholds on bin numbers into the thresholds on input values that they stand for."""
+    first_cut = np.cumsum([0, *map(len, cuts)])
+    split = nodes["input_no"] != LEAF
+    cut_no = first_cut[nodes["input_no"][split]] + nodes["threshold"][split].astype(int) - 1
+    nodes["threshold"][split] = np.concatenate(cuts)[cut_no]
+    return nodes

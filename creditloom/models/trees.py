@@ -19,6 +19,7 @@ NODE = np.dtype(
         ("children", "i4", (2,)),
     ]
 )
+NO_TREES = np.empty(0, NODE)
 
 _WALKS_AT_ONCE = 16_384
 
