@@ -24,7 +24,7 @@ MOST_NODES_PER_TREE = 16_384
 # Arrays are worked through in steps that stay in the processor's cache.
 _CELLS_PER_STEP = 8192
 
-_NODES_PER_HISTOGRAM = 512
+_NODES_PER_HISTOGRAM = 1024
 _LEAST_GAIN = 1e-6
 _RESOLUTION = 2.0**-20
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(10)])
