@@ -1,5 +1,7 @@
 """Model quality measures, and the limits that turn them into a verdict."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,12 @@ def gini(auc: Column) -> Column:
     return 2 * auc - 1
 
 
+def bin_number(value: str, edges: Sequence[str]) -> Column:
+    """How many of the ascending edges are at or below the value. Value and edges are SQL expressions."""
+    below = " ".join(f"WHEN {value} < {edge} THEN {number}" for number, edge in enumerate(edges))
+    return F.expr(f"CASE {below} WHEN {value} >= {edges[-1]} THEN {len(edges)} END")
+
+
 def stability_term(share: Column, baseline_share: Column) -> Column:
     """What one bin adds to the population stability index (PSI)."""
     now, then = share + _SHARE_OFFSET, baseline_share + _SHARE_OFFSET

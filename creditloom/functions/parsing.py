@@ -1,7 +1,5 @@
 """Reading numbers, durations, dates and CSV fields out of untrusted text."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,11 +14,6 @@ def matches_whole(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def finite(number: Column) -> Column:
-    """Null for NaN and the infinities. Spark orders NaN above infinity, so one test covers all three."""
-    return F.when(F.abs(number) < math.inf, number)
-
-
 def parse_dirty_number(text: Column) -> Column:
     """The decimal number left after removing underscores and outer spaces, or null."""
     bare = F.replace(text, F.lit("_"))

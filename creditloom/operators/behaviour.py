@@ -48,7 +48,7 @@ def point_in_time_join(
         spine,
         ["customer_id"],
         right_is_aggregated=True,
-        right_hint="shuffle_hash",
+        strategy="shuffle_hash",
         rows_per_task=rows_per_task,
     )
     return pairs.where("snapshot_date <= application_date")

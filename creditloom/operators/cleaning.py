@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions import credit
-from creditloom.functions.parsing import duration_months, finite, list_length, parse_dirty_number
-from creditloom.operators.relational import enforce_schema
+from creditloom.functions.parsing import duration_months, list_length, parse_dirty_number
+from creditloom.operators.relational import enforce_schema, map_doubles
 from creditloom.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LEDGER, SILVER
 
 
@@ -70,7 +70,8 @@ RULES = {
 
 
 def null_non_finite(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: finite(rows[name]) for name, kind in rows.dtypes if kind == "double"})
+    """Null for NaN and the infinities. Spark orders NaN above infinity, so one test covers all three."""
+    return map_doubles(rows, "if(abs({0}) < double('inf'), {0}, NULL)")
 
 
 def read_numbers(rows: DataFrame, rules: CleaningRules) -> DataFrame:

@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.governance import stability_index, stability_term
+from creditloom.functions.governance import bin_number, stability_index, stability_term
 from creditloom.operators.features import without_float_noise
 from creditloom.operators.ordered import exact_quantiles
 from creditloom.operators.relational import melt_numbers, name_at
@@ -28,10 +28,10 @@ def count_bins(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     Each row carries its ascending ``edges``; a value's bin is the number of edges at or below it.
     Works on a table or a stream.
     """
-    bin_no = " + ".join(f"int(edges[{edge}] <= {value})" for edge in range(N_BINS - 1))
+    edges = [f"get(edges, {place})" for place in range(N_BINS - 1)]
     counts = ", ".join(f"count_if(bin_no = {number})" for number in range(N_BINS))
     return (
-        rows.withColumn("bin_no", F.expr(bin_no))
+        rows.withColumn("bin_no", bin_number(value, edges))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n_rows"),

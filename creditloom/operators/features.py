@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.credit import loans_per_credit_year, ratio_to_positive
 from creditloom.operators.behaviour import behaviour_at_application, packed_behaviour
-from creditloom.operators.relational import double_array
+from creditloom.operators.relational import double_array, map_doubles
 from creditloom.operators.skew import ROWS_PER_TASK, skew_join
 from creditloom.schemas import CREDIT_RATIOS, FEATURE_STORE, FINANCIAL_NUMBERS, TEXT_FEATURES
 
@@ -62,5 +62,4 @@ def without_float_noise(rows: DataFrame) -> DataFrame:
 
     ``round`` would convert every value to decimal text. Large doubles have no ninth decimal to round.
     """
-    rounded = "if(abs({0}) < 9e6, rint({0} * 1e9) / 1e9, {0}) AS {0}"
-    return rows.selectExpr(*[rounded.format(name) if kind == "double" else name for name, kind in rows.dtypes])
+    return map_doubles(rows, "if(abs({0}) < 9e6, rint({0} * 1e9) / 1e9, {0})")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.governance import gini, stability_index
+from creditloom.functions.governance import bin_number, gini, stability_index
 from creditloom.operators.drift import count_feature_bins
 from creditloom.operators.features import APPLICATION, without_float_noise
 from creditloom.operators.labels import STANDARD_LABEL, outcomes_by_application
@@ -87,8 +87,8 @@ def segment_performance(
 
 def band_calibration(outcomes: DataFrame, n_bands: int = 10) -> DataFrame:
     """Predicted and actual default rate per score band, and what approving up to each band would give."""
-    band = " + ".join(f"int(score >= {edge / n_bands}D)" for edge in range(1, n_bands))
-    bands = outcomes.groupBy("model_id", F.expr(band).alias("band")).agg(
+    band = bin_number("score", [f"{edge / n_bands}D" for edge in range(1, n_bands)])
+    bands = outcomes.groupBy("model_id", band.alias("band")).agg(
         F.expr("sum(n_bad + n_good) AS n_pairs"),
         F.expr("sum(n_bad) AS n_defaults"),
         F.expr("sum(score * (n_bad + n_good)) AS score_sum"),

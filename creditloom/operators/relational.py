@@ -15,6 +15,13 @@ def enforce_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def map_doubles(rows: DataFrame, template: str) -> DataFrame:
+    """Replace every double column by a SQL expression in which ``{0}`` stands for it."""
+    return rows.selectExpr(
+        *[f"{template.format(name)} AS {name}" if kind == "double" else name for name, kind in rows.dtypes]
+    )
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 

@@ -25,7 +25,7 @@ def skew_join(
     how: Literal["inner", "left"] = "inner",
     *,
     right_is_aggregated: bool = False,
-    right_hint: str | None = None,
+    strategy: Literal["merge", "shuffle_hash"] = "merge",
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Return the rows of ``left.join(right, keys, how)`` without sending a hot key to one task.
@@ -34,25 +34,23 @@ def skew_join(
     other side are copied to each slice. Unlike adaptive skew handling this also works next to an aggregate
     or another join on the same keys. Pass ``right_is_aggregated`` when the right side has few rows per key
     by construction, so that it isn't computed just to look for hot keys.
+
+    Both sides are taken to grow with the data, so neither is broadcast, however small its files are.
     """
     sides = {"left": left} if right_is_aggregated else {"left": left, "right": right}
     hot_keys = _find_hot_keys(sides, keys, rows_per_task)
     if hot_keys is None:
-        return left.join(_hinted(right, right_hint), list(keys), how)
+        return left.join(right.hint(strategy), list(keys), how)
 
     sliced_left = _slice(left, keys, hot_keys, own="left", other="right")
     sliced_right = _slice(right, keys, hot_keys, own="right", other="left")
-    joined = sliced_left.join(_hinted(sliced_right, right_hint), [*keys, "_left_slice", "_right_slice"], how)
+    joined = sliced_left.join(sliced_right.hint(strategy), [*keys, "_left_slice", "_right_slice"], how)
     if how == "left":
         # A key that is hot on the right has partners, so a copy that met an empty slice is not a result.
         joined = joined.where(F.col("_right_copies").isNotNull() | (F.col("_left_copies") == 1))
     return joined.drop("_left_slice", "_right_slice", "_left_copies", "_right_copies")
 
 
-def _hinted(rows: DataFrame, hint: str | None) -> DataFrame:
-    return rows.hint(hint) if hint else rows
-
-
 def _find_hot_keys(
     sides: Mapping[str, DataFrame], keys: Sequence[str], rows_per_task: int
 ) -> DataFrame | None:

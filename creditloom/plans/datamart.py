@@ -20,7 +20,7 @@ from creditloom.operators.profiling import monthly_counts
 from creditloom.operators.relational import union_tagged
 from creditloom.plans.progress import Progress
 from creditloom.runtime.session import run_concurrently
-from creditloom.runtime.small import report_grid
+from creditloom.runtime.small import narrow_to_keys, report_grid
 from creditloom.schemas import ATTRIBUTES, CLICKSTREAM, DATE, FINANCIALS, LEDGER, SOURCES, TEXT, schema_of
 from creditloom.sources.extracts import Extracts
 from creditloom.sources.formats import CSV
@@ -67,12 +67,13 @@ class DataMart:
         """Like :meth:`build_labels`. Clickstream months after the last one built are never opened."""
         if not months:
             return
-        features = feature_store(
-            self._cleaned(ATTRIBUTES, silver).where(dated_on(months)),
-            self._cleaned(FINANCIALS, silver).where(dated_on(months)),
-            self._cleaned(CLICKSTREAM, silver).where(F.col("snapshot_date") <= max(months)),
-        )
-        self.features.replace_months(features, months)
+        attributes = self._cleaned(ATTRIBUTES, silver).where(dated_on(months))
+        financials = self._cleaned(FINANCIALS, silver).where(dated_on(months))
+        clicks = self._cleaned(CLICKSTREAM, silver).where(F.col("snapshot_date") <= max(months))
+        if len(months) == 1:
+            # One month's applicants own only a sliver of the history.
+            clicks = narrow_to_keys(clicks, attributes.select("customer_id"))
+        self.features.replace_months(feature_store(attributes, financials, clicks), months)
 
     def progress(self, run_id: str | None) -> Progress:
         return Progress(self.spark, run_id and f"{self.root}/progress/{run_id}")

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 SMALL_TABLE_ROWS = 100_000
 
+_MOST_BROADCAST_KEYS = 2_000_000
+
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """Rows held in the plan itself, so that their size is known and reading them starts no Python worker."""
@@ -43,3 +45,13 @@ def broadcast_if_small(rows: DataFrame, most_rows: int = SMALL_TABLE_ROWS) -> Da
     if len(collected) > most_rows:
         return rows
     return F.broadcast(literal_table(rows.sparkSession, collected, rows.schema))
+
+
+def narrow_to_keys(rows: DataFrame, keys: DataFrame, most_keys: int = _MOST_BROADCAST_KEYS) -> DataFrame:
+    """Spare a later join with ``keys`` from shuffling rows that can't match, if the keys prove few.
+
+    With more keys than can be broadcast the rows pass unchanged, and that join drops them as usual.
+    """
+    if keys.count() > most_keys:
+        return rows
+    return rows.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")

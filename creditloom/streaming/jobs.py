@@ -17,7 +17,7 @@ from creditloom.operators.monitoring import MODEL_MONTH
 from creditloom.operators.performance import valid_scores
 from creditloom.operators.portfolio import loan_status
 from creditloom.plans.serving import Roster
-from creditloom.runtime.small import broadcast_if_small
+from creditloom.runtime.small import broadcast_if_small, narrow_to_keys
 from creditloom.schemas import CREDIT_RATIOS, LABEL_STORE, PREDICTIONS
 from creditloom.sources.formats import CSV
 from creditloom.sources.tables import BY_MODEL_AND_MONTH, PartitionedTable
@@ -67,9 +67,8 @@ def score_applications(
     """Score arriving applications with the model of their own month, against stored silver tables."""
 
     def score(batch: DataFrame) -> DataFrame:
-        applicants = broadcast_if_small(batch.select(*APPLICATION).distinct())
-        their_financials = financials.join(applicants, APPLICATION, "left_semi")
-        their_clicks = clicks.join(applicants, "customer_id", "left_semi")
+        their_financials = narrow_to_keys(financials, batch.select(*APPLICATION))
+        their_clicks = narrow_to_keys(clicks, batch.select("customer_id"))
         return roster.predictions(feature_store(batch, their_financials, their_clicks))
 
     applications = clean_attributes(attributes.where(dated_on(roster.months)))

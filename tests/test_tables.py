@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.runtime.small import broadcast_if_small, collect_small, literal_table
+from creditloom.runtime.small import broadcast_if_small, collect_small, literal_table, narrow_to_keys
 from creditloom.runtime.workspace import new_workspace, shared_folder
 from creditloom.schemas import ATTRIBUTES, DATE, DOUBLE, INT, TEXT, TIMESTAMP, schema_of
 from creditloom.sources.extracts import Extracts
@@ -80,6 +80,8 @@ def test_nothing_is_collected_or_broadcast_beyond_its_bound(spark):
     rows = spark.range(11)
     assert broadcast_if_small(rows, most_rows=10) is rows
     assert_same_rows(broadcast_if_small(rows, most_rows=11), rows)
+    assert narrow_to_keys(rows, spark.range(3), most_keys=2) is rows
+    assert_same_rows(narrow_to_keys(rows, spark.range(3), most_keys=3), spark.range(3))
     with pytest.raises(ValueError, match="at most 10 things"):
         collect_small(rows, "things", most_rows=10)
 
