@@ -76,6 +76,10 @@ def append_transformed(
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        by_batch.replace(transform(batch).withColumn("batch_id", F.lit(batch_id)))
+        batch.persist()
+        try:
+            by_batch.replace(transform(batch).withColumn("batch_id", F.lit(batch_id)))
+        finally:
+            batch.unpersist()
 
     return StreamJob(rows.writeStream.foreachBatch(store), lambda: by_batch.read().drop("batch_id"))

@@ -77,3 +77,13 @@ def test_scoring(replay, expected, rough_book):
 def test_drift(replay, expected, rough_book):
     drift = replay(lambda scores, path: jobs.watch_drift(scores, rough_book.raw("score_log"), path), "score_log")
     assert_same_rows(drift, expected("stream_score_drift"))
+
+
+def test_a_running_stream_can_be_read_while_it_runs(rough_book, expected, tmp_path):
+    job = jobs.track_loans(rough_book.extracts.stream(LEDGER), MONTHS, str(tmp_path / "table"))
+    running = job.start(str(tmp_path / "checkpoint"), every="1 second")
+    try:
+        running.processAllAvailable()
+        assert_same_rows(job.read(), expected("stream_loan_status"))
+    finally:
+        running.stop()
