@@ -1,18 +1,30 @@
 """Each operator with its production settings, as a function of a session and a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.llm import boilerplate, mixing, packing
+from creditloom.llm import boilerplate, jaccard, language, licenses, mixing, neighbours, packing, token_counts, toxicity
 from creditloom.llm.vocabularies import tokenizer_path
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
+COUNTING_TOKENIZER = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether a document belongs to one of the folds that the checksum of its id deals."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """Fitted on the labels of four fifths of the documents; the first fifth is held out."""
+    return toxicity.fit_toxicity(docs, read_table(docs.sparkSession, data_dir, "labels").where(~in_fold(0, 5)))
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
     pieces = packing.cut_pieces(docs, tokenizer_path(PACKING_TOKENIZER))
@@ -30,6 +42,17 @@ def pattern_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(read_table(spark, data_dir))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings to every fiftieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.PermutationIndex(vectors, k=5).search(vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and number of links, by a Jaccard similarity of 0.8 or more over five-word shingles."""
+    return jaccard.JaccardJoin(read_table(spark, data_dir)).classes()
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the lines that ten or more sources share."""
     return boilerplate.remove_boilerplate(read_table(spark, data_dir).select("doc_id", "source", "text"))
@@ -38,3 +61,28 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slot of every span of every document in a fair interleaving of the sources."""
     return tempered_schedule(read_table(spark, data_dir))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's bytes and tokens, and whether it is too long for the context."""
+    counted = token_counts.count_tokens(read_table(spark, data_dir), tokenizer_path(COUNTING_TOKENIZER))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and matched clauses, and whether its label was held out."""
+    docs = read_table(spark, data_dir)
+    scored = toxicity.score_toxicity(docs, toxicity_model(docs, data_dir))
+    return scored.select("doc_id", in_fold(0, 5).alias("held_out"), "score", "predicted", "clauses")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language, learned from three quarters of them."""
+    docs, held_out = read_table(spark, data_dir), in_fold(2, 4)
+    identified = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's main license and all license texts and notices in it."""
+    return licenses.scan_licenses(read_table(spark, data_dir).select("doc_id", "text")).drop("text")
