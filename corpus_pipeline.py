@@ -30,7 +30,8 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A text that has only such lines is a syndicated copy. It is left whole, so that the next stage keeps one.
     """
-    return remove_boilerplate(docs, spare_copies=True).withColumn("n_chars", F.length("text")).select(DOCUMENT_COLUMNS)
+    cleaned = remove_boilerplate(docs, spare_copies=True)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
