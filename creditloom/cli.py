@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.models.learners import BOOSTING_ROWS
 from creditloom.models.model import MODEL_TYPES
 from creditloom.models.selection import CHAMPION
 from creditloom.months import as_date, as_month_start, month_starts
@@ -16,15 +17,18 @@ from creditloom.plans.cycle import run_cycle
 from creditloom.queries.catalog import all_queries
 from creditloom.runtime.session import build_session
 from creditloom.schemas import SOURCES
-from creditloom.sources.extracts import Extracts
-from creditloom.sources.formats import CSV, PARQUET, SINGLE_LINE_CSV
+from creditloom.sources.extracts import WITHOUT_FREE_TEXT, Extracts
+from creditloom.sources.formats import CSV, PARQUET
 
-_FORMATS = {"csv": CSV, "single-line-csv": SINGLE_LINE_CSV, "parquet": PARQUET}
+_FORMATS = {"csv": CSV, "parquet": PARQUET}
 _ROWS_SHOWN = 300
 
 _OPTIONS = {
     "--sources": dict(required=True, help="folder with one extract per source table"),
     "--format": dict(choices=_FORMATS, default="csv", help="format of the extracts"),
+    "--single-line": dict(
+        choices=SOURCES, nargs="*", default=WITHOUT_FREE_TEXT, help="CSV sources without line breaks inside fields"
+    ),
     "--mart": dict(required=True, help="root folder of the data mart"),
     "--dpd": dict(type=int, default=STANDARD_LABEL.dpd, help="days past due that make a default"),
     "--mob": dict(type=int, default=STANDARD_LABEL.mob, help="month on book at which a loan is labelled"),
@@ -35,6 +39,9 @@ _OPTIONS = {
     "--run-id": dict(help="repeat the id of a stopped run to skip the tables that it finished"),
     "--table": dict(choices=SOURCES, required=True),
     "--model-type": dict(choices=MODEL_TYPES, nargs="+", required=True),
+    "--boosting-rows": dict(
+        type=int, default=BOOSTING_ROWS, help="most rows that boosted trees learn from; 0 for all, through MLlib"
+    ),
     "--model": dict(nargs="+", default=[CHAMPION], help=f"stored model names, or {CHAMPION}"),
     "--promote": dict(action="store_true", help="approve the winner, which makes it the champion"),
     "--approved-on": dict(type=as_date, help="day from which the approval holds; today if omitted"),
@@ -43,12 +50,12 @@ _OPTIONS = {
     "name": dict(choices=all_queries(), metavar="NAME", help="one of: %(choices)s"),
 }
 _MART = ["--mart", "--dpd", "--mob"]
-_BUILD = ["--sources", "--format", *_MART]
+_BUILD = ["--sources", "--format", "--single-line", *_MART]
 _MONTHS = ["--start", "--end"]
 
 
 def _sources(spark: SparkSession, args: Namespace) -> Extracts:
-    return Extracts(spark, args.sources, _FORMATS[args.format])
+    return Extracts(spark, args.sources, _FORMATS[args.format], args.single_line)
 
 
 def _mart(spark: SparkSession, args: Namespace) -> datamart.DataMart:
@@ -64,6 +71,12 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     datamart.ingest(_sources(spark, args), _mart(spark, args), args.table, args.start, args.end)
 
 
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Land and clean all sources, and reconcile bronze with silver."""
+    report = datamart.load_and_reconcile(_sources(spark, args), _mart(spark, args), args.start, args.end)
+    _show(report, "table_name", "snapshot_date", "column_name")
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Build bronze, silver and gold for a range of months."""
     counts = datamart.backfill(_sources(spark, args), _mart(spark, args), args.start, args.end, args.run_id)
@@ -83,7 +96,8 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Tune, train and store models."""
-    training.train_models(_mart(spark, args), args.train_date, args.model_type)
+    mart, boosting_rows = _mart(spark, args), args.boosting_rows or None
+    training.train_models(mart, args.train_date, args.model_type, boosting_rows=boosting_rows)
 
 
 def select(spark: SparkSession, args: Namespace) -> None:
@@ -138,10 +152,11 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 _COMMANDS = {
     ingest: [*_BUILD, "--table", *_MONTHS],
+    load: [*_BUILD, *_MONTHS],
     backfill: [*_BUILD, *_MONTHS, "--run-id"],
     labels: [*_BUILD, *_MONTHS, "--run-id"],
     refresh: [*_BUILD, "--date"],
-    train: [*_MART, "--train-date", "--model-type"],
+    train: [*_MART, "--train-date", "--model-type", "--boosting-rows"],
     select: [*_MART, "--train-date", "--promote", "--approved-on"],
     score: [*_MART, *_MONTHS, "--model"],
     monitor: [*_MART, *_MONTHS, "--model"],

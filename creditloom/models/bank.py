@@ -10,14 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.models.model import Model, ModelInput
-from creditloom.models.scoring import MOST_NODES
+from creditloom.models.model import LOGIT, Model, ModelInput
+from creditloom.models.scoring import in_groups
 from creditloom.models.training import TrainedModel
-from creditloom.models.trees import LEAF, link, new_leaves
+from creditloom.models.trees import LEAF, link, new_nodes
 from creditloom.operators.training_sets import SPLITS
 from creditloom.runtime.session import run_concurrently
 from creditloom.runtime.small import collect_small, literal_table
-from creditloom.schemas import DATE, DOUBLE, LONG, RAW, schema_of, types_of
+from creditloom.schemas import DATE, DOUBLE, LONG, RAW, TEXT, schema_of, types_of
 from creditloom.sources.tables import PartitionedTable
 
 _WINDOW_BOUNDS = ("train_test_start", "train_test_end", "oot_start", "oot_end")
@@ -26,6 +26,7 @@ _SPLIT_MEASURES = {"n_rows": LONG, "label_rate": DOUBLE, "auc": DOUBLE, "gini":
 MODEL_RECORD = schema_of(
     **{
         **types_of(RAW["model_bank"]),
+        "link": TEXT,
         **dict.fromkeys(_WINDOW_BOUNDS, DATE),
         **{f"{name}_{split}": kind for name, kind in _SPLIT_MEASURES.items() for split in SPLITS},
     }
@@ -41,19 +42,25 @@ class ModelTables:
     trees: DataFrame
 
     def load(self, names: Iterable[str] | None = None) -> list[Model]:
-        """The named models, or all of them, ready to score. A name that isn't stored is skipped."""
+        """The named models, or all of them, ready to score. A name that isn't stored is skipped.
+
+        Trees are fetched one group of models at a time. A model stored without a link gives log-odds.
+        """
         wanted = F.lit(True) if names is None else F.col("model_name").isin(list(names))
-        records, columns, nodes = run_concurrently(
+        trees = self.trees.where(wanted & (F.col("node_no") > 0))
+        records, columns, n_nodes = run_concurrently(
             self.models.sparkSession,
             [
                 lambda: collect_small(self.models.where(wanted), "models"),
-                lambda: collect_small(self.columns.where(wanted).orderBy("column_id"), "model inputs"),
-                lambda: self.trees.where(wanted & (F.col("node_no") > 0)).limit(MOST_NODES + 1).toArrow(),
+                lambda: sorted(self.columns.where(wanted).collect(), key=lambda row: row.column_id or 0),
+                lambda: dict(trees.groupBy("model_name").count().collect()),
             ],
         )
-        if len(nodes) > MOST_NODES:
-            raise ValueError(f"expected at most {MOST_NODES} tree nodes; load fewer models at once")
-        return [_assemble(record, columns, nodes) for record in records]
+        models = []
+        for group in in_groups(records, lambda record: n_nodes.get(record.model_name, 0)):
+            nodes = trees.where(F.col("model_name").isin([record.model_name for record in group])).toArrow()
+            models += [_assemble(record, columns, nodes) for record in group]
+        return models
 
 
 def _assemble(record: Row, all_columns: list[Row], all_nodes: pa.Table) -> Model:
@@ -61,13 +68,22 @@ def _assemble(record: Row, all_columns: list[Row], all_nodes: pa.Table) -> Model
     columns = [row for row in all_columns if row.model_name == record.model_name]
     stored = all_nodes.filter(pc.field("model_name") == record.model_name).drop_columns("model_name").to_pandas()
     input_no = stored.column_id.map({row.column_id: place for place, row in enumerate(columns)})
-    nodes = new_leaves(stored.tree_no, stored.node_no)
-    nodes["input_no"] = input_no.where(stored.threshold.notna()).fillna(LEAF)
-    nodes["threshold"] = stored.threshold
-    nodes["value"] = stored.leaf_value.where(stored.column_id.isna()).fillna(0.0)
-    inputs = [ModelInput(*(row[name] for name in ModelInput._fields)) for row in columns]
-    weights = np.array([row.weight for row in columns])
-    return Model(record.model_name, record.model_type, inputs, record.intercept, weights, link(nodes))
+    nodes = new_nodes(
+        tree_no=stored.tree_no,
+        node_no=stored.node_no,
+        input_no=input_no.where(stored.threshold.notna()).fillna(LEAF),
+        threshold=stored.threshold,
+        value=stored.leaf_value.where(stored.column_id.isna()).fillna(0.0),
+    )
+    return Model(
+        record.model_name,
+        record.model_type,
+        inputs=[ModelInput(*(row[name] for name in ModelInput._fields)) for row in columns],
+        intercept=record.intercept,
+        weights=np.array([row.weight for row in columns]),
+        nodes=link(nodes),
+        link=record.asDict().get("link") or LOGIT,
+    )
 
 
 class ModelBank:
@@ -107,6 +123,7 @@ class ModelBank:
             "train_date": trained.windows.train_date,
             "hp_params": json.dumps(dict(trained.settings)),
             "intercept": trained.model.intercept,
+            "link": trained.model.link,
             **{bound: getattr(trained.windows, bound) for bound in _WINDOW_BOUNDS},
         }
         for split, metrics in trained.metrics.items():

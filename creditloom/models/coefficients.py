@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.models import logistic
-from creditloom.models.passes import partitions_for
-from creditloom.models.preprocessing import fit_medians, fit_scaling, numeric_inputs
+from creditloom.models.learners import Penalty, TrainingRows
+from creditloom.models.mllib import fit_logistic
+from creditloom.models.preprocessing import Preprocessing
 from creditloom.operators.cleaning import null_non_finite
 from creditloom.runtime.small import literal_table
 from creditloom.runtime.workspace import materialize
@@ -15,27 +15,23 @@ from creditloom.schemas import DOUBLE, TEXT, schema_of
 
 _REPORT = schema_of(c_value=TEXT, term=TEXT, coefficient=DOUBLE, objective=DOUBLE)
 
+# Tighter than a model needs for its scores, because the coefficients themselves are published.
+_TOLERANCE = 1e-10
+
 
 def coefficient_report(rows: DataFrame, features: Sequence[str], c_values: Sequence[float]) -> DataFrame:
     """The intercept and the weight of each filled, scaled feature per C, with the objective reached.
 
     There are no rows unless both labels occur.
     """
-    spark = rows.sparkSession
-    rows = materialize(null_non_finite(rows.select("label", *features)))
-    label_counts = dict(rows.groupBy("label").count().collect())
-    if len(label_counts) < 2:
-        return literal_table(spark, [], _REPORT)
-
-    filled = [each._replace(fill_value=each.fill_value or 0.0) for each in fit_medians(rows, features)]
-    inputs = numeric_inputs(fit_scaling(rows, filled)).alias("inputs")
-    n_partitions = partitions_for(spark, sum(label_counts.values()))
-    matrix = materialize(rows.select(F.lit(0).alias("fold"), "label", inputs).repartition(n_partitions))
-
-    solutions = logistic.solve(matrix, n_partitions, len(features), [logistic.Problem(c) for c in c_values])
+    numbered = rows.select(F.monotonically_increasing_id().alias("row_no"), F.lit(0).alias("fold"), "label", *features)
+    rows = materialize(null_non_finite(numbered))
+    train = TrainingRows(rows, Preprocessing.fit(rows, features, []))
+    penalties = map(Penalty, c_values) if train.has_both_labels() else []
+    fits = train.fit_each(penalties, lambda vectors, task: fit_logistic(vectors, train.count(), task.c, _TOLERANCE))
     terms = [
-        (f"{c:g}", term, coefficient, solution.objective)
-        for c, solution in zip(c_values, solutions, strict=True)
-        for term, coefficient in zip([*features, "intercept"], solution.coefficients, strict=True)
+        (f"{penalty.c:g}", term, coefficient, fit.objective)
+        for penalty, fit in fits.items()
+        for term, coefficient in zip([*features, "intercept"], [*fit.weights, fit.intercept], strict=True)
     ]
-    return literal_table(spark, terms, _REPORT)
+    return literal_table(rows.sparkSession, terms, _REPORT)

@@ -6,10 +6,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from creditloom.models.trees import LEAF, leaf_sums
+from creditloom.models.trees import leaf_sums
 
 BOOSTED, LEAFCAP, LOGISTIC, FOREST = MODEL_TYPES = ("boosted", "leafcap", "logistic", "forest")
 
+# What a model's margin is: the log-odds of default, or the default probability itself.
+LOGIT, IDENTITY = "logit", "identity"
+
 
 class ModelInput(NamedTuple):
     """How one input derives from a feature: as ``(x - center) / spread``.
@@ -39,7 +42,7 @@ class ModelInput(NamedTuple):
 class Model:
     """An intercept, one weight per input and any number of trees, which add up to a margin.
 
-    A forest's margin is its default probability; that of any other model is the log-odds.
+    ``gains`` is each input's part in the impurity decrease of a freshly trained forest.
     """
 
     name: str
@@ -48,24 +51,45 @@ class Model:
     intercept: float
     weights: np.ndarray
     nodes: np.ndarray
+    link: str = LOGIT
+    gains: Sequence[float] = ()
+
+    @property
+    def has_trees(self) -> bool:
+        return bool((self.nodes["node_no"] == 1).any())
 
-    def predict(self, features: Mapping[str, np.ndarray], n_rows: int) -> np.ndarray:
-        """Default probabilities of a batch: numbers as floats with NaN for null, text as objects."""
+    def encode(self, features: Mapping[str, np.ndarray], n_rows: int) -> np.ndarray:
+        """One array row per input, from numbers as floats with NaN for null and text as objects."""
         scaled = np.empty((len(self.inputs), n_rows))
+        for values, model_input in zip(scaled, self.inputs, strict=True):
+            values[:] = model_input.encode(features.get(model_input.feature))
+        return scaled
+
+    def predict(self, scaled: np.ndarray) -> np.ndarray:
+        """The default probabilities of encoded rows."""
+        margin = self.intercept + self._share_of_margin(scaled, np.arange(len(self.inputs)))
         with np.errstate(over="ignore"):
-            for values, model_input in zip(scaled, self.inputs, strict=True):
-                values[:] = model_input.encode(features.get(model_input.feature))
-            margin = self.intercept + leaf_sums(self.nodes, scaled)
-            # A matrix product's last bit depends on a row's place in the batch, and equal rows must tie.
-            for input_no in np.flatnonzero(self.weights):
-                margin += self.weights[input_no] * scaled[input_no]
-            return margin.clip(0, 1) if self.model_type == FOREST else 1 / (1 + np.exp(-margin))
+            return margin.clip(0, 1) if self.link == IDENTITY else 1 / (1 + np.exp(-margin))
+
+    def effect(self, scaled: np.ndarray, feature: str) -> np.ndarray:
+        """How much higher the margins of encoded rows are than with all the feature's inputs at their centres."""
+        own = np.flatnonzero([model_input.feature == feature for model_input in self.inputs])
+        trees = self.nodes["tree_no"][np.isin(self.nodes["input_no"], own)]
+        centred = scaled.copy()
+        centred[own] = 0
+        return self._share_of_margin(scaled, own, trees) - self._share_of_margin(centred, own, trees)
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share of the gain of a freshly trained model's splits; all 0 without splits."""
-        splits = self.nodes[self.nodes["input_no"] != LEAF]
-        gains = np.bincount(splits["input_no"], splits["gain"], len(self.inputs))
+        """Each feature's share of the gains; all 0 without splits."""
         shares = dict.fromkeys((model_input.feature for model_input in self.inputs), 0.0)
-        for model_input, share in zip(self.inputs, gains / (gains.sum() or 1.0), strict=True):
-            shares[model_input.feature] += float(share)
+        total = sum(self.gains) or 1.0
+        for input_no, gain in enumerate(self.gains):
+            shares[self.inputs[input_no].feature] += float(gain / total)
         return shares
+
+    def _share_of_margin(self, scaled: np.ndarray, inputs: np.ndarray, trees: np.ndarray | None = None) -> np.ndarray:
+        share = leaf_sums(self.nodes, scaled, trees)
+        # A matrix product's last bit depends on a row's place in the batch, and equal rows must tie.
+        for input_no in inputs[self.weights[inputs] != 0]:
+            share += self.weights[input_no] * scaled[input_no]
+        return share

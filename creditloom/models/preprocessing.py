@@ -1,46 +1,41 @@
 """Indicators, median filling and scaling. Spark learns the statistics; only they are collected."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import cached_property, partial
+from itertools import accumulate
+from typing import Self
 
 import numpy as np
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.models.growers import N_BINS
 from creditloom.models.model import ModelInput
-from creditloom.operators.ordered import exact_quantiles
+from creditloom.operators.ordered import exact_quantiles, with_rank
 from creditloom.operators.profiling import category_domains
 from creditloom.operators.relational import melt_numbers
 from creditloom.runtime.session import run_concurrently
-from creditloom.runtime.small import collect_small, literal_table
+from creditloom.runtime.small import broadcast_if_small, collect_small, literal_table
+from creditloom.runtime.workspace import materialize
 from creditloom.schemas import DOUBLE, LONG, TEXT, schema_of
 
 INPUT_SCHEMA = schema_of(
     column_id=LONG, feature=TEXT, category=TEXT, fill_value=DOUBLE, center=DOUBLE, spread=DOUBLE
 )
+VOCABULARY = schema_of(column_id=LONG, feature=TEXT, category=TEXT)
 
-# Every indicator is a place in every row, so a text column with more values than this is not a category.
-MOST_INDICATORS = 10_000
-
-_MEDIAN = Fraction(1, 2)
-_CUT_FRACTIONS = [Fraction(step, N_BINS - 1) for step in range(N_BINS - 1)]
-
-
-def feature_quantiles(
-    rows: DataFrame, features: Sequence[str], fractions: Sequence[Fraction]
-) -> dict[str, list[float]]:
-    """The exact quantiles of each feature that has values."""
-    found = exact_quantiles(melt_numbers(rows, [], features), "position", "value", fractions)
-    return {features[row.position]: row.quantiles for row in found.collect()}
+# The number of ranges into which trees may cut a numeric input.
+N_BINS = 40
 
 
 def fit_medians(rows: DataFrame, features: Sequence[str]) -> list[ModelInput]:
     """One input per numeric feature, filled with its exact median. Without values the fill is null."""
-    medians = feature_quantiles(rows, features, [_MEDIAN])
-    return [ModelInput(feature, fill_value=medians.get(feature, [None])[0]) for feature in features]
+    found = exact_quantiles(melt_numbers(rows, [], features), "position", "value", [Fraction(1, 2)])
+    medians = {row.position: row.quantiles[0] for row in found.collect()}
+    return [ModelInput(feature, fill_value=medians.get(position)) for position, feature in enumerate(features)]
 
 
 def fit_scaling(rows: DataFrame, inputs: Sequence[ModelInput]) -> list[ModelInput]:
@@ -60,20 +55,44 @@ def fit_scaling(rows: DataFrame, inputs: Sequence[ModelInput]) -> list[ModelInpu
     return scaled
 
 
-def fit_indicators(rows: DataFrame, features: Sequence[str], *, scaled: bool = False) -> list[ModelInput]:
-    """For each text feature one input per value, in byte order, and then one for null."""
+def fit_indicators(rows: DataFrame, features: Sequence[str]) -> list[ModelInput]:
+    """For each text feature one scaled input per value, in byte order, and then one for null."""
     counts: dict[str, dict] = {feature: {None: 0} for feature in features}
-    for row in collect_small(category_domains(rows, features), "categories", MOST_INDICATORS):
+    for row in category_domains(rows, features).collect() if features else []:
         counts[row.column_name][row.category] = row.n_rows
 
     inputs = []
     for feature, n_rows in counts.items():
+        total = max(sum(n_rows.values()), 1)
         for category in [*sorted(n_rows.keys() - {None}), None]:
-            share = n_rows[category] / max(sum(n_rows.values()), 1) if scaled else 0.0
+            share = n_rows[category] / total
             inputs.append(ModelInput(feature, category, center=share, spread=(share - share**2) ** 0.5 or 1.0))
     return inputs
 
 
+def fit_vocabulary(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The indicators in the order of :func:`fit_indicators`, as a table that never leaves Spark."""
+    values = category_domains(rows, features).where("category IS NOT NULL")
+    ranked = materialize(with_rank(values.selectExpr("column_name AS feature", "category"), "feature", ["category"]))
+    sizes = dict(ranked.groupBy("feature").count().collect())
+    bounds = list(accumulate((sizes.get(feature, 0) + 1 for feature in features), initial=0))
+    first = F.element_at(F.lit(bounds), F.array_position(F.lit(list(features)), F.col("feature")).cast("int"))
+    nulls = [(end - 1, feature, None) for feature, end in zip(features, bounds[1:], strict=True)]
+    numbered = ranked.select((first + F.col("rank")).alias("column_id"), "feature", "category")
+    return numbered.unionByName(literal_table(rows.sparkSession, nulls, VOCABULARY))
+
+
+def with_indicators(rows: DataFrame, features: Sequence[str], vocabulary: DataFrame) -> DataFrame:
+    """Add the array of 0/1 ``indicators``. A value that the vocabulary lacks sets none of its feature's."""
+    places = [f"_place_{number}" for number in range(len(features))]
+    for feature, place in zip(features, places, strict=True):
+        own = vocabulary.where(F.col("feature") == feature).selectExpr("category AS _category", f"column_id AS {place}")
+        rows = rows.join(broadcast_if_small(own), F.expr(f"`{feature}` <=> _category"), "left").drop("_category")
+    every_place = F.sequence(F.lit(0), F.lit(vocabulary.count() - 1))
+    flags = F.transform(every_place, lambda place: place.isin(*map(F.col, places)).eqNullSafe(True).cast("int"))
+    return rows.withColumn("indicators", flags).drop(*places)
+
+
 def _scaled_sql(x: str, model_input: ModelInput) -> str:
     if (model_input.center, model_input.spread) == (0, 1):
         return x
@@ -85,24 +104,16 @@ def numeric_inputs(inputs: Sequence[ModelInput]) -> Column:
     values = [
         "double(NULL)"
         if each.fill_value is None
-        else _scaled_sql(f"coalesce({each.feature}, double('{each.fill_value}'))", each)
+        else _scaled_sql(f"coalesce(`{each.feature}`, double('{each.fill_value}'))", each)
         for each in inputs
     ]
     return F.expr(f"array({', '.join(values)})")
 
 
-def indicators(inputs: Sequence[ModelInput]) -> Column:
-    """The array of 0/1 indicators. A value that the inputs don't know sets none of its feature's."""
-    return F.array(*[F.expr(each.feature).eqNullSafe(each.category).cast("int") for each in inputs])
-
-
-def input_table(spark: SparkSession, inputs: Sequence[ModelInput]) -> DataFrame:
-    """The inputs as rows, with their place in the list as ``column_id``."""
-    return literal_table(spark, [(place, *each) for place, each in enumerate(inputs)], INPUT_SCHEMA)
-
-
 def save_inputs(spark: SparkSession, inputs: Sequence[ModelInput], path: str) -> None:
-    input_table(spark, inputs).coalesce(1).write.mode("overwrite").parquet(path)
+    """Store the inputs as rows, with their place in the list as ``column_id``."""
+    rows = literal_table(spark, [(place, *each) for place, each in enumerate(inputs)], INPUT_SCHEMA)
+    rows.coalesce(1).write.mode("overwrite").parquet(path)
 
 
 def load_inputs(spark: SparkSession, path: str) -> list[ModelInput]:
@@ -112,47 +123,49 @@ def load_inputs(spark: SparkSession, path: str) -> list[ModelInput]:
 
 @dataclass(frozen=True)
 class Preprocessing:
-    """A model's frozen input list, with the quantiles at which trees may split the numeric inputs."""
+    """A model's frozen input list, and how finely trees may split its numeric inputs."""
 
     numeric: Sequence[ModelInput]
-    categorical: Sequence[ModelInput]
-    quantiles: Mapping[str, Sequence[float]]
+    categorical: Sequence[ModelInput] = ()
+    n_bins: int = N_BINS
 
     @classmethod
-    def fit(cls, train: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> "Preprocessing":
+    def fit(cls, train: DataFrame, numeric: Sequence[str], text: Sequence[str], n_bins: int = N_BINS) -> Self:
         """Median filling, indicators and standard scaling, all learned from ``train`` alone."""
-        quantiles, categorical = run_concurrently(
-            train.sparkSession,
-            [
-                partial(feature_quantiles, train, numeric, _CUT_FRACTIONS),
-                partial(fit_indicators, train, text, scaled=True),
-            ],
-        )
-        medians = {feature: values[_CUT_FRACTIONS.index(_MEDIAN)] for feature, values in quantiles.items()}
-        filled = [ModelInput(feature, fill_value=medians.get(feature, 0.0)) for feature in numeric]
-        return cls(fit_scaling(train, filled), categorical, quantiles)
 
-    @classmethod
-    def constant_fill(cls, train: DataFrame, numeric: Sequence[str], fill_value: float) -> "Preprocessing":
-        """Numeric features only, unscaled, with one marker value for null."""
-        inputs = [ModelInput(feature, fill_value=fill_value) for feature in numeric]
-        return cls(inputs, [], feature_quantiles(train, numeric, _CUT_FRACTIONS))
+        def fit_numeric() -> list[ModelInput]:
+            medians = fit_medians(train, numeric)
+            return fit_scaling(train, [each._replace(fill_value=each.fill_value or 0.0) for each in medians])
+
+        return cls(*run_concurrently(train.sparkSession, [fit_numeric, partial(fit_indicators, train, text)]), n_bins)
 
-    @property
+    @cached_property
     def inputs(self) -> list[ModelInput]:
         return [*self.numeric, *self.categorical]
 
-    def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns and the array ``inputs``."""
-        parts = rows.select(
-            *keep, numeric_inputs(self.numeric).alias("numbers"), indicators(self.categorical).alias("flags")
-        )
-        flags = ", ".join(_scaled_sql(f"flags[{place}]", each) for place, each in enumerate(self.categorical))
-        return parts.selectExpr(*keep, f"concat(numbers, array({flags})) AS inputs")
-
-    def cuts(self) -> list[np.ndarray]:
-        """Each input's split points: a hair below the quantiles, so that rounding noise can't part a tie."""
-        points = [np.array(self.quantiles.get(each.feature, []), float) for each in self.numeric]
-        points += [np.array([0.5])] * len(self.categorical)
-        pairs = zip(self.inputs, points, strict=True)
-        return [np.unique(each.scale(values - 1e-9 * np.abs(values))) for each, values in pairs]
+    @cached_property
+    def text_features(self) -> list[str]:
+        return list(dict.fromkeys(each.feature for each in self.categorical))
+
+    @cached_property
+    def vector_offsets(self) -> np.ndarray:
+        """What each input is less its component in :meth:`vectors`, where indicators aren't centred."""
+        return np.array([0.0] * len(self.numeric) + [each.scale(0.0) for each in self.categorical])
+
+    def vectors(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and the inputs as MLlib ``features``, which are sparse if there are many categories."""
+        values = [F.concat(F.lit(name), F.expr(f"coalesce('=' || `{name}`, '')")) for name in self.text_features]
+        numbers = array_to_vector(numeric_inputs(self.numeric))
+        if not values:
+            return rows.select(*keep, numbers.alias("features"))
+        known = [each.feature + ("" if each.category is None else f"={each.category}") for each in self.categorical]
+        scales = [1.0] * len(self.numeric) + [1 / each.spread for each in self.categorical]
+        parts = rows.select(*keep, numbers.alias("numbers"), F.array(*values).alias("values"))
+        for step in (
+            VectorSizeHint(inputCol="numbers", size=len(self.numeric), handleInvalid="optimistic"),
+            CountVectorizerModel.from_vocabulary(known, "values", "flags"),
+            VectorAssembler(inputCols=["numbers", "flags"], outputCol="unscaled"),
+            ElementwiseProduct(scalingVec=scales, inputCol="unscaled", outputCol="features"),
+        ):
+            parts = step.transform(parts)
+        return parts.select(*keep, "features")

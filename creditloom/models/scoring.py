@@ -1,55 +1,165 @@
-"""Applying models to feature rows. Any number of models share one pass, and no row is shuffled."""
+"""Applying models to feature rows. Many models share a pass, and no row is shuffled."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
-from creditloom.models.model import Model
-from creditloom.runtime.workspace import ship_package
-from creditloom.schemas import DOUBLE, TEXT, schema_of, types_of
+from creditloom.models.model import IDENTITY, Model
+from creditloom.operators.relational import double_array, union_all
+from creditloom.runtime.small import literal_table
+from creditloom.runtime.workspace import materialize, ship_package
+from creditloom.schemas import DOUBLE, INT, TEXT, schema_of, types_of
 
-# The most tree nodes, of 40 bytes each, that are broadcast for one pass.
-MOST_NODES = 16_000_000
+# Models are loaded and broadcast in groups of at most so many tree nodes, of 36 bytes each, or singly if larger.
+NODES_PER_GROUP = 4_000_000
 
+_ENCODED_VALUES_AT_ONCE = 2_000_000
 
-def score_rows(
-    rows: DataFrame, models: Sequence[Model], keep: Sequence[str], only: Mapping[str, Column] | None = None
-) -> DataFrame:
+_TERM = schema_of(position=INT, fill_value=DOUBLE, center=DOUBLE, spread=DOUBLE, weight=DOUBLE)
+_LINEAR_MODELS = schema_of(model_name=TEXT, _link=TEXT, _constant=DOUBLE, _terms=ArrayType(_TERM))
+_CATEGORY_EFFECTS = schema_of(_model=TEXT, _category=TEXT, _effect=DOUBLE)
+
+type Conditions = Mapping[str, Column] | None
+
+
+def score_rows(rows: DataFrame, models: Sequence[Model], keep: Sequence[str], only: Conditions = None) -> DataFrame:
     """The ``keep`` columns with ``model_name`` and ``score``, once per row and model.
 
-    ``only`` holds, by model name, a condition on the rows that the model should score. Tree ensembles are far
-    too large for generated code, so the models are broadcast and applied to Arrow batches.
+    ``only`` holds, by model name, a condition on the rows that the model should score. Models without trees are
+    column expressions. Tree ensembles are far too large for that, so they are applied to Arrow batches. Rows that
+    need more than one pass are computed once.
     """
-    if sum(len(model.nodes) for model in models) > MOST_NODES:
-        raise ValueError(f"the models have more than {MOST_NODES} tree nodes; score them in smaller groups")
-    spark = rows.sparkSession
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(list(models))
+    linear, ensembles = ([model for model in models if model.has_trees == trees] for trees in (False, True))
+    if ensembles and (linear or len(in_groups(ensembles, _n_nodes)) > 1):
+        rows = materialize(rows)
+    passes = [_score_linear(rows, linear, keep, only)] if linear or not ensembles else []
+    if ensembles:
+        passes.append(_apply(rows, ensembles, keep, only, lambda model, scaled: [model.predict(scaled)], score=DOUBLE))
+    return union_all(passes)
+
+
+def explain_rows(
+    rows: DataFrame, models: Sequence[Model], keep: Sequence[str], only: Conditions = None, n_reasons: int = 4
+) -> DataFrame:
+    """Like :func:`score_rows`, with the features that raise each margin most as ``reasons``, and their ``effects``.
+
+    An effect is measured against the feature's training centre, to nine decimals. Ties go to the first name.
+    """
+    present = set(rows.columns)
+
+    def explain(model: Model, scaled: np.ndarray) -> list:
+        names = sorted({each.feature for each in model.inputs} & present)
+        effects = np.reshape([model.effect(scaled, name) for name in names], (len(names), scaled.shape[1])).T
+        effects = np.where(np.abs(effects) < 9e6, effects.round(9), effects)
+        order = np.argsort(-effects, kind="stable")[:, :n_reasons]
+        greatest = np.take_along_axis(effects, order, axis=1)
+        bounds = np.concatenate([[0], np.cumsum((greatest > 0).sum(axis=1))])
+        lists = pa.array(names, pa.string()).take(order[greatest > 0]), pa.array(greatest[greatest > 0])
+        return [model.predict(scaled), *(pa.ListArray.from_arrays(bounds, values) for values in lists)]
+
+    return _apply(rows, models, keep, only, explain, score=DOUBLE, reasons=ArrayType(TEXT), effects=ArrayType(DOUBLE))
+
+
+def in_groups[T](items: Iterable[T], n_nodes: Callable[[T], int]) -> list[list[T]]:
+    """Consecutive items whose nodes fit one group together. There is always at least one group."""
+    groups, room = [[]], NODES_PER_GROUP
+    for item in items:
+        if groups[-1] and n_nodes(item) > room:
+            groups.append([])
+            room = NODES_PER_GROUP
+        groups[-1].append(item)
+        room -= n_nodes(item)
+    return groups
+
+
+def _n_nodes(model: Model) -> int:
+    return len(model.nodes)
 
+
+def _is_due(model: Model, only: Conditions) -> Column:
+    return (only or {}).get(model.name, F.lit(True)).eqNullSafe(True)
+
+
+def _features_used(rows: DataFrame, models: Sequence[Model]) -> tuple[list[str], list[str]]:
+    """The numeric and the text columns that any of the models reads."""
     types = types_of(rows.schema)
-    features = sorted({each.feature for model in models for each in model.inputs} & types.keys())
-    packed = ", ".join(name if types[name] == TEXT else f"double({name}) AS {name}" for name in features)
-    wanted = [(only or {}).get(model.name, F.lit(True)).eqNullSafe(True) for model in models]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            arrays = (column.to_numpy(zero_copy_only=False) for column in batch["_features"].flatten())
-            values = dict(zip(features, arrays, strict=True))
-            masks = batch["_wanted"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1).T
-            for model, mask in zip(shared.value, masks, strict=True):
-                if mask.any():
-                    chosen = np.flatnonzero(mask)
-                    scores = model.predict({name: values[name][chosen] for name in features}, len(chosen))
-                    kept = batch.select(keep).take(chosen)
-                    named = kept.append_column("model_name", pa.repeat(model.name, len(chosen)))
-                    yield named.append_column("score", pa.array(scores))
-
-    return (
-        rows.withColumn("_wanted", F.array(*wanted).cast("array<boolean>"))
-        .where(F.array_contains("_wanted", True))
-        .selectExpr(*keep, "_wanted", f"struct({packed}) AS _features")
-        .mapInArrow(score, schema_of(**{name: types[name] for name in keep}, model_name=TEXT, score=DOUBLE))
+    used = sorted({each.feature for model in models for each in model.inputs} & types.keys())
+    return [name for name in used if types[name] != TEXT], [name for name in used if types[name] == TEXT]
+
+
+def _score_linear(rows: DataFrame, models: Sequence[Model], keep: Sequence[str], only: Conditions) -> DataFrame:
+    """The weights are joined on as data, so the plan doesn't grow with the number of models or categories."""
+    numbers, texts = _features_used(rows, models)
+    records, effects = [], {name: defaultdict(float) for name in texts}
+    for model in models:
+        constant, terms = model.intercept, []
+        for input_no in np.flatnonzero(model.weights):
+            each, weight = model.inputs[input_no], model.weights[input_no]
+            if each.feature in numbers:
+                terms.append((numbers.index(each.feature), each.fill_value, each.center, each.spread or 1.0, weight))
+            else:
+                constant += weight * each.scale(0.0)
+            if each.feature in texts:
+                effects[each.feature][model.name, each.category] += weight / (each.spread or 1.0)
+        records.append((model.name, model.link, constant, terms))
+
+    spark = rows.sparkSession
+    due = F.array(*(F.when(_is_due(model, only), model.name) for model in models)).cast("array<string>")
+    packed = rows.select(
+        *keep,
+        double_array(numbers).cast("array<double>").alias("_numbers"),
+        F.array(*texts).alias("_texts"),
+        F.explode(F.array_compact(due)).alias("model_name"),
     )
+    scored = packed.join(F.broadcast(literal_table(spark, records, _LINEAR_MODELS)), "model_name")
+    for position, name in enumerate(texts):
+        known = literal_table(spark, [(*key, effect) for key, effect in effects[name].items()], _CATEGORY_EFFECTS)
+        matches = F.expr(f"_model = model_name AND _category <=> _texts[{position}]")
+        scored = scored.join(F.broadcast(known), matches, "left")
+        scored = scored.withColumn("_constant", F.expr("_constant + coalesce(_effect, 0)")).drop(*known.columns)
+
+    scaled = "(coalesce(nanvl(_numbers[term.position], NULL), term.fill_value) - term.center) / term.spread"
+    link = f"if(_link = '{IDENTITY}', least(greatest(margin, 0), 1), 1 / (1 + exp(-margin)))"
+    score = f"aggregate(_terms, _constant, (margin, term) -> margin + term.weight * ({scaled}), margin -> {link})"
+    return scored.select(*keep, "model_name", F.expr(score).alias("score"))
+
+
+def _apply(
+    rows: DataFrame,
+    models: Sequence[Model],
+    keep: Sequence[str],
+    only: Conditions,
+    compute: Callable[[Model, np.ndarray], list],
+    **results: DataType,
+) -> DataFrame:
+    """Add ``model_name`` and the ``results`` that ``compute`` gives for encoded rows, in one pass per group."""
+    ship_package(rows.sparkSession)
+    numbers, texts = _features_used(rows, models)
+    features = F.struct(*(F.expr(f"double(`{name}`)") for name in numbers), *texts)
+    schema = schema_of(**types_of(rows.select(*keep).schema), model_name=TEXT, **results)
+
+    def one_pass(group: list[Model]) -> DataFrame:
+        shared = rows.sparkSession.sparkContext.broadcast(group)
+
+        def apply_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                arrays = (column.to_numpy(zero_copy_only=False) for column in batch["_features"].flatten())
+                values = dict(zip(numbers + texts, arrays, strict=True))
+                masks = batch["_due"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1).T
+                for model, due in zip(shared.value, map(np.flatnonzero, masks), strict=True):
+                    step = 1 + _ENCODED_VALUES_AT_ONCE // (1 + len(model.inputs))
+                    for some in (due[first : first + step] for first in range(0, len(due), step)):
+                        scaled = model.encode({name: column[some] for name, column in values.items()}, len(some))
+                        kept = [*batch.select(keep).take(some).columns, pa.repeat(model.name, len(some))]
+                        yield pa.record_batch([*kept, *compute(model, scaled)], names=schema.names)
+
+        due = F.array(*(_is_due(model, only) for model in group)).cast("array<boolean>")
+        packed = rows.select(*keep, due.alias("_due"), features.alias("_features"))
+        return packed.where(F.array_contains("_due", True)).mapInArrow(apply_group, schema)
+
+    return union_all(map(one_pass, in_groups(models, _n_nodes)))

@@ -8,12 +8,14 @@ import numpy as np
 
 LEAF = -1
 
+# Node numbers have 32 bits, in the bank as in MLlib.
+DEEPEST = 30
+
 NODE = np.dtype(
     [
         ("tree_no", "i4"),
         ("node_no", "i4"),
         ("input_no", "i4"),
-        ("gain", "f4"),
         ("threshold", "f8"),
         ("value", "f8"),
         ("children", "i4", (2,)),
@@ -24,9 +26,16 @@ NO_TREES = np.empty(0, NODE)
 _WALKS_AT_ONCE = 16_384
 
 
-def new_leaves(tree_no: np.ndarray, node_no: np.ndarray | int) -> np.ndarray:
-    nodes = np.zeros(len(tree_no), NODE)
-    nodes["tree_no"], nodes["node_no"], nodes["input_no"] = tree_no, node_no, LEAF
+def check_depth(max_depth: int) -> None:
+    if not 0 <= max_depth <= DEEPEST:
+        raise ValueError(f"a tree can have 0 to {DEEPEST} levels of splits, not {max_depth}")
+
+
+def new_nodes(**fields: np.ndarray) -> np.ndarray:
+    """Nodes with the given fields. Without ``input_no`` they are leaves."""
+    nodes = np.zeros(len(fields["node_no"]), NODE)
+    for name, values in ({"input_no": LEAF} | fields).items():
+        nodes[name] = values
     return nodes
 
 
@@ -38,7 +47,7 @@ def link(nodes: np.ndarray) -> np.ndarray:
     found = np.searchsorted(keys, child_keys).clip(max=len(keys) - 1)
     linked = nodes[order]
     linked["children"] = np.where(keys[found] == child_keys, found, len(keys))
-    return np.concatenate([linked, new_leaves(np.zeros(1), 0)])
+    return np.concatenate([linked, new_nodes(node_no=np.zeros(1))])
 
 
 def descend(nodes: np.ndarray, inputs: np.ndarray, rows: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -54,10 +63,12 @@ def descend(nodes: np.ndarray, inputs: np.ndarray, rows: np.ndarray, start: np.n
     return position
 
 
-def leaf_sums(nodes: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """Each row's leaf values, added up in tree order so that equal rows get identical sums."""
+def leaf_sums(nodes: np.ndarray, inputs: np.ndarray, trees: np.ndarray | None = None) -> np.ndarray:
+    """Each row's leaf values in all trees or those numbered, added in order so that equal rows get identical sums."""
     n_rows = inputs.shape[1]
     roots = np.flatnonzero(nodes["node_no"] == 1)
+    if trees is not None:
+        roots = roots[np.isin(nodes["tree_no"][roots], trees)]
     trees_at_once = 1 + _WALKS_AT_ONCE // (n_rows + 1)
     total = np.zeros(n_rows)
     for first in range(0, len(roots), trees_at_once):

@@ -1,21 +1,31 @@
 """Online behaviour features: the mean, deviation and latest value of each clickstream measure.
 
-The expressions are SQL text because there are hundreds of them, and text reaches the JVM in one call each.
+Clicks are first reduced to one summary per customer and month, so no join or window ever sees more than a row per
+month of even the busiest customer. The expressions are SQL text because there are hundreds of them, and text reaches
+the JVM in one call each.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.relational import double_array
-from creditloom.operators.skew import ROWS_PER_TASK, skew_join
+from creditloom.runtime.small import over_all_cores
 from creditloom.schemas import LATEST_MEASURES, MEASURE_DEVIATIONS, MEASURE_MEANS, MEASURES
 
 # Structs compare field by field with null lowest, so ties on the date go to the greatest measures.
 _NEWEST_ROW = f"max(struct(snapshot_date, {', '.join(MEASURES)})) AS newest"
 
+# Merges the moments of two sets of rows (Chan et al., 1979), which stays accurate near the 32-bit limit.
+_MERGED_MOMENTS = """(so_far, month) -> zip_with(so_far, month.moments, (a, b) ->
+    CASE WHEN b.n = 0 THEN a WHEN a.n = 0 THEN b ELSE named_struct(
+        'n', a.n + b.n,
+        'total', a.total + b.total,
+        'squares', a.squares + b.squares + pow(a.total / a.n - b.total / b.n, 2) * a.n * b.n / (a.n + b.n)
+    ) END)"""
+
 
 def _per_measure(*templates: str) -> list[str]:
-    return [template.format(m=measure) for template in templates for measure in MEASURES]
+    return [template.format(m=measure, i=place) for template in templates for place, measure in enumerate(MEASURES)]
 
 
 # Merging partial deviations of equal values can leave noise in the last bit of the mean; that is a 0.
@@ -33,69 +43,28 @@ def summarise_behaviour(clicks: DataFrame, *keys: str) -> DataFrame:
     return summary.selectExpr(*keys, "n_rows", "newest.snapshot_date AS latest_date", *_FEATURES)
 
 
-def point_in_time_join(
-    applications: DataFrame, history: DataFrame, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
-    """Each history row under every ``application_date`` of its customer that is not before it.
+def monthly_summaries(clicks: DataFrame, known_from: str | Column = "snapshot_date") -> DataFrame:
+    """Per ``customer_id`` and ``month`` from which rows count: ``n_rows``, the ``newest`` row, and the ``moments``.
 
-    Applications are made distinct first, so a history row is repeated at most once per calendar month.
-    They are two narrow columns, and hashing them spares the wide history a sort.
+    These hold each measure's number of values, their total and their summed squared deviations.
     """
-    known = F.col("customer_id").isNotNull()
-    spine = applications.where(known).selectExpr("customer_id", "snapshot_date AS application_date").distinct()
-    pairs = skew_join(
-        history.where(known),
-        spine,
-        ["customer_id"],
-        right_is_aggregated=True,
-        strategy="shuffle_hash",
-        rows_per_task=rows_per_task,
+    moments = _per_measure("struct(count({m}) AS n, sum(double({m})) AS total, var_pop({m}) * count({m}) AS squares)")
+    return (
+        over_all_cores(clicks.where(F.col("customer_id").isNotNull()))
+        .groupBy("customer_id", F.coalesce(known_from).alias("month"))
+        .agg(*map(F.expr, ["count(*) AS n_rows", _NEWEST_ROW, f"array({', '.join(moments)}) AS moments"]))
     )
-    return pairs.where("snapshot_date <= application_date")
 
 
-def behaviour_at_application(
-    applications: DataFrame, clicks: DataFrame, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
-    """The behaviour features of each ``customer_id`` and ``snapshot_date`` that has history by then."""
-    history = point_in_time_join(applications, clicks, rows_per_task)
-    summary = summarise_behaviour(history, "customer_id", "application_date")
-    return summary.drop("n_rows", "latest_date").withColumnRenamed("application_date", "snapshot_date")
+def behaviour_at_application(applications: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The behaviour features of each ``customer_id`` and ``snapshot_date`` that has monthly summaries by then."""
+    dates = applications.groupBy("customer_id").agg(F.collect_set("snapshot_date").alias("dates"))
+    return _as_of_dates(_histories(summaries).join(dates.hint("merge"), "customer_id")).drop("n_history")
 
 
 def monthly_behaviour(clicks: DataFrame) -> DataFrame:
-    """``n_history`` and the behaviour features as they stood in each month in which a customer was active.
-
-    Rows are first reduced to one summary per customer and month, so the running windows hold one row per
-    month even for the busiest customer. Squares are taken around the customer's first monthly mean, which
-    keeps the deviation accurate for measures near the 32-bit limit.
-    """
-    keys = ["customer_id", "snapshot_date"]
-    so_far = "OVER (PARTITION BY customer_id ORDER BY snapshot_date ROWS UNBOUNDED PRECEDING)"
-    moments = _per_measure("count({m}) AS {m}_n", "avg({m}) AS {m}_mean", "var_pop({m}) AS {m}_var")
-    monthly = (
-        clicks.where(F.col("customer_id").isNotNull())
-        .groupBy(*keys)
-        .agg(*map(F.expr, ["count(*) AS n_rows", _NEWEST_ROW, *moments]))
-        .selectExpr("*", *_per_measure("first({m}_mean) IGNORE NULLS " + so_far + " AS {m}_origin"))
-    )
-    running = monthly.selectExpr(
-        *keys,
-        "newest",
-        f"sum(n_rows) {so_far} AS n_history",
-        *_per_measure(
-            "{m}_origin",
-            "sum({m}_n) " + so_far + " AS {m}_count",
-            "sum({m}_n * ({m}_mean - {m}_origin)) " + so_far + " AS {m}_sum",
-            "sum({m}_n * ({m}_var + pow({m}_mean - {m}_origin, 2))) " + so_far + " AS {m}_squares",
-        ),
-    )
-    merged = _per_measure(
-        "{m}_origin + try_divide({m}_sum, {m}_count) AS {m}_mean",
-        "if({m}_count > 1, sqrt(greatest({m}_squares - {m}_sum * {m}_sum / {m}_count, 0D) / ({m}_count - 1)),"
-        " NULL) AS {m}_std",
-    )
-    return running.selectExpr(*keys, "n_history", "newest", *merged).selectExpr(*keys, "n_history", *_FEATURES)
+    """``n_history`` and the behaviour features as they stood in each month in which a customer was active."""
+    return _as_of_dates(_histories(monthly_summaries(clicks)).withColumn("dates", F.col("history.month")))
 
 
 def packed_behaviour() -> list[Column]:
@@ -105,3 +74,28 @@ def packed_behaviour() -> list[Column]:
         double_array(MEASURE_DEVIATIONS).alias("fe_std"),
         F.array(*LATEST_MEASURES).alias("fe_latest"),
     ]
+
+
+def _histories(summaries: DataFrame) -> DataFrame:
+    """Each customer's summaries in order. There is at most one per month."""
+    history = F.sort_array(F.collect_list(F.struct("month", "n_rows", "newest", "moments")))
+    return summaries.groupBy("customer_id").agg(history.alias("history"))
+
+
+def _as_of_dates(histories: DataFrame) -> DataFrame:
+    """Fold each customer's ``history`` up to each of their ``dates`` that is not before all of it."""
+    dated = histories.selectExpr("*", "explode(filter(dates, day -> day >= history[0].month)) AS snapshot_date")
+    known = dated.withColumn("known", F.expr("filter(history, summary -> summary.month <= snapshot_date)"))
+    merged = known.selectExpr(
+        "customer_id",
+        "snapshot_date",
+        "aggregate(known, 0L, (n, summary) -> n + summary.n_rows) AS n_history",
+        "array_max(known.newest) AS newest",
+        f"aggregate(slice(known, 2, size(known)), known[0].moments, {_MERGED_MOMENTS}) AS moments",
+    )
+    statistics = _per_measure(
+        "try_divide(moments[{i}].total, moments[{i}].n) AS {m}_mean",
+        "sqrt(try_divide(moments[{i}].squares, moments[{i}].n - 1)) AS {m}_std",
+    )
+    keys = ["customer_id", "snapshot_date", "n_history"]
+    return merged.selectExpr(*keys, "newest", *statistics).selectExpr(*keys, *_FEATURES)

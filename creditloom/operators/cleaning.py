@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from creditloom.functions import credit
 from creditloom.functions.parsing import duration_months, list_length, parse_dirty_number
 from creditloom.operators.relational import enforce_schema, map_doubles
-from creditloom.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LEDGER, SILVER
+from creditloom.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LEDGER, SILVER, undeclared
 
 
 @dataclass(frozen=True)
@@ -101,14 +101,17 @@ def clean_attributes(attributes: DataFrame) -> DataFrame:
 
 
 def clean_financials(financials: DataFrame) -> DataFrame:
-    """Plausible numbers and categories, with the credit history and the loan list turned into counts."""
+    """Plausible numbers and categories, with the credit history and the loan list turned into counts.
+
+    Undeclared columns pass through unchanged.
+    """
     cleaned = apply_rules(financials, RULES[FINANCIALS]).withColumns(
         {
             "credit_history_months": duration_months(F.col("credit_history_age")),
             "num_loan_types": list_length(F.col("type_of_loan")),
         }
     )
-    return enforce_schema(cleaned, SILVER[FINANCIALS])
+    return enforce_schema(cleaned, SILVER[FINANCIALS], also=undeclared(financials.columns))
 
 
 def clean_clickstream(clickstream: DataFrame) -> DataFrame:
@@ -120,8 +123,9 @@ def clean_ledger(ledger: DataFrame) -> DataFrame:
     snapshot_date, overdue = F.col("snapshot_date"), F.col("overdue_amt")
     loans = (
         null_non_finite(ledger)
-        .fillna(0)
-        .withColumn("mob", F.col("installment_num"))
+        # Unlike a filter on a filled column, one on this expression is pushed down to the scan.
+        .withColumn("mob", F.expr("if(installment_num IS NULL, 0, installment_num)"))
+        .fillna(0, ["tenure", "installment_num", "loan_amt", "due_amt", "paid_amt", "overdue_amt", "balance"])
         .withColumn("installments_missed", credit.installments_missed(overdue, F.col("due_amt")))
         .withColumn("first_missed_date", credit.first_missed_date(snapshot_date, F.col("installments_missed")))
         .withColumn("dpd", credit.days_past_due(snapshot_date, F.col("first_missed_date"), overdue))

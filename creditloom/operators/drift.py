@@ -1,6 +1,6 @@
-"""Drift of scores and features away from a baseline, measured over the baseline's deciles.
+"""Drift of scores and features away from a baseline, measured over the baseline's quantiles: deciles by default.
 
-Only the baseline is ever ordered. All other rows meet nine edges per model or feature and are counted.
+Only the baseline is ever ordered. All other rows meet a few edges per model or feature and are counted.
 """
 
 from collections.abc import Sequence
@@ -19,17 +19,22 @@ from creditloom.runtime.workspace import materialize
 from creditloom.schemas import DATE, LONG, schema_of
 
 N_BINS = 10
-_EDGE_FRACTIONS = [Fraction(edge, N_BINS) for edge in range(1, N_BINS)]
 
 
-def count_bins(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def _edge_fractions(n_bins: int) -> list[Fraction]:
+    if n_bins < 2:
+        raise ValueError("drift needs at least two bins")
+    return [Fraction(edge, n_bins) for edge in range(1, n_bins)]
+
+
+def count_bins(rows: DataFrame, keys: Sequence[str], value: str, n_bins: int = N_BINS) -> DataFrame:
     """Per key: ``n_rows``, ``n_values``, ``avg_value``, and the arrays ``counts`` and ``shares`` by bin.
 
     Each row carries its ascending ``edges``; a value's bin is the number of edges at or below it.
     Works on a table or a stream.
     """
-    edges = [f"get(edges, {place})" for place in range(N_BINS - 1)]
-    counts = ", ".join(f"count_if(bin_no = {number})" for number in range(N_BINS))
+    edges = [f"get(edges, {place})" for place in range(n_bins - 1)]
+    counts = ", ".join(f"count_if(bin_no = {number})" for number in range(n_bins))
     return (
         rows.withColumn("bin_no", bin_number(value, edges))
         .groupBy(*keys)
@@ -58,24 +63,24 @@ def deployment_scores(scores: DataFrame) -> DataFrame:
     return scores.join(broadcast_if_small(first_months), ["model_id", "snapshot_date"])
 
 
-def decile_edges(baseline: DataFrame) -> DataFrame:
-    """The nine exact inner decile ``edges`` of each model id's scores."""
-    quantiles = exact_quantiles(baseline, "model_id", "score", _EDGE_FRACTIONS)
+def bin_edges(baseline: DataFrame, n_bins: int = N_BINS) -> DataFrame:
+    """The exact inner ``edges`` that cut each model id's scores into equally full bins."""
+    quantiles = exact_quantiles(baseline, "model_id", "score", _edge_fractions(n_bins))
     return quantiles.selectExpr("model_id", "quantiles AS edges")
 
 
-def approx_decile_edges(baseline: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Like :func:`decile_edges`, within ``1 / accuracy`` in rank and without a sort."""
-    edges = F.percentile_approx("score", [float(fraction) for fraction in _EDGE_FRACTIONS], accuracy)
+def approx_bin_edges(baseline: DataFrame, n_bins: int = N_BINS, accuracy: int = 10_000) -> DataFrame:
+    """Like :func:`bin_edges`, within ``1 / accuracy`` in rank and without a sort."""
+    edges = F.percentile_approx("score", [float(fraction) for fraction in _edge_fractions(n_bins)], accuracy)
     # The sketch depends on the order of merging, so every use has to see the same evaluation.
     return materialize(baseline.groupBy("model_id").agg(edges.alias("edges")))
 
 
-def score_drift(scores: DataFrame, *, approximate: bool = False) -> DataFrame:
+def score_drift(scores: DataFrame, *, n_bins: int = N_BINS, approximate: bool = False) -> DataFrame:
     """:func:`count_bins` per model id and month, with ``edges``, ``psi`` and the baseline's date and shares."""
-    find_edges = approx_decile_edges if approximate else decile_edges
-    edges = broadcast_if_small(find_edges(deployment_scores(scores)))
-    monthly = count_bins(scores.join(edges, "model_id"), ["model_id", "snapshot_date"], "score")
+    find_edges = approx_bin_edges if approximate else bin_edges
+    edges = broadcast_if_small(find_edges(deployment_scores(scores), n_bins))
+    monthly = count_bins(scores.join(edges, "model_id"), ["model_id", "snapshot_date"], "score", n_bins)
     return (
         monthly.join(edges, "model_id")
         .withColumn("baseline_date", _in_first_month("snapshot_date"))
@@ -85,7 +90,7 @@ def score_drift(scores: DataFrame, *, approximate: bool = False) -> DataFrame:
 
 
 def score_histogram(drift: DataFrame) -> DataFrame:
-    """The ten bins of each :func:`score_drift` row as rows of their own, empty bins included."""
+    """The bins of each :func:`score_drift` row as rows of their own, empty bins included."""
     return drift.selectExpr("*", "posexplode(counts) AS (bin_no, n_scores)").selectExpr(
         "model_id",
         "snapshot_date",
@@ -114,21 +119,21 @@ def version_drift(scores: DataFrame) -> DataFrame:
     return drift.select("model_id.*", *drift.drop("model_id").columns)
 
 
-def count_feature_bins(values: DataFrame, baseline: DataFrame, group: str) -> DataFrame:
-    """:func:`count_bins` of melted features per ``position`` and ``group``, over the baseline's deciles."""
-    quantiles = exact_quantiles(baseline, "position", "value", _EDGE_FRACTIONS)
+def count_feature_bins(values: DataFrame, baseline: DataFrame, group: str, n_bins: int = N_BINS) -> DataFrame:
+    """:func:`count_bins` of melted features per ``position`` and ``group``, over the baseline's quantiles."""
+    quantiles = exact_quantiles(baseline, "position", "value", _edge_fractions(n_bins))
     edges = broadcast_if_small(quantiles.selectExpr("position", "quantiles AS edges"))
-    return count_bins(values.join(edges, "position", "left"), ["position", group], "value")
+    return count_bins(values.join(edges, "position", "left"), ["position", group], "value", n_bins)
 
 
-def feature_drift(features: DataFrame, columns: Sequence[str], baseline_end: date) -> DataFrame:
+def feature_drift(features: DataFrame, columns: Sequence[str], baseline_end: date, n_bins: int = N_BINS) -> DataFrame:
     """Null share and PSI of each feature in each month after ``baseline_end``, against all months up to it."""
     rounded = materialize(without_float_noise(features.select(_later_month(baseline_end), *columns)))
     in_baseline = F.col("snapshot_date").isNull()
     values = melt_numbers(rounded, ["snapshot_date"], columns)
     baseline_shares = F.max(F.when(in_baseline, F.col("shares"))).over(Window.partitionBy("position"))
     return (
-        count_feature_bins(values, values.where(in_baseline), "snapshot_date")
+        count_feature_bins(values, values.where(in_baseline), "snapshot_date", n_bins)
         .withColumn("baseline_shares", baseline_shares)
         .where(~in_baseline)
         .select(

@@ -2,12 +2,26 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from creditloom.functions.credit import loans_per_credit_year, ratio_to_positive
-from creditloom.operators.behaviour import behaviour_at_application, packed_behaviour
-from creditloom.operators.relational import double_array, map_doubles
+from creditloom.operators.behaviour import behaviour_at_application, monthly_summaries, packed_behaviour
+from creditloom.operators.relational import double_array, map_doubles, quoted
 from creditloom.operators.skew import ROWS_PER_TASK, skew_join
-from creditloom.schemas import CREDIT_RATIOS, FEATURE_STORE, FINANCIAL_NUMBERS, TEXT_FEATURES
+from creditloom.schemas import (
+    CLICKSTREAM,
+    CREDIT_RATIOS,
+    FEATURE_STORE,
+    FINANCIAL_NUMBERS,
+    FINANCIALS,
+    LATEST_MEASURES,
+    MEASURE_DEVIATIONS,
+    MEASURE_MEANS,
+    SILVER,
+    TEXT,
+    TEXT_FEATURES,
+    undeclared,
+)
 
 APPLICATION = ["customer_id", "snapshot_date"]
 
@@ -25,30 +39,49 @@ def with_credit_ratios(financials: DataFrame) -> DataFrame:
     )
 
 
-def applicant_profiles(
-    attributes: DataFrame, financials: DataFrame, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def applicant_profiles(attributes: DataFrame, financials: DataFrame) -> DataFrame:
     """Cleaned attributes with the same month's financials and credit ratios, where there are any."""
-    return skew_join(attributes, with_credit_ratios(financials), APPLICATION, "left", rows_per_task=rows_per_task)
+    return skew_join(attributes, with_credit_ratios(financials), APPLICATION, "left")
 
 
 def feature_store(
     attributes: DataFrame, financials: DataFrame, clicks: DataFrame, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
-    """The 89-column feature table for all months of ``attributes`` at once, from the silver tables.
+    """The feature table for all months of ``attributes`` at once, from the silver tables.
 
-    The clickstream is shuffled once, and nothing dated after an application reaches its row.
+    It has 89 columns and any undeclared financial ones. Nothing dated after an application reaches its row.
     """
+    return features_from_summaries(attributes, financials, monthly_summaries(clicks), rows_per_task)
+
+
+def features_from_summaries(
+    attributes: DataFrame, financials: DataFrame, summaries: DataFrame, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Like :func:`feature_store`, for clicks that are already reduced to monthly summaries."""
+    behaviour = behaviour_at_application(attributes, summaries)
     features = skew_join(
-        applicant_profiles(attributes, financials, rows_per_task),
-        behaviour_at_application(attributes, clicks, rows_per_task),
-        APPLICATION,
-        "left",
-        right_is_aggregated=True,
-        rows_per_task=rows_per_task,
+        attributes, with_credit_ratios(financials), APPLICATION, "left", lookup=behaviour, rows_per_task=rows_per_task
     )
     flagged = features.withColumn("has_clickstream", F.col("fe_1_mean").isNotNull().cast("int"))
-    return flagged.selectExpr(*FEATURE_STORE.names)
+    return flagged.selectExpr(*map(quoted, FEATURE_STORE.names + undeclared(financials.columns)))
+
+
+def feature_columns(features: DataFrame) -> tuple[list[str], list[str]]:
+    """The numeric and the text columns of a feature table, without its customer and date."""
+    fields = [field for field in features.schema if field.name not in APPLICATION]
+    numbers = [field.name for field in fields if isinstance(field.dataType, NumericType)]
+    return numbers, [field.name for field in fields if field.dataType == TEXT]
+
+
+def without_source(features: DataFrame, source: str) -> DataFrame:
+    """The feature rows as they would be had the financial source or the clickstream delivered nothing."""
+    lost = {
+        FINANCIALS: [*SILVER[FINANCIALS].names, *CREDIT_RATIOS, *undeclared(features.columns)],
+        CLICKSTREAM: [*MEASURE_MEANS, *MEASURE_DEVIATIONS, *LATEST_MEASURES],
+    }[source]
+    types = dict(features.dtypes)
+    blanked = features.withColumns({name: F.lit(None).cast(types[name]) for name in lost if name not in APPLICATION})
+    return blanked.withColumn("has_clickstream", F.col("fe_1_mean").isNotNull().cast("int"))
 
 
 def packed_features() -> list[Column | str]:

@@ -1,6 +1,7 @@
 """Accuracy and calibration of scores, judged against the labels that matured later."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,9 +24,11 @@ def valid_scores(score_log: DataFrame) -> DataFrame:
     return score_log.where("score BETWEEN 0 AND 1")
 
 
-def with_outcomes(applications: DataFrame, labels: DataFrame, lag: int = STANDARD_LABEL.mob) -> DataFrame:
-    """The rows whose application has matured labels, each with the counts ``n_bad`` and ``n_good``."""
-    return skew_join(applications, outcomes_by_application(labels, lag), APPLICATION, right_is_aggregated=True)
+def with_outcomes(
+    applications: DataFrame, labels: DataFrame, lag: int = STANDARD_LABEL.mob, how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
+    """The rows with the counts ``n_bad`` and ``n_good`` of their matured labels; a left join keeps those without."""
+    return skew_join(applications, outcomes_by_application(labels, lag), APPLICATION, how, right_is_aggregated=True)
 
 
 def accuracy(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN, matches_whole
 from creditloom.operators.cleaning import CleaningRules, apply_rules, read_numbers
 from creditloom.operators.ordered import exact_quantiles
-from creditloom.operators.relational import melt_numbers, top_k, union_all, union_tagged
+from creditloom.operators.relational import melt_numbers, quoted, top_k, union_all, union_tagged
 from creditloom.runtime.small import literal_table
 from creditloom.schemas import INT, TEXT, schema_of
 
@@ -26,6 +26,32 @@ def table_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def number_columns(rows: DataFrame, columns: Sequence[str]) -> dict[str, bool]:
+    """For each of the text columns that has a value, whether all its values are numbers."""
+    tests = [F.bool_and(matches_whole(F.col(name), f"{DECIMAL_PATTERN}|NaN|-?Infinity")) for name in columns]
+    found = rows.agg(*tests).first() if columns else ()
+    return {name: numeric for name, numeric in zip(columns, found, strict=True) if numeric is not None}
+
+
+def reconcile_columns(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per month and column of both layers: each one's values, and silver's mean or its number of distinct values."""
+    shared = [name for name in silver.columns if name in bronze.columns and name != "snapshot_date"]
+    numbers = [name for name in shared if dict(silver.dtypes)[name] in ("int", "double")]
+    keys = ["snapshot_date", "column_name"]
+
+    def per_column(rows: DataFrame, columns: Sequence[str], measures: str) -> DataFrame:
+        cells = ", ".join(f"struct('{name}' AS column_name, {measures.format(quoted(name))})" for name in columns)
+        totals = rows.groupBy("snapshot_date").agg(F.expr(f"array({cells}) AS cells"))
+        return totals.select("snapshot_date", F.inline("cells"))
+
+    means = per_column(silver, numbers, "count({0}) AS n_silver, avg({0}) AS mean_value")
+    others = [F.col(name).cast("string") for name in shared if name not in numbers]
+    values = silver.select("snapshot_date", *others).unpivot("snapshot_date", None, "column_name", "value")
+    counts = values.groupBy(*keys).agg(F.count("value").alias("n_silver"), F.expr("count(DISTINCT value) n_distinct"))
+    landed = per_column(bronze, shared, "count({0}) AS n_bronze")
+    return landed.join(means.unionByName(counts, allowMissingColumns=True), keys)
+
+
 def monthly_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``n_rows`` and ``n_customers`` per ``table_name`` and ``snapshot_date`` that has rows."""
     keys = {name: rows.select("snapshot_date", "customer_id") for name, rows in tables.items()}

@@ -8,18 +8,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def enforce_schema(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Keep exactly the schema's columns, in its types. A value that doesn't fit becomes null."""
-    return rows.selectExpr(
-        *[f"try_cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
-    )
+def enforce_schema(rows: DataFrame, schema: StructType, also: Sequence[str] = ()) -> DataFrame:
+    """The schema's columns in its types, and those in ``also`` as they are. A value that doesn't fit becomes null.
+
+    Text becomes a whole number by way of a double, so that ``6.0`` is 6.
+    """
+    texts = {name for name, kind in rows.dtypes if kind == "string"}
+
+    def cast(name: str, kind: str) -> str:
+        value = f"try_cast(`{name}` AS double)" if name in texts and kind == "int" else f"`{name}`"
+        return f"try_cast({value} AS {kind}) AS `{name}`"
+
+    return rows.selectExpr(*[cast(field.name, field.dataType.simpleString()) for field in schema], *map(quoted, also))
+
+
+def quoted(name: str) -> str:
+    return f"`{name}`"
 
 
 def map_doubles(rows: DataFrame, template: str) -> DataFrame:
     """Replace every double column by a SQL expression in which ``{0}`` stands for it."""
-    return rows.selectExpr(
-        *[f"{template.format(name)} AS {name}" if kind == "double" else name for name, kind in rows.dtypes]
-    )
+    columns = [(quoted(name), kind) for name, kind in rows.dtypes]
+    return rows.selectExpr(*[f"{template.format(name)} {name}" if kind == "double" else name for name, kind in columns])
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -49,7 +59,7 @@ def top_k(rows: DataFrame, order: Sequence[Column], k: int, rank: str = "rank_no
 
 def double_array(columns: Iterable[str]) -> Column:
     """Numeric columns of any type as one array of doubles."""
-    return F.expr(f"array({', '.join(f'double({name})' for name in columns)})")
+    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in columns)})")
 
 
 def melt_numbers(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:

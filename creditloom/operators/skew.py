@@ -1,4 +1,4 @@
-"""An equi-join that spreads keys with very many rows over many tasks."""
+"""An equi-join that spreads keys with very many result rows over many tasks."""
 
 from collections.abc import Mapping, Sequence
 from typing import Literal
@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.relational import union_tagged
-from creditloom.runtime.small import SMALL_TABLE_ROWS, input_bytes, literal_table
+from creditloom.runtime.small import literal_table
 
 ROWS_PER_TASK = 100_000
 
-# Key sizes are estimated from this many probes per task's worth of rows, which is within about 15%.
-_PROBES_PER_TASK = 50
+# Slices reach tasks by hash, and a task needs several to even out. More than this would only add copies.
+_SLICES_PER_TASK = 16
 
-# Roughly what a source row takes in storage. It turns ``rows_per_task`` into an input size.
-_STORED_ROW_BYTES = 64
+_SLICES = ["_left_slice", "_right_slice"]
 
 
 def skew_join(
@@ -25,73 +24,74 @@ def skew_join(
     how: Literal["inner", "left"] = "inner",
     *,
     right_is_aggregated: bool = False,
-    strategy: Literal["merge", "shuffle_hash"] = "merge",
+    lookup: DataFrame | None = None,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Return the rows of ``left.join(right, keys, how)`` without sending a hot key to one task.
 
-    A key with more than ``rows_per_task`` rows on a side is cut into slices there, and its rows on the
-    other side are copied to each slice. Unlike adaptive skew handling this also works next to an aggregate
-    or another join on the same keys. Pass ``right_is_aggregated`` when the right side has few rows per key
-    by construction, so that it isn't computed just to look for hot keys.
+    A key is hot if its left rows times its right rows exceed ``rows_per_task``. Both its sides are then cut into
+    slices, and each pair of slices is joined by itself. Unlike adaptive skew handling, this goes by the size of the
+    result and works next to an aggregate. Pass ``right_is_aggregated`` when the right side has one row per key, so
+    that it isn't computed just to be counted. ``lookup`` is a third such table, left-joined in the same shuffle.
 
-    Both sides are taken to grow with the data, so neither is broadcast, however small its files are.
+    All sides are taken to grow with the data, so none is broadcast, however small its files are.
     """
     sides = {"left": left} if right_is_aggregated else {"left": left, "right": right}
     hot_keys = _find_hot_keys(sides, keys, rows_per_task)
     if hot_keys is None:
-        return left.join(right.hint(strategy), list(keys), how)
+        joined = left.join(right.hint("merge"), list(keys), how)
+        return joined if lookup is None else joined.join(lookup.hint("merge"), list(keys), "left")
 
-    sliced_left = _slice(left, keys, hot_keys, own="left", other="right")
-    sliced_right = _slice(right, keys, hot_keys, own="right", other="left")
-    joined = sliced_left.join(sliced_right.hint(strategy), [*keys, "_left_slice", "_right_slice"], how)
-    if how == "left":
-        # A key that is hot on the right has partners, so a copy that met an empty slice is not a result.
-        joined = joined.where(F.col("_right_copies").isNotNull() | (F.col("_left_copies") == 1))
-    return joined.drop("_left_slice", "_right_slice", "_left_copies", "_right_copies")
+    sliced_keys = [*keys, *_SLICES]
+    sliced_right = _slice(right, keys, hot_keys, "right").withColumnRenamed("_right_slices", "_matched")
+    joined = _slice(left, keys, hot_keys, "left").join(sliced_right.hint("merge"), sliced_keys, how)
+    # A key that is sliced on the right has partners, so a copy that met an empty slice is not a result.
+    joined = joined.where("_matched IS NOT NULL OR _right_slices = 1").drop("_matched", "_right_slices")
+    if lookup is not None:
+        joined = joined.join(_slice(lookup, keys, hot_keys).hint("merge"), sliced_keys, "left")
+    return joined.drop(*_SLICES, "_right_slices")
 
 
-def _find_hot_keys(
-    sides: Mapping[str, DataFrame], keys: Sequence[str], rows_per_task: int
-) -> DataFrame | None:
-    """How many slices each hot key needs on each side, under the key's hash; ``None`` without hot keys.
+def _find_hot_keys(sides: Mapping[str, DataFrame], keys: Sequence[str], rows_per_task: int) -> DataFrame | None:
+    """How many slices each hot key needs on each side, from exact counts; ``None`` without hot keys.
 
-    The sizes are estimates. They steer only where rows are joined, never which rows are. A side whose whole
-    input is no more than one task's worth isn't probed.
+    The largest ``most_slices`` keys are enough: any other has less than that fraction of the result, which is a small
+    part of one task's share. So what is collected is bounded by the number of shuffle partitions.
     """
-    hashes = {
-        side: rows.select(F.xxhash64(*keys).alias("_key_hash"))
-        for side, rows in sides.items()
-        if input_bytes(rows) > rows_per_task * _STORED_ROW_BYTES
-    }
-    if not hashes:
-        return None
-    probe_rate = min(1.0, _PROBES_PER_TASK / rows_per_task)
-    probes = union_tagged(hashes, "side").sample(probe_rate, seed=0)
-    spark = probes.sparkSession
-    # A few slices per shuffle partition even out the load; more would only add copies.
-    most_slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = [
-        f"least(ceil(count_if(side = '{side}') / {probe_rate * rows_per_task}D), {most_slices}) AS _{side}_slices"
-        for side in ("left", "right")
-    ]
-    sizes = probes.groupBy("_key_hash").agg(*map(F.expr, slices))
-    heat = F.greatest("_left_slices", "_right_slices")
-    hottest = sizes.where(heat > 1).orderBy(heat.desc()).take(SMALL_TABLE_ROWS)
-    return literal_table(spark, hottest, sizes.schema) if hottest else None
-
-
-def _slice(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame, own: str, other: str) -> DataFrame:
-    """Give each row one slice of its own side and a copy for every slice of the other side.
-
-    The slice follows the row's input partition. That separates even identical rows, and a retried task
-    makes the same choice.
-    """
-    own_slices, other_slices = (F.greatest(f"_{side}_slices", F.lit(1)) for side in (own, other))
-    sized = rows.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(hot_keys), "_key_hash", "left")
-    placed = sized.select(
-        *rows.columns,
-        (F.spark_partition_id() % own_slices + 1).alias(f"_{own}_slice"),
-        other_slices.alias(f"_{own}_copies"),
+    rows = union_tagged({side: rows.select(F.struct(*keys).alias("_key")) for side, rows in sides.items()}, "side")
+    spark = rows.sparkSession
+    most_slices = _SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    can_match = " AND ".join(f"_key.{key} IS NOT NULL" for key in keys)
+    sizes = rows.groupBy("_key").agg(
+        F.expr("double(count_if(side = 'left')) AS n_left"),
+        F.expr(f"greatest(count_if(side = 'right' AND {can_match}), 1) AS n_right"),
     )
-    return placed.withColumn(f"_{other}_slice", F.explode(F.sequence(F.lit(1), f"_{own}_copies")))
+    n_joined = F.col("n_left") * F.col("n_right")
+    hot = sizes.where(n_joined > rows_per_task).orderBy(n_joined.desc()).limit(most_slices)
+    # Slices of about equal length on both sides need the fewest copies.
+    sliced = hot.selectExpr(
+        "_key",
+        f"least(ceil(n_left * n_right * {_SLICES_PER_TASK} / {rows_per_task}), {most_slices}) AS pairs",
+        "int(least(greatest(round(sqrt(pairs * n_left / n_right)), 1), pairs, n_left)) AS _left_slices",
+        "int(least(ceil(pairs / _left_slices), n_right)) AS _right_slices",
+    ).drop("pairs")
+    found = sliced.collect()
+    return literal_table(spark, found, sliced.schema) if found else None
+
+
+def _slice(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame, own: str | None = None) -> DataFrame:
+    """Give each row one slice of its ``own`` side, and a copy for every slice of any other side.
+
+    A task deals its rows round-robin, which separates even identical ones. It sorts them first, so that a retried
+    task deals them the same way whatever order they reach it in.
+    """
+    sized = rows.join(F.broadcast(hot_keys), F.struct(*keys) == F.col("_key"), "left")
+    if own:
+        sized = sized.sortWithinPartitions(F.when(F.col("_key").isNotNull(), F.xxhash64(*keys)), *rows.columns)
+    sized = sized.drop("_key").fillna(1, ["_left_slices", "_right_slices"])
+    if own:
+        turn = F.monotonically_increasing_id() % 2**33 + F.spark_partition_id()
+        sized = sized.withColumn(f"_{own}_slice", (turn % F.col(f"_{own}_slices") + 1).cast("int"))
+    for other in sorted({"left", "right"} - {own}):
+        sized = sized.withColumn(f"_{other}_slice", F.explode(F.sequence(F.lit(1), f"_{other}_slices")))
+    return sized.drop("_left_slices")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from creditloom.months import add_months, dated_on, month_starts
 from creditloom.operators.labels import STANDARD_LABEL, with_application_date
 from creditloom.operators.ordered import with_rank
+from creditloom.operators.relational import quoted
 from creditloom.operators.skew import skew_join
 from creditloom.runtime.small import literal_table
 from creditloom.schemas import DATE, PROFILE_FEATURES, TEXT, schema_of
@@ -85,7 +86,7 @@ def training_set(labels: DataFrame, features: DataFrame, windows: TrainingWindow
         f"if(label_snapshot_date < DATE'{windows.oot_start}', 'train_test', 'oot') AS period",
         "application_date",
         "has_features IS NOT NULL AS has_features",
-        *features.drop("customer_id", "snapshot_date").columns,
+        *map(quoted, features.drop("customer_id", "snapshot_date").columns),
     )
 
 
@@ -110,7 +111,7 @@ def assign_splits(rows: DataFrame, rule: SplitRule = STANDARD_SPLIT) -> DataFram
     tie_break = [name for name in LABEL_COLUMNS + PROFILE_FEATURES if name in rows.columns]
     ranked = with_rank(drawn, "stratum", ["draw", *tie_break])
     return ranked.withColumn("n_test", F.expr(rule.n_test("group_size"))).selectExpr(
-        *rows.columns,
+        *map(quoted, rows.columns),
         "CASE WHEN period = 'oot' THEN 'oot' WHEN rank < n_test THEN 'test' ELSE 'train' END AS split",
         f"if(split = 'train', int((rank - n_test) * {rule.n_folds} DIV (group_size - n_test)), NULL) AS fold",
         "2 * rank + label AS row_no",

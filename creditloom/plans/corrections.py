@@ -5,14 +5,15 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditloom.months import dated_on
 from creditloom.operators.relational import union_tagged
 from creditloom.plans.datamart import DataMart
 from creditloom.runtime.session import run_concurrently
-from creditloom.runtime.small import broadcast_if_small
+from creditloom.runtime.small import broadcast_if_small, collect_small
+from creditloom.runtime.workspace import materialize
 from creditloom.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LEDGER, RAW
 from creditloom.sources.tables import BY_MODEL_AND_MONTH, KeyedTable, PartitionedTable
 
@@ -97,6 +98,16 @@ class ScoreStore:
         return self._table.read().fillna({"model_id": ""})
 
     def apply_runs(self, scores: DataFrame) -> None:
-        """Let each model id and month's latest run in ``scores`` replace what is stored for it."""
-        latest = scores.groupBy(*BY_MODEL_AND_MONTH).agg(F.max("scored_at").alias("scored_at"))
-        self._table.replace(scores.join(broadcast_if_small(latest), latest.columns))
+        """Apply each model id and month's runs in order of ``scored_at``. One older than the stored run is skipped.
+
+        The first runs of all model months are written together, then the second runs, and so on.
+        """
+        runs = scores.select(*BY_MODEL_AND_MONTH, "scored_at").distinct()
+        months = [row.snapshot_date for row in collect_small(runs.select("snapshot_date").distinct(), "months")]
+        stored = self.read().where(dated_on(months)).groupBy(*BY_MODEL_AND_MONTH).agg(F.expr("max(scored_at) stored"))
+        due = runs.join(stored, list(BY_MODEL_AND_MONTH), "left").where("stored IS NULL OR scored_at >= stored")
+        turn = F.row_number().over(Window.partitionBy(*BY_MODEL_AND_MONTH).orderBy("scored_at"))
+        queue = materialize(due.select(*runs.columns, turn.alias("turn")))
+        for number in range(queue.agg(F.max("turn")).first()[0] or 0):
+            next_runs = broadcast_if_small(queue.where(F.col("turn") == number + 1))
+            self._table.replace(scores.join(next_runs, runs.columns, "left_semi"))

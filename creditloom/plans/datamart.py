@@ -16,15 +16,15 @@ from creditloom.months import Day, dated_on, month_starts
 from creditloom.operators.cleaning import CLEANERS
 from creditloom.operators.features import feature_store
 from creditloom.operators.labels import STANDARD_LABEL, LabelDefinition, label_store
-from creditloom.operators.profiling import monthly_counts
-from creditloom.operators.relational import union_tagged
+from creditloom.operators.profiling import monthly_counts, number_columns, reconcile_columns
+from creditloom.operators.relational import enforce_schema, union_tagged
 from creditloom.plans.progress import Progress
 from creditloom.runtime.session import run_concurrently
 from creditloom.runtime.small import narrow_to_keys, report_grid
-from creditloom.schemas import ATTRIBUTES, CLICKSTREAM, DATE, FINANCIALS, LEDGER, SOURCES, TEXT, schema_of
+from creditloom.schemas import ATTRIBUTES, CLICKSTREAM, DATE, DOUBLE, FINANCIALS, LEDGER, SOURCES, TEXT, schema_of
+from creditloom.sources.csv_files import with_snapshot_date
 from creditloom.sources.extracts import Extracts
-from creditloom.sources.formats import CSV
-from creditloom.sources.tables import BY_MODEL_AND_MONTH, PartitionedTable
+from creditloom.sources.tables import BY_MODEL_AND_MONTH, PartitionedTable, RawTable, WideningTable
 
 log = logging.getLogger(__name__)
 
@@ -34,14 +34,12 @@ class DataMart:
 
     def __init__(self, spark: SparkSession, root: str, label: LabelDefinition = STANDARD_LABEL):
         self.spark, self.root, self.label = spark, root, label
-        self.bronze = {
-            name: PartitionedTable(spark, f"{root}/bronze/{name}", schemas.RAW[name], file_format=CSV)
-            for name in SOURCES
-        }
-        self.silver = {name: PartitionedTable(spark, f"{root}/silver/{name}", schemas.SILVER[name]) for name in SOURCES}
+        self.bronze = {name: RawTable(spark, f"{root}/bronze/{name}", schemas.RAW[name]) for name in SOURCES}
+        kinds = {name: WideningTable if name == FINANCIALS else PartitionedTable for name in SOURCES}
+        self.silver = {name: kinds[name](spark, f"{root}/silver/{name}", schemas.SILVER[name]) for name in SOURCES}
         gold = f"{root}/gold"
         self.labels = PartitionedTable(spark, f"{gold}/label_store", schemas.LABEL_STORE)
-        self.features = PartitionedTable(spark, f"{gold}/feature_store", schemas.FEATURE_STORE)
+        self.features = WideningTable(spark, f"{gold}/feature_store", schemas.FEATURE_STORE)
         self.predictions = PartitionedTable(spark, f"{gold}/predictions", schemas.PREDICTIONS, BY_MODEL_AND_MONTH)
         self.monitoring = PartitionedTable(spark, f"{gold}/monitoring", schemas.MONITORING, BY_MODEL_AND_MONTH)
 
@@ -50,13 +48,14 @@ class DataMart:
         tables = [*self.bronze.values(), *self.silver.values(), self.labels, self.features]
         return {table.path.removeprefix(f"{self.root}/"): table for table in tables}
 
-    def land(self, sources: Extracts, name: str, months: Sequence[date]) -> None:
+    def land(self, name: str, delivered: DataFrame, months: Sequence[date]) -> None:
         """Copy a source's rows dated exactly on the months into bronze, unchanged."""
-        self.bronze[name].replace_months(sources.read(name), months)
+        self.bronze[name].replace_months(with_snapshot_date(delivered), months)
 
     def clean(self, name: str, months: Sequence[date]) -> None:
         cleaned = CLEANERS[name](self.bronze[name].read_months(months))
-        self.silver[name].replace_months(cleaned, months, clustered=True)
+        typed = self._type_new_columns(cleaned) if name == FINANCIALS else cleaned
+        self.silver[name].replace_months(typed, months, clustered=True)
 
     def build_labels(self, months: Sequence[date], silver: Mapping[str, DataFrame] | None = None) -> None:
         """Label the months from the stored silver layer, or from the cleaned rows given."""
@@ -78,6 +77,13 @@ class DataMart:
     def progress(self, run_id: str | None) -> Progress:
         return Progress(self.spark, run_id and f"{self.root}/progress/{run_id}")
 
+    def _type_new_columns(self, financials: DataFrame) -> DataFrame:
+        """An undeclared column is a number if all its first values are, and keeps that type. Until then it waits."""
+        known = self.silver[FINANCIALS].added_columns()
+        new = [name for name in schemas.undeclared(financials.columns) if name not in known]
+        types = {name: DOUBLE if numeric else TEXT for name, numeric in number_columns(financials, new).items()}
+        return enforce_schema(financials, schema_of(**types), also=financials.drop(*new).columns)
+
     def _cleaned(self, name: str, silver: Mapping[str, DataFrame] | None) -> DataFrame:
         return silver[name] if silver else self.silver[name].read()
 
@@ -87,14 +93,16 @@ def build_months(
 ) -> None:
     """Build the months through all layers, each from the stored layer below. Independent tables overlap.
 
-    Running again replaces the months. Running again with the same ``run_id`` skips the finished tables.
+    Running again replaces the months. Running again with the same ``run_id`` skips the finished tables. All headers
+    are checked before anything is written.
     """
     if not months:
         return
     progress = mart.progress(run_id and f"{run_id}/{months[0]}_{months[-1]}")
+    delivered = _deliveries(sources, SOURCES if features else [LEDGER], months)
 
     def build_silver(name: str) -> None:
-        progress.run_once(f"bronze_{name}", partial(mart.land, sources, name, months))
+        progress.run_once(f"bronze_{name}", partial(mart.land, name, delivered[name], months))
         progress.run_once(f"silver_{name}", partial(mart.clean, name, months))
 
     def build_label_store() -> None:
@@ -113,7 +121,8 @@ def backfill(sources: Extracts, mart: DataMart, start: Day, end: Day, run_id: st
     months = month_starts(start, end)
     build_months(sources, mart, months, run_id)
     tables = mart.data_tables()
-    counts = monthly_counts({path: table.read_months(months) for path, table in tables.items()})
+    stored = run_concurrently(mart.spark, [partial(table.read_months, months) for table in tables.values()])
+    counts = monthly_counts(dict(zip(tables, stored, strict=True)))
     grid = report_grid(mart.spark, schema_of(table_name=TEXT, snapshot_date=DATE), tables, months)
     return grid.join(counts, grid.columns, "left").fillna(0).selectExpr(
         "split_part(table_name, '/', 1) AS layer",
@@ -138,12 +147,26 @@ def refresh_month(sources: Extracts, mart: DataMart, snapshot_date: Day) -> dict
 def ingest(sources: Extracts, mart: DataMart, name: str, start: Day, end: Day | None = None) -> dict[date, int]:
     """Land one source for a snapshot date or a range. Returns the rows landed per month."""
     months = month_starts(start, end)
-    mart.land(sources, name, months)
+    mart.land(name, sources.delivered(name, months), months)
     counts = _count_rows(mart.bronze[name].read_months(months), "snapshot_date", months)
     log.info("landed %s: %s", name, {str(month): n_rows for month, n_rows in counts.items()})
     return counts
 
 
+def load_and_reconcile(sources: Extracts, mart: DataMart, start: Day, end: Day | None = None) -> DataFrame:
+    """Land and clean all sources for a range of months. Returns, column by column, what bronze and silver hold."""
+    months = month_starts(start, end)
+    delivered = _deliveries(sources, SOURCES, months)
+
+    def load(name: str) -> DataFrame:
+        mart.land(name, delivered[name], months)
+        mart.clean(name, months)
+        return reconcile_columns(mart.bronze[name].read_text(months), mart.silver[name].read_months(months))
+
+    reports = run_concurrently(mart.spark, [partial(load, name) for name in SOURCES])
+    return union_tagged(dict(zip(SOURCES, reports, strict=True)), "table_name")
+
+
 def backfill_labels(sources: Extracts, mart: DataMart, start: Day, end: Day, run_id: str | None = None) -> DataFrame:
     """Build only the ledger's layers and the labels, by the mart's label definition. Returns monthly totals."""
     months = month_starts(start, end)
@@ -168,6 +191,11 @@ def backfill_labels(sources: Extracts, mart: DataMart, start: Day, end: Day, run
     return grid.join(counts, "snapshot_date", "left").fillna(0).withColumn("default_rate", default_rate)
 
 
+def _deliveries(sources: Extracts, names: Sequence[str], months: Sequence[date]) -> dict[str, DataFrame]:
+    opened = run_concurrently(sources.spark, [partial(sources.delivered, name, months) for name in names])
+    return dict(zip(names, opened, strict=True))
+
+
 def _count_rows[K](rows: DataFrame, column: str, values: Iterable[K]) -> dict[K, int]:
     """Rows per value of a column that takes only the values listed."""
     return dict.fromkeys(values, 0) | dict(rows.groupBy(column).count().collect())

@@ -4,16 +4,18 @@ import logging
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from itertools import islice
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.models.bank import ModelTables
 from creditloom.models.scoring import score_rows
 from creditloom.models.selection import resolve_models
 from creditloom.months import add_months, dated_on
-from creditloom.operators.drift import score_drift
+from creditloom.operators.drift import N_BINS, score_drift
 from creditloom.operators.features import APPLICATION
 from creditloom.operators.labels import STANDARD_LABEL
 from creditloom.operators.monitoring import MODEL_MONTH, SUMMARY_COLUMNS, backtest_ranking, monitoring_rows
@@ -58,13 +60,17 @@ class Roster:
     def months(self) -> list[date]:
         return sorted({month for _, month, _ in self.assignments})
 
-    def score(self, rows: DataFrame, keep: Sequence[str], months_back: int = 0) -> DataFrame:
-        """Let each model score the rows dated ``months_back`` before the months in which it serves."""
+    def serving_conditions(self, months_back: int = 0) -> dict[str, Column]:
+        """For each model, whether a row is dated ``months_back`` before one of the months in which it serves."""
         dates = defaultdict(set)
         for _, month, name in self.assignments:
             dates[name].add(add_months(month, -months_back))
-        due = rows.where(dated_on(set().union(*dates.values())))
-        return score_rows(due, self.models, keep, {name: dated_on(days) for name, days in dates.items()})
+        return {name: dated_on(days) for name, days in dates.items()}
+
+    def score(self, rows: DataFrame, keep: Sequence[str], months_back: int = 0) -> DataFrame:
+        """Let each model score the rows of its :meth:`serving_conditions`."""
+        due = rows.where(dated_on(add_months(month, -months_back) for month in self.months))
+        return score_rows(due, self.models, keep, self.serving_conditions(months_back))
 
     def predictions(self, features: DataFrame) -> DataFrame:
         """Prediction rows under each model id. A model that serves several ids still scores a row once."""
@@ -84,10 +90,12 @@ def publish_predictions(features: DataFrame, roster: Roster, table: PartitionedT
     table.replace(roster.predictions(features), roster.partitions)
 
 
-def monitor_models(mart: DataMart, bank: ModelTables, model_ids: Sequence[str], months: Sequence[date]) -> None:
+def monitor_models(
+    mart: DataMart, bank: ModelTables, model_ids: Sequence[str], months: Sequence[date], n_bins: int = N_BINS
+) -> None:
     """Store a verdict for each of the model ids and months that has stored predictions."""
-    predictions = mart.predictions.read().where(F.col("model_id").isin(list(model_ids)))
-    served = collect_small(predictions.groupBy(*MODEL_MONTH).agg(F.max("model_name")), "model months")
+    scores = monitored_predictions(mart.predictions, model_ids, months).withColumnRenamed("model_predictions", "score")
+    served = collect_small(scores.groupBy(*MODEL_MONTH).agg(F.max("model_name")), "model months")
     due = [row for row in served if row.snapshot_date in months]
     if not due:
         log.info("no predictions for the requested models and months; nothing is monitored")
@@ -99,18 +107,29 @@ def monitor_models(mart: DataMart, bank: ModelTables, model_ids: Sequence[str],
         cohorts = with_outcomes(applications, mart.labels.read_months(roster.months), lag)
         return roster.score(cohorts, _OUTCOME, months_back=lag)
 
-    deployed_in = {row.model_id: row.snapshot_date for row in sorted(served, reverse=True)}
-    scores = predictions.where(dated_on({*months, *deployed_in.values()}))
-    drift, rescored = run_concurrently(
-        mart.spark,
-        [partial(score_drift, scores.withColumnRenamed("model_predictions", "score")), rescore_matured_cohorts],
-    )
+    measure_drift = partial(score_drift, scores, n_bins=n_bins)
+    drift, rescored = run_concurrently(mart.spark, [measure_drift, rescore_matured_cohorts])
     live = literal_table(mart.spark, due, _ASSIGNMENTS)
     other_verdicts = mart.monitoring.read().join(live, MODEL_MONTH, "left_anti")
     verdicts = monitoring_rows(live.join(bank.models, "model_name"), drift, rescored, other_verdicts, mart.label.mob)
     mart.monitoring.replace(verdicts.repartition(mart.spark.sparkContext.defaultParallelism), clustered=True)
 
 
+def monitored_predictions(table: PartitionedTable, model_ids: Sequence[str], months: Sequence[date]) -> DataFrame:
+    """The model ids' predictions of the months and of their first month with rows. No other partition is read."""
+    predictions, stored = table.read(), sorted(table.partitions())
+
+    def of_model(model_id: str) -> Column:
+        own = F.col("model_id") == model_id
+        days = (date.fromisoformat(day) for owner, day in stored if owner == model_id)
+        # A rerun may have left a partition empty.
+        deployed = islice((day for day in days if not predictions.where(own & dated_on([day])).isEmpty()), 1)
+        return own & dated_on(sorted({*months, *deployed}))
+
+    wanted = run_concurrently(table.spark, [partial(of_model, model_id) for model_id in model_ids])
+    return predictions.where(reduce(or_, wanted, F.lit(False)))
+
+
 def write_summary(mart: DataMart) -> DataFrame:
     """Replace the CSV report of all verdicts, and return it as read back. Without verdicts none is written.
 

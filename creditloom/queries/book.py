@@ -46,12 +46,12 @@ class LoanBook:
     def sources(self) -> dict[str, DataFrame]:
         return {name: self.raw(name) for name in SOURCES}
 
-    def monthly(self, source: str) -> DataFrame:
+    def monthly(self, source: str, months: Sequence[date] = MONTHS) -> DataFrame:
         """The raw rows that a monthly run takes."""
-        return self.raw(source).where(dated_on(MONTHS))
+        return self.raw(source).where(dated_on(months))
 
-    def silver(self, source: str) -> DataFrame:
-        return CLEANERS[source](self.monthly(source))
+    def silver(self, source: str, months: Sequence[date] = MONTHS) -> DataFrame:
+        return CLEANERS[source](self.monthly(source, months))
 
     def labels(self) -> DataFrame:
         return label_store(self.silver(LEDGER))
@@ -61,8 +61,9 @@ class LoanBook:
         return applicant_profiles(self.silver(ATTRIBUTES), self.silver(FINANCIALS))
 
     def features(self, months: Sequence[date] = MONTHS) -> DataFrame:
-        attributes, financials = (self.silver(name).where(dated_on(months)) for name in (ATTRIBUTES, FINANCIALS))
-        return feature_store(attributes, financials, self.silver(CLICKSTREAM))
+        attributes, financials = (self.silver(name, months) for name in (ATTRIBUTES, FINANCIALS))
+        history = [month for month in MONTHS if month <= max(months, default=date.min)]
+        return feature_store(attributes, financials, self.silver(CLICKSTREAM, history))
 
     def training_rows(self) -> DataFrame:
         return training_set(self.labels(), self.features(WINDOWS.application_months), WINDOWS)

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from creditloom.operators.cleaning import CLEANERS
 from creditloom.operators.features import APPLICATION, packed_features
-from creditloom.operators.monitoring import MODEL_MONTH
 from creditloom.plans import corrections, datamart
 from creditloom.plans.feed import ACCEPTED, QUARANTINE, FeedStore
 from creditloom.queries.book import FIRST_MONTH, LAST_MONTH, MONTHS, SECOND_YEAR, LoanBook
-from creditloom.runtime.small import broadcast_if_small, literal_table
+from creditloom.runtime.small import literal_table
 from creditloom.runtime.workspace import materialize, new_workspace
 from creditloom.schemas import ATTRIBUTES, BOOLEAN, CLICKSTREAM, DATE, FINANCIALS, LEDGER, SOURCES, TEXT, schema_of
 
@@ -44,7 +43,7 @@ def label_mart_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def _landed(book: LoanBook, source: str) -> DataFrame:
     mart = book.new_mart()
     datamart.ingest(book.extracts, mart, source, FIRST_MONTH, LAST_MONTH)
-    return mart.bronze[source].read()
+    return mart.bronze[source].read().select(book.raw(source).columns)
 
 
 def bronze_ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +81,7 @@ def silver_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clickstream, landed as CSV and then stored typed."""
     book = LoanBook(spark, data_dir)
     mart = book.new_mart()
-    mart.land(book.extracts, CLICKSTREAM, MONTHS)
+    mart.land(CLICKSTREAM, book.raw(CLICKSTREAM), MONTHS)
     mart.clean(CLICKSTREAM, MONTHS)
     return mart.silver[CLICKSTREAM].read()
 
@@ -112,11 +111,8 @@ def attribute_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_store_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score store after each model month's first run and then its reruns were applied."""
-    log = LoanBook(spark, data_dir).raw("score_log")
-    first_runs = broadcast_if_small(log.groupBy(*MODEL_MONTH).agg(F.min("scored_at").alias("scored_at")))
     store = corrections.ScoreStore(spark, new_workspace(spark, "scores"))
-    store.apply_runs(log.join(first_runs, first_runs.columns, "left_semi"))
-    store.apply_runs(log.join(first_runs, first_runs.columns, "left_anti"))
+    store.apply_runs(LoanBook(spark, data_dir).raw("score_log"))
     return store.read()
 
 

@@ -39,7 +39,8 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def sanity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric features and labels matched by customer alone, split by application year."""
     book = LoanBook(spark, data_dir)
-    return sanity.sanity_matrix(training_sets.labelled_by_customer(book.features(), book.labels(), SECOND_YEAR))
+    features = materialize(book.features())
+    return sanity.sanity_matrix(training_sets.labelled_by_customer(features, book.labels(), SECOND_YEAR))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +62,9 @@ def split_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four text features as 0/1 indicators."""
     rows = materialize(_rows_with_profile(spark, data_dir, TEXT_FEATURES))
-    inputs = _kept(spark, preprocessing.fit_indicators(rows, TEXT_FEATURES))
-    return rows.select(*_ROW, preprocessing.indicators(inputs).alias("indicators"))
+    path = new_workspace(spark, "vocabulary")
+    preprocessing.fit_vocabulary(rows, TEXT_FEATURES).write.parquet(path)
+    return preprocessing.with_indicators(rows, TEXT_FEATURES, spark.read.parquet(path)).drop(*TEXT_FEATURES)
 
 
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:

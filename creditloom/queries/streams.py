@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.operators.behaviour import packed_behaviour
+from creditloom.operators.behaviour import monthly_summaries, packed_behaviour
 from creditloom.operators.profiling import monthly_counts
 from creditloom.queries.book import MONTHS, LoanBook
 from creditloom.runtime.session import run_concurrently
@@ -24,7 +24,7 @@ def _caught_up(spark: SparkSession, job: jobs.StreamJob) -> DataFrame:
 def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and customers per source and month, after landing the four CSV streams."""
     arrivals = LoanBook(spark, data_dir).as_csv()
-    landings = [jobs.land_bronze(arrivals.stream(name), MONTHS, _new_table(spark)) for name in SOURCES]
+    landings = [jobs.land_bronze(arrivals.stream(name, typed=False), MONTHS, _new_table(spark)) for name in SOURCES]
     landed = run_concurrently(spark, [partial(_caught_up, spark, landing) for landing in landings])
     return monthly_counts(dict(zip(SOURCES, landed, strict=True)))
 
@@ -58,7 +58,9 @@ def stream_loan_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_champion_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's predictions for the stream of applications."""
     book = LoanBook(spark, data_dir)
-    stored = book.silver(FINANCIALS), book.silver(CLICKSTREAM)
+    summaries = _new_table(spark)
+    monthly_summaries(book.silver(CLICKSTREAM)).write.parquet(summaries)
+    stored = book.silver(FINANCIALS), spark.read.parquet(summaries)
     job = jobs.score_applications(book.extracts.stream(ATTRIBUTES), *stored, book.champion_roster(), _new_table(spark))
     return _caught_up(spark, job)
 

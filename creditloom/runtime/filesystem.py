@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop-compatible storage."""
 
+from collections.abc import Callable
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -28,10 +31,22 @@ def any_data_file(spark: SparkSession, folder: str) -> str | None:
     return next((f"{folder}/{name}" for name in names if not name.startswith(("_", "."))), None)
 
 
+def first_line_reader(spark: SparkSession) -> Callable[[str], str | None]:
+    """A function from a file's URI to its first line, decompressed if need be; ``None`` for an empty file."""
+    hadoop, java, settings = spark._jvm.org.apache.hadoop, spark._jvm.java, spark._jsc.hadoopConfiguration()
+    as_path, as_uri, decoded, buffered = hadoop.fs.Path, java.net.URI, java.io.InputStreamReader, java.io.BufferedReader
+    codecs = hadoop.io.compress.CompressionCodecFactory(settings)
+
+    def first_line(uri: str) -> str | None:
+        location = as_path(as_uri(uri))
+        stream, codec = location.getFileSystem(settings).open(location), codecs.getCodec(location)
+        with closing(buffered(decoded(codec.createInputStream(stream) if codec else stream, "UTF-8"))) as lines:
+            return lines.readLine()
+
+    return first_line
+
+
 def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     storage, location = _locate(spark, path)
-    stream = storage.create(location)
-    try:
+    with closing(storage.create(location)) as stream:
         stream.write(content)
-    finally:
-        stream.close()

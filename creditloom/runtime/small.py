@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 SMALL_TABLE_ROWS = 100_000
 
 _MOST_BROADCAST_KEYS = 2_000_000
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -31,6 +32,12 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(tables.apply(number).stats().sizeInBytes() for number in range(tables.size()))
 
 
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out an input that is too small to be read by every core, ahead of work that is heavy per row."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores) if input_bytes(rows) < n_cores * _SMALLEST_SPLIT_BYTES else rows
+
+
 def collect_small(rows: DataFrame, what: str, most_rows: int = SMALL_TABLE_ROWS) -> list[Row]:
     """All rows of a table that is small by nature. If it isn't, fail instead of running out of memory."""
     collected = rows.take(most_rows + 1)

@@ -1,5 +1,7 @@
 """Declared schemas of the source and stored tables, and the names of the model features."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -16,6 +18,10 @@ def schema_of(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def text_schema(names: Iterable[str]) -> T.StructType:
+    return schema_of(**dict.fromkeys(names, TEXT))
+
+
 def types_of(schema: T.StructType) -> dict[str, T.DataType]:
     return {field.name: field.dataType for field in schema}
 
@@ -115,6 +121,9 @@ RAW = {
     "model_approvals": schema_of(train_date=DATE, approved_on=DATE),
 }
 
+# Source columns that no cleaned table needs, so that an extract may lack them.
+OPTIONAL_COLUMNS = frozenset({"customer_name", "ssn", "received_at"})
+
 SILVER = {
     LEDGER: schema_of(**_LOAN_COLUMNS, mob=INT, installments_missed=INT, first_missed_date=DATE, dpd=INT),
     ATTRIBUTES: schema_of(customer_id=TEXT, age=INT, occupation=TEXT, snapshot_date=DATE),
@@ -195,3 +204,18 @@ MONITORING = schema_of(
     auc_drop=DOUBLE,
     status=TEXT,
 )
+
+# Names that tables, training and scoring have given a meaning, which a new source column therefore can't take.
+_TAKEN_NAMES = {
+    *(name for source in SOURCES for name in RAW[source].names),
+    *FEATURE_STORE.names,
+    *LABEL_STORE.names,
+    *PREDICTIONS.names,
+    *"application_date label_snapshot_date has_features period split fold row_no stratum draw rank group_size".split(),
+    *"n_test n_bad n_good score band champion_name missing_source side name".split(),
+}
+
+
+def undeclared(columns: Iterable[str]) -> list[str]:
+    """The columns that no schema here knows. The financial source's are carried into the features and models."""
+    return [name for name in columns if name not in _TAKEN_NAMES]

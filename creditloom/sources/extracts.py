@@ -1,44 +1,76 @@
 """A folder of source extracts, one file or folder of files per table."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom import schemas
+from creditloom.operators.relational import enforce_schema
 from creditloom.runtime.session import run_concurrently
-from creditloom.sources.formats import CSV, FileFormat
+from creditloom.schemas import CLICKSTREAM, LEDGER, OPTIONAL_COLUMNS, RAW, text_schema
+from creditloom.sources.csv_files import column_name, read_by_header
+from creditloom.sources.formats import CSV, PARQUET, SINGLE_LINE_CSV, FileFormat
+
+# The large sources hold only ids, dates and numbers.
+WITHOUT_FREE_TEXT = (LEDGER, CLICKSTREAM)
 
 
 @dataclass(frozen=True)
 class Extracts:
-    """Tables at ``<folder>/<table>.csv`` or ``<folder>/<table>.parquet``, read with declared schemas."""
+    """Tables at ``<folder>/<table>.csv`` or ``<folder>/<table>.parquet``.
+
+    ``single_line`` names the CSV tables that have no line break inside a field. Many tasks share one such file.
+    """
 
     spark: SparkSession
     folder: str
     file_format: FileFormat = CSV
+    single_line: Collection[str] = WITHOUT_FREE_TEXT
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.{self.file_format.name}"
 
+    def delivered(self, table: str, months: Sequence[date] | None = None) -> DataFrame:
+        """All of the table's columns as they came, which for CSV is as text. ``months`` only spares opening files.
+
+        Columns are matched by name. It is a ``ValueError`` if one that cleaning needs is missing.
+        """
+        declared, needed = RAW[table].names, set(RAW[table].names) - OPTIONAL_COLUMNS
+        if self.file_format != PARQUET:
+            return read_by_header(self.spark, self.path(table), declared, needed, months, self._format_of(table))
+        rows = self.spark.read.parquet(self.path(table), mergeSchema=True)
+        names = [column_name(name) for name in rows.columns]
+        if missing := needed - set(names):
+            raise ValueError(f"{self.path(table)} lacks the columns {', '.join(sorted(missing))}")
+        return rows.toDF(*names)
+
     def read(self, table: str) -> DataFrame:
-        return self.file_format.reader(self.spark, schemas.RAW[table]).load(self.path(table))
+        """The declared columns in their declared types. A CSV value that doesn't fit is null."""
+        if self.file_format == PARQUET:
+            return PARQUET.reader(self.spark, RAW[table]).load(self.path(table))
+        return enforce_schema(self.delivered(table), RAW[table])
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's files as they arrive."""
-        reader = self.file_format.stream_reader(self.spark, schemas.RAW[table])
+    def stream(self, table: str, files_per_batch: int | None = None, *, typed: bool = True) -> DataFrame:
+        """The table's files as they arrive. A CSV file with other than the declared header stops the stream."""
+        schema = RAW[table] if self.file_format == PARQUET else text_schema(RAW[table].names)
+        reader = self._format_of(table).stream_reader(self.spark, schema).option("enforceSchema", False)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path has to be a folder. A glob of one alternative also matches a single file.
-        return reader.load(f"{self.folder}/{{{table}.{self.file_format.name}}}")
+        rows = reader.load(f"{self.folder}/{{{table}.{self.file_format.name}}}")
+        return enforce_schema(rows, RAW[table]) if typed else rows
 
     def export(self, tables: Iterable[str], folder: str, file_format: FileFormat = CSV) -> "Extracts":
-        """Copy tables unchanged into a new folder, in another format."""
-        copy = Extracts(self.spark, folder, file_format)
+        """Copy tables unchanged into a new folder, in another format. Any value may hold a line break."""
+        copy = Extracts(self.spark, folder, file_format, single_line=())
 
         def export_table(table: str) -> None:
             file_format.writer(self.read(table)).save(copy.path(table))
 
         run_concurrently(self.spark, [partial(export_table, table) for table in tables])
         return copy
+
+    def _format_of(self, table: str) -> FileFormat:
+        return SINGLE_LINE_CSV if self.file_format == CSV and table in self.single_line else self.file_format

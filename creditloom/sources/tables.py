@@ -7,14 +7,15 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from creditloom.months import dated_on
-from creditloom.operators.relational import greatest_per_key
+from creditloom.operators.relational import enforce_schema, greatest_per_key, quoted
 from creditloom.runtime import filesystem
 from creditloom.runtime.small import collect_small, input_bytes, literal_table
-from creditloom.schemas import INT, schema_of, types_of
-from creditloom.sources.formats import PARQUET, FileFormat
+from creditloom.schemas import INT, schema_of, types_of, undeclared
+from creditloom.sources.csv_files import read_by_header, with_snapshot_date
+from creditloom.sources.formats import CSV, PARQUET, FileFormat
 
 BY_MONTH = ("snapshot_date",)
 BY_MODEL_AND_MONTH = ("model_id", "snapshot_date")
@@ -38,7 +39,8 @@ class PartitionedTable:
             return self._no_rows()
         # CSV columns are matched by position, so those that live in folder names have to come last.
         in_file_order = StructType(sorted(self.schema, key=lambda field: field.name in self.partition_by))
-        return self.file_format.reader(self.spark, in_file_order).load(self.path).selectExpr(*self.schema.names)
+        rows = self.file_format.reader(self.spark, in_file_order).load(self.path)
+        return rows.selectExpr(*map(quoted, self.schema.names))
 
     def read_months(self, months: Iterable[date]) -> DataFrame:
         return self.read().where(dated_on(months))
@@ -49,7 +51,7 @@ class PartitionedTable:
         Pass ``clustered`` for rows read from a table with the same partitions, which need no shuffle.
         """
         old_files = self._one_file_of_each(partitions)
-        rows = rows.selectExpr(*self.schema.names)
+        rows = self._stored_columns(rows)
         writer = self.file_format.writer(rows if clustered else self._cluster(rows)).partitionBy(*self.partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
         # A dynamic overwrite passes over partitions without new rows, which shows in an old file surviving.
@@ -75,6 +77,9 @@ class PartitionedTable:
             }
         return folders
 
+    def _stored_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*map(quoted, self.schema.names))
+
     def _cluster(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that it gets few files. Rebalancing splits a large one.
 
@@ -99,6 +104,52 @@ class PartitionedTable:
             self.file_format.writer(nothing).mode("overwrite").save(path.rpartition("/")[0])
 
 
+@dataclass(frozen=True)
+class RawTable(PartitionedTable):
+    """A source's months as CSV, with every column and the text of every value as they were delivered."""
+
+    file_format: FileFormat = CSV
+
+    def read_text(self, months: Iterable[date] | None = None) -> DataFrame:
+        """All stored columns, as text but for the month."""
+        if not filesystem.exists(self.spark, self.path):
+            return self._no_rows()
+        return with_snapshot_date(read_by_header(self.spark, self.path, self.schema.names, months=months))
+
+    def read(self) -> DataFrame:
+        return self.read_months(None)
+
+    def read_months(self, months: Iterable[date] | None) -> DataFrame:
+        """The declared columns in their types, null where a value doesn't fit, and then the others as text."""
+        rows = self.read_text(months)
+        return enforce_schema(rows, self.schema, also=rows.columns[len(self.schema) :])
+
+    def _stored_columns(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
+class WideningTable(PartitionedTable):
+    """A Parquet table that also keeps undeclared columns. Months stored before one was added read it as null.
+
+    Each added column is recorded, before any of its values, as an empty file ``_added/<name>.<type>``.
+    """
+
+    def added_columns(self) -> dict[str, DataType]:
+        records = (name.split(".") for name in sorted(filesystem.list_names(self.spark, f"{self.path}/_added")))
+        return {name: DataType.fromDDL(kind) for name, kind in records}
+
+    def read(self) -> DataFrame:
+        widened = schema_of(**types_of(self.schema), **self.added_columns())
+        return PartitionedTable(self.spark, self.path, widened, self.partition_by).read()
+
+    def _stored_columns(self, rows: DataFrame) -> DataFrame:
+        known, types = self.added_columns(), types_of(rows.schema)
+        for name in undeclared(types.keys() - known.keys()):
+            filesystem.write_file(self.spark, f"{self.path}/_added/{name}.{types[name].simpleString()}")
+        added = {name: known.get(name, types[name]) for name in undeclared(types)}
+        return enforce_schema(rows, schema_of(**added), also=self.schema.names)
+
+
 class KeyedTable:
     """A Parquet table with one current row per key. A merge rewrites only the buckets that it touches.
 

@@ -11,7 +11,7 @@ from creditloom.months import dated_on
 from creditloom.operators import drift
 from creditloom.operators.behaviour import summarise_behaviour
 from creditloom.operators.cleaning import clean_attributes, clean_clickstream, clean_financials, clean_ledger
-from creditloom.operators.features import APPLICATION, feature_store, with_credit_ratios
+from creditloom.operators.features import APPLICATION, features_from_summaries, with_credit_ratios
 from creditloom.operators.labels import STANDARD_LABEL, LabelDefinition, label_store
 from creditloom.operators.monitoring import MODEL_MONTH
 from creditloom.operators.performance import valid_scores
@@ -19,78 +19,104 @@ from creditloom.operators.portfolio import loan_status
 from creditloom.plans.serving import Roster
 from creditloom.runtime.small import broadcast_if_small, narrow_to_keys
 from creditloom.schemas import CREDIT_RATIOS, LABEL_STORE, PREDICTIONS
-from creditloom.sources.formats import CSV
-from creditloom.sources.tables import BY_MODEL_AND_MONTH, PartitionedTable
-from creditloom.streaming.sinks import StreamJob, append_to, append_transformed, upsert_into
-
-
-def land_bronze(source: DataFrame, months: Sequence[date], path: str) -> StreamJob:
+from creditloom.sources.csv_files import with_snapshot_date
+from creditloom.sources.tables import BY_MODEL_AND_MONTH, PartitionedTable, RawTable
+from creditloom.streaming.sinks import (
+    FILES_PER_PARTITION,
+    N_BUCKETS,
+    StreamJob,
+    append_distinct,
+    append_to,
+    append_transformed,
+    upsert_into,
+)
+
+
+def land_bronze(
+    source: DataFrame, months: Sequence[date], path: str, files_per_month: int = FILES_PER_PARTITION
+) -> StreamJob:
     """Append a source's rows, unchanged, to the bronze month that they are dated on."""
-    table = PartitionedTable(source.sparkSession, path, source.schema, file_format=CSV)
-    return append_to(source.where(dated_on(months)), table)
+    rows = with_snapshot_date(source)
+    table = RawTable(source.sparkSession, path, rows.schema)
+    return append_to(rows.where(dated_on(months)), table, files_per_month)
 
 
 def emit_labels(
     ledger: DataFrame, months: Sequence[date], path: str, definition: LabelDefinition = STANDARD_LABEL
 ) -> StreamJob:
     """Append each distinct label once. A restatement that changes a label is a new row."""
-    labels = label_store(clean_ledger(ledger.where(dated_on(months))), definition).dropDuplicates()
-    return append_to(labels, PartitionedTable(ledger.sparkSession, path, LABEL_STORE))
+    labels = label_store(clean_ledger(ledger.where(dated_on(months))), definition)
+    return append_distinct(labels, PartitionedTable(ledger.sparkSession, path, LABEL_STORE))
 
 
-def match_profiles(attributes: DataFrame, financials: DataFrame, months: Sequence[date], path: str) -> StreamJob:
+def match_profiles(
+    attributes: DataFrame, financials: DataFrame, months: Sequence[date], path: str, n_slices: int = 3
+) -> StreamJob:
     """Append a profile with credit ratios as soon as both halves of an application have arrived.
 
-    Both sides are cleaned and narrowed before the join, so its state holds no personal data.
+    Both sides are cleaned and narrowed before the join, so its state holds no personal data. A stream can't know its
+    hot keys in advance, so each row takes one of ``n_slices`` by a hash of its values and is copied for each slice of
+    the other side. That spreads an application over ``n_slices`` squared tasks; keep it the same across restarts.
     """
-    people = clean_attributes(attributes.where(dated_on(months)))
+
+    def sliced(rows: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = rows.withColumn(own, F.pmod(F.hash(*rows.columns), F.lit(n_slices)))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_slices - 1))))
+
+    slices = ["person_slice", "ratio_slice"]
+    people = sliced(clean_attributes(attributes.where(dated_on(months))), *slices)
     ratios = with_credit_ratios(clean_financials(financials.where(dated_on(months))))
-    profiles = people.join(ratios.select(*APPLICATION, *CREDIT_RATIOS), APPLICATION)
+    pairs = people.join(sliced(ratios.select(*APPLICATION, *CREDIT_RATIOS), *reversed(slices)), APPLICATION + slices)
+    profiles = pairs.drop(*slices)
     return append_to(profiles, PartitionedTable(attributes.sparkSession, path, profiles.schema))
 
 
-def track_behaviour(clicks: DataFrame, months: Sequence[date], path: str) -> StreamJob:
+def track_behaviour(clicks: DataFrame, months: Sequence[date], path: str, n_buckets: int = N_BUCKETS) -> StreamJob:
     """Keep each customer's behaviour features current. The state of a customer has a fixed size."""
     known = clean_clickstream(clicks.where(dated_on(months))).where("customer_id IS NOT NULL")
-    return upsert_into(summarise_behaviour(known, "customer_id"), path, ["customer_id"], "n_rows")
+    return upsert_into(summarise_behaviour(known, "customer_id"), path, ["customer_id"], "n_rows", n_buckets)
 
 
-def track_loans(ledger: DataFrame, months: Sequence[date], path: str) -> StreamJob:
+def track_loans(ledger: DataFrame, months: Sequence[date], path: str, n_buckets: int = N_BUCKETS) -> StreamJob:
     """Keep each loan's current and worst delinquency up to date."""
     status = loan_status(clean_ledger(ledger.where(dated_on(months))))
-    return upsert_into(status, path, ["loan_id"], "n_rows")
+    return upsert_into(status, path, ["loan_id"], "n_rows", n_buckets)
 
 
 def score_applications(
-    attributes: DataFrame, financials: DataFrame, clicks: DataFrame, roster: Roster, path: str
+    attributes: DataFrame, financials: DataFrame, summaries: DataFrame, roster: Roster, path: str
 ) -> StreamJob:
-    """Score arriving applications with the model of their own month, against stored silver tables."""
+    """Score arriving applications with the model of their own month, against stored financials and click summaries.
+
+    ``summaries`` are the monthly ones, so no batch reads or aggregates the clickstream itself.
+    """
 
     def score(batch: DataFrame) -> DataFrame:
         their_financials = narrow_to_keys(financials, batch.select(*APPLICATION))
-        their_clicks = narrow_to_keys(clicks, batch.select("customer_id"))
-        return roster.predictions(feature_store(batch, their_financials, their_clicks))
+        their_history = narrow_to_keys(summaries, batch.select("customer_id"))
+        return roster.predictions(features_from_summaries(batch, their_financials, their_history))
 
     applications = clean_attributes(attributes.where(dated_on(roster.months)))
     table = PartitionedTable(attributes.sparkSession, path, PREDICTIONS, BY_MODEL_AND_MONTH)
     return append_transformed(applications, score, table)
 
 
-def watch_drift(scores: DataFrame, stored_scores: DataFrame, path: str) -> StreamJob:
+def watch_drift(scores: DataFrame, stored_scores: DataFrame, path: str, n_bins: int = drift.N_BINS) -> StreamJob:
     """Keep each model id's monthly PSI and alert current, against its first month in ``stored_scores``.
 
-    The state of a model month is ten counters.
+    A model id without stored scores has its volume, and a null PSI and alert. The state of a model month is a counter
+    per bin.
     """
-    deployment = drift.score_drift(drift.deployment_scores(valid_scores(stored_scores)))
+    deployment = drift.score_drift(drift.deployment_scores(valid_scores(stored_scores)), n_bins=n_bins)
     baselines = broadcast_if_small(deployment.select("model_id", "edges", "baseline_shares"))
     counted = drift.count_bins(
-        valid_scores(scores).join(baselines, "model_id"), [*MODEL_MONTH, "baseline_shares"], "score"
+        valid_scores(scores).join(baselines, "model_id", "left"), [*MODEL_MONTH, "baseline_shares"], "score", n_bins
     )
     monthly = counted.withColumn("psi", drift.psi()).select(
         *MODEL_MONTH,
         F.col("n_rows").alias("n_scores"),
         F.col("avg_value").alias("avg_score"),
         "psi",
-        drift_alert(F.col("psi")).alias("alert"),
+        F.when(F.col("psi").isNotNull(), drift_alert(F.col("psi"))).alias("alert"),
     )
     return upsert_into(monthly, path, MODEL_MONTH, "n_scores")

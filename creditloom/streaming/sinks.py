@@ -13,8 +13,11 @@ from creditloom.sources.tables import KeyedTable, PartitionedTable
 
 BATCHES_PER_MERGE = 16
 
+# The most files that one batch appends to a partition, and so the tasks that share the writing of it.
+FILES_PER_PARTITION = 4
+
 # The unit of rewriting in an upserted table. A large bucket is still read and written by many tasks.
-_N_BUCKETS = 16
+N_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -34,21 +37,23 @@ class StreamJob:
         return self.read()
 
 
-def append_to(rows: DataFrame, table: PartitionedTable) -> StreamJob:
+def append_to(rows: DataFrame, table: PartitionedTable, files_per_partition: int = FILES_PER_PARTITION) -> StreamJob:
     """Append through Spark's file sink, whose log hides the files of an unfinished batch from readers."""
-    writer = table.file_format.stream_writer(rows).partitionBy(*table.partition_by).option("path", table.path)
-    return StreamJob(writer, table.read)
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(files_per_partition))
+    writer = table.file_format.stream_writer(rows.repartition(*table.partition_by, part))
+    return StreamJob(writer.partitionBy(*table.partition_by).option("path", table.path), table.read)
 
 
-def upsert_into(totals: DataFrame, path: str, keys: list[str], row_count: str) -> StreamJob:
+def upsert_into(totals: DataFrame, path: str, keys: list[str], row_count: str, n_buckets: int = N_BUCKETS) -> StreamJob:
     """Upsert the changed rows of a streaming aggregate into a table with one current row per key.
 
     A batch writes only its changes, into the next of a ring of slots, and readers lay the slots over the
-    table. The table is rewritten once per turn of the ring. A key's ``row_count`` only ever grows, so the
-    greater one is the newer row, and a replayed batch or a slot that is already merged does no harm.
+    table. Once per turn of the ring, those of its ``n_buckets`` that changed are rewritten; keep that number
+    the same across restarts. A key's ``row_count`` only ever grows, so the greater one is the newer row, and a
+    replayed batch or a slot that is already merged does no harm.
     """
     spark = totals.sparkSession
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_N_BUCKETS))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(n_buckets))
     table = KeyedTable(spark, path, totals.schema, keys, [row_count], bucket)
     slots = PartitionedTable(spark, f"{path}/changes", schema_of(**types_of(totals.schema), slot=INT), ("slot",))
 
@@ -65,7 +70,7 @@ def upsert_into(totals: DataFrame, path: str, keys: list[str], row_count: str) -
 
 
 def append_transformed(
-    rows: DataFrame, transform: Callable[[DataFrame], DataFrame], table: PartitionedTable
+    rows: DataFrame, transform: Callable[[DataFrame], DataFrame], table: PartitionedTable, mode: str = "append"
 ) -> StreamJob:
     """Append what a batch transformation makes of each batch.
 
@@ -82,4 +87,15 @@ def append_transformed(
         finally:
             batch.unpersist()
 
-    return StreamJob(rows.writeStream.foreachBatch(store), lambda: by_batch.read().drop("batch_id"))
+    return StreamJob(rows.writeStream.outputMode(mode).foreachBatch(store), lambda: by_batch.read().drop("batch_id"))
+
+
+def append_distinct(rows: DataFrame, table: PartitionedTable) -> StreamJob:
+    """Append each distinct row once, in the batch that first has it.
+
+    Unlike ``dropDuplicates``, an aggregate combines a row's copies before they are shuffled. A batch's time is logged,
+    so a replay sees the same one.
+    """
+    timed = rows.withColumn("_seen", F.current_timestamp())
+    distinct = timed.groupBy(*rows.columns).agg(F.expr("min(_seen) = max(_seen) AS _is_new"))
+    return append_transformed(distinct, lambda batch: batch.where("_is_new"), table, "update")

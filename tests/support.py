@@ -57,6 +57,18 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scans_of(rows: DataFrame) -> dict[str, str]:
+    """The filters that reach each file scan, in full, under the name of its table."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return {
+        scan.relation().location().rootPaths().head().getName().removesuffix(".parquet"): " ".join(
+            scan.metadata().apply(kind) for kind in ("PartitionFilters", "PushedFilters")
+        )
+        for scan in scans
+    }
+
+
 def pairwise_auc(scores: Sequence[float], labels: Sequence[int]) -> float | None:
     """The AUC by its definition: compare every default with every other loan."""
     scores, labels = np.asarray(scores), np.asarray(labels)

@@ -1,15 +1,17 @@
+import re
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from creditloom.plans import datamart
-from creditloom.plans.corrections import CurrentLedger, GoldMonths, stale_months
+from creditloom.plans.corrections import CurrentLedger, GoldMonths, ScoreStore, stale_months
 from creditloom.plans.datamart import DataMart
 from creditloom.plans.feed import ACCEPTED, QUARANTINE, FeedStore
 from creditloom.queries.definitions import sql_definitions
 from creditloom.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LEDGER
-from tests.support import APR, AUG, FEB, JAN, JUL, MAR, assert_same_rows, plan_of, raw_rows, run_sql
+from tests.support import APR, AUG, FEB, JAN, JUL, MAR, assert_same_rows, plan_of, raw_rows, run_sql, scans_of
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +75,25 @@ def test_reads_are_pruned(backfilled, rough_book):
     assert "PartitionFilters: [snapshot_date" in plan_of(backfilled.features.read_months([JAN, FEB]))
     assert "ssn" not in plan_of(rough_book.features())
     assert "loan_amt" not in plan_of(rough_book.labels())
+    assert "EqualTo(installment_num,6)" in scans_of(rough_book.labels())[LEDGER]
+
+
+def test_clicks_are_bounded_and_summarised_before_any_join(rough_book):
+    rows = rough_book.training_rows()
+    assert max(re.findall(r"\d{4}-\d\d-01", scans_of(rows)[CLICKSTREAM])) == "2024-02-01"
+    above_the_scan = re.split(r"FileScan parquet \[[^]]*fe_1#", plan_of(rows))[0]
+    assert "Aggregate" in above_the_scan.rpartition("Join")[2].rpartition("Exchange")[2]
+
+
+def test_an_older_scoring_run_never_replaces_a_newer_one(spark, tmp_path):
+    def runs(*days):
+        rows = (dict(model_id="m", snapshot_date=month, scored_at=datetime(2023, 3, day)) for month, day in days)
+        return raw_rows(spark, "score_log", *rows)
+
+    store = ScoreStore(spark, str(tmp_path / "scores"))
+    store.apply_runs(runs((JAN, 5), (JAN, 5), (JAN, 2), (FEB, 2)))
+    store.apply_runs(runs((JAN, 3), (FEB, 3)))
+    assert_same_rows(store.read(), runs((JAN, 5), (JAN, 5), (FEB, 3)))
 
 
 def test_late_clicks_make_all_later_feature_months_stale(spark):

@@ -1,6 +1,7 @@
 """Scoring rules, the champion registry, monitoring and retraining."""
 
 import math
+import re
 from datetime import date
 
 import pytest
@@ -9,12 +10,28 @@ from creditloom.models.bank import ModelTables
 from creditloom.models.registry import Registry
 from creditloom.models.scoring import score_rows
 from creditloom.models.selection import CHAMPION, resolve_models, selections
+from creditloom.operators.training_sets import TrainingWindows
 from creditloom.plans import serving, training
 from creditloom.queries.book import MONTHS
 from creditloom.queries.definitions import sql_definitions
+from creditloom.queries.serving import retrain_on_alert
 from creditloom.runtime.small import literal_table
 from creditloom.schemas import RAW
-from tests.support import APR, FEB, JAN, MAR, MAY, assert_same_rows, column, raw_rows, run_sql, table
+from tests.support import (
+    APR,
+    FEB,
+    JAN,
+    MAR,
+    MAY,
+    assert_same_rows,
+    column,
+    pairwise_auc,
+    raw_rows,
+    run_sql,
+    scans_of,
+    sparse_rows,
+    table,
+)
 
 
 def bank_rows(spark, *models):
@@ -95,6 +112,16 @@ def test_monitoring_in_steps_equals_monitoring_at_once(monitored, rough_dir):
     assert_same_rows(monitored.monitoring.read(), run_sql(statement, rough_dir))
 
 
+def test_monitoring_reads_only_its_month_and_the_first_one_with_predictions(rough_book):
+    predictions = rough_book.new_mart().predictions
+    rows = [dict(model_id="m", snapshot_date=month) for month in (JAN, FEB, MAR, APR, MAY)]
+    predictions.replace(sparse_rows(rough_book.spark, predictions.schema, *rows))
+    predictions.empty([("m", JAN)])
+    read = serving.monitored_predictions(predictions, ["m", "absent"], [APR])
+    assert sorted(column(read, "snapshot_date")) == [FEB, APR]
+    assert set(re.findall(r"\d{4}-\d\d-01", scans_of(read)["predictions"])) == {str(FEB), str(APR)}
+
+
 def test_an_alert_files_a_challenger_and_leaves_the_champion(rough_book, monitored):
     month = date(2024, 12, 1)
     mart = rough_book.mart_with_gold()
@@ -111,6 +138,26 @@ def test_an_alert_files_a_challenger_and_leaves_the_champion(rough_book, monitor
     assert registry.state() == {"champion": champion, "proposal": result.challenger_name}
 
 
+def test_retraining_follows_the_alerts_and_measures_the_champion_exactly(spark, medium_dir):
+    def defined(name):
+        return run_sql(sql_definitions()[name], medium_dir).to_pandas()
+
+    alerts = defined("model_monitoring").query("model_id == 'champion' and status == 'retrain'")
+    labels, scores = defined("labelled_applications"), defined("model_scores").dropna(subset="customer_id")
+    results = retrain_on_alert(spark, medium_dir).collect()
+    assert results and {row[:2] for row in results} == set(zip(alerts.snapshot_date, alerts.model_name, strict=True))
+
+    for row in results:
+        windows = TrainingWindows(row.train_date)
+        later = labels[labels.label_snapshot_date.between(windows.oot_start, windows.oot_end)]
+        n_earlier = labels.label_snapshot_date.between(windows.train_test_start, windows.train_test_end).sum()
+        own = scores[scores.model_name == row.champion_name].rename(columns={"snapshot_date": "application_date"})
+        judged = later.merge(own, on=["customer_id", "application_date"])
+        assert (row.n_train_test, row.n_oot) == (n_earlier, len(later))
+        assert row.champion_auc_oot == pytest.approx(pairwise_auc(judged.score, judged.label))
+        assert n_earlier >= 600 and row.challenger_auc_oot >= row.champion_auc_oot - 0.12
+
+
 def test_the_summary_is_one_ordered_file_or_none(rough_book, monitored):
     for _ in range(2):
         report = serving.write_summary(monitored)

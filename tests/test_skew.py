@@ -17,14 +17,42 @@ def test_rows_equal_those_of_a_plain_join(spark, how):
     assert_same_rows(skew_join(left, right, ["key"], how, rows_per_task=20), left.join(right, "key", how))
 
 
-def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
+def test_a_lookup_joins_in_the_same_slices(spark):
+    left, right = keyed(spark, 300, "nullif(id % 4, 3)", "a"), keyed(spark, 40, "id % 2", "b")
+    lookup = keyed(spark, 2, "id + 1", "c")
+    joined = skew_join(left, right, ["key"], "left", lookup=lookup, rows_per_task=20)
+    assert_same_rows(joined, left.join(right, "key", "left").join(lookup, "key", "left"))
+
+
+@pytest.fixture
+def session(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "32")
+    return session
+
+
+def task_sizes(joined):
+    return column(joined.groupBy(F.spark_partition_id()).count(), "count")
+
+
+def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(session):
     left, right = keyed(session, 300_000, "if(id % 3 = 0, 0, id)", "a"), keyed(session, 300_000, "id", "b")
+    sizes = task_sizes(skew_join(left, right, ["key"], right_is_aggregated=True, rows_per_task=5_000))
+    assert sum(sizes) == 300_000
+    assert max(sizes) < 300_000 / 8
+
+
+def test_a_key_is_hot_by_the_product_of_its_sides(session):
+    left, right = (keyed(session, 100_000, "if(id < 4000, 0, id)", payload) for payload in "ab")
+    sizes = task_sizes(skew_join(left, right, ["key"]))
+    assert sum(sizes) == 4000 * 4000 + 96_000
+    assert max(sizes) < 3 * sum(sizes) / 32
+
 
-    joined = skew_join(left, right, ["key"], right_is_aggregated=True, rows_per_task=5_000)
-    task_sizes = column(joined.groupBy(F.spark_partition_id()).count(), "count")
-    assert sum(task_sizes) == 300_000
-    assert max(task_sizes) < 300_000 / 8
+def test_identical_rows_in_one_partition_are_spread(session):
+    left = session.range(1_000_000, numPartitions=1).selectExpr("id DIV 1000000 AS key")
+    sizes = task_sizes(skew_join(left, keyed(session, 10, "id", "b"), ["key"]))
+    assert sum(sizes) == 1_000_000
+    assert max(sizes) < 3 * sum(sizes) / 32

@@ -4,7 +4,7 @@ import itertools
 
 import pytest
 
-from creditloom.operators.behaviour import packed_behaviour
+from creditloom.operators.behaviour import monthly_summaries, packed_behaviour
 from creditloom.queries.book import MONTHS
 from creditloom.queries.definitions import sql_definitions
 from creditloom.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LEDGER
@@ -19,7 +19,7 @@ def replay(spark, rough_book, tmp_path, monkeypatch):
     monkeypatch.setattr("creditloom.streaming.sinks.BATCHES_PER_MERGE", 2)
 
     def run(make_job, *tables):
-        arrivals, checkpoint = Extracts(spark, str(tmp_path / "arrivals")), tmp_path / "checkpoint"
+        arrivals, checkpoint = Extracts(spark, str(tmp_path / "arrivals"), single_line=()), tmp_path / "checkpoint"
 
         def deliver_and_catch_up(*parts):
             for name, part in itertools.product(tables, parts):
@@ -69,7 +69,7 @@ def test_loan_status(replay, expected):
 
 def test_scoring(replay, expected, rough_book):
     roster = rough_book.champion_roster()
-    stored = rough_book.silver(FINANCIALS), rough_book.silver(CLICKSTREAM)
+    stored = rough_book.silver(FINANCIALS), monthly_summaries(rough_book.silver(CLICKSTREAM))
     predictions = replay(lambda rows, path: jobs.score_applications(rows, *stored, roster, path), ATTRIBUTES)
     assert_same_rows(predictions, expected("stream_champion_scoring"))
 
@@ -79,6 +79,14 @@ def test_drift(replay, expected, rough_book):
     assert_same_rows(drift, expected("stream_score_drift"))
 
 
+def test_a_model_without_a_stored_baseline_still_shows_its_volume(rough_book, expected, tmp_path):
+    wanted = expected("stream_score_drift").to_pylist()
+    new, stored = wanted[0]["model_id"], rough_book.raw("score_log")
+    job = jobs.watch_drift(rough_book.extracts.stream("score_log"), stored[stored.model_id != new], f"{tmp_path}/table")
+    unmeasured = [row | {"psi": None, "alert": None} if row["model_id"] == new else row for row in wanted]
+    assert_same_rows(job.catch_up(f"{tmp_path}/checkpoint"), [tuple(row.values()) for row in unmeasured])
+
+
 def test_a_running_stream_can_be_read_while_it_runs(rough_book, expected, tmp_path):
     job = jobs.track_loans(rough_book.extracts.stream(LEDGER), MONTHS, str(tmp_path / "table"))
     running = job.start(str(tmp_path / "checkpoint"), every="1 second")
