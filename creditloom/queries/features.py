@@ -5,12 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.models.alignment import input_alignment
-from creditloom.operators import drift, performance
+from creditloom.operators import drift, performance, replay
 from creditloom.operators.behaviour import monthly_behaviour, packed_behaviour
 from creditloom.operators.features import APPLICATION
 from creditloom.operators.profiling import approx_quantile_profile
 from creditloom.queries.book import MONTHS, SECOND_YEAR, LoanBook
-from creditloom.schemas import CLICKSTREAM, NUMERIC_FEATURES, TEXT_FEATURES
+from creditloom.runtime.workspace import materialize, new_workspace
+from creditloom.schemas import CLICKSTREAM, FEATURE_STORE, NUMERIC_FEATURES, SOURCES, TEXT_FEATURES
+from creditloom.sources.tables import PartitionedTable
 
 _BASELINE_END = SECOND_YEAR - timedelta(days=1)
 
@@ -21,6 +23,14 @@ def clickstream_monthly_history(spark: SparkSession, data_dir: str) -> DataFrame
     return history.select(*APPLICATION, "n_history", *packed_behaviour())
 
 
+def live_feature_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the backfilled features differ from those that each month's own run could have built."""
+    book = LoanBook(spark, data_dir)
+    live = PartitionedTable(spark, new_workspace(spark, "live-features"), FEATURE_STORE)
+    live.replace_months(replay.live_features({name: book.monthly(name) for name in SOURCES}), MONTHS)
+    return replay.replay_differences(materialize(book.features()), live.read())
+
+
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tails of every numeric feature."""
     return approx_quantile_profile(LoanBook(spark, data_dir).features(), NUMERIC_FEATURES)
