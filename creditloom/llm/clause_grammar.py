@@ -30,7 +30,7 @@ class Role(IntEnum):
     MENACE = 13
 
 
-# The closed word classes in English, German, French and Spanish. Words end at an apostrophe: "t" is that of "don't".
+# The closed word classes in English, German, French and Spanish. An apostrophe ends a word, as in "don't".
 ROLE_WORDS = {
     Role.INTENSIFIER: "absolute bloody complete damn fucking total utter verdammter putain maldito",
     Role.INTENT: "will ll shall gonna going should deserve deserves werde werden vais allons voy vamos",

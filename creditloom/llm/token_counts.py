@@ -89,7 +89,7 @@ def state_maps(machine: CountingTransducer, chunks: np.ndarray, state: int) -> t
 def prefix_scan(entries: np.ndarray, exits: np.ndarray, tokens: np.ndarray, n_chunks: int) -> tuple[int, np.ndarray]:
     """Compose the maps from the first entry on: the final state, and the tokens up to the end of each chunk.
 
-    Each round doubles both the reach of the composed maps and the number of chunks whose true entry is known.
+    Each step doubles both the reach of the composed maps and the number of chunks whose true entry is known.
     """
     onward = np.searchsorted(entries, exits).clip(max=len(entries) - 1)
     path, before, across = np.zeros(1, np.int64), np.zeros(1, np.int64), tokens

@@ -39,7 +39,8 @@ def brute_force_classes(texts):
 
 
 def test_the_join_equals_brute_force_when_groups_span_many_blocks(spark):
-    base, passage, long, words = prose("base", 300), prose("passage", 60), prose("long", 40_000), prose("c", 600).split()
+    base, passage, long = prose("base", 300), prose("passage", 60), prose("long", 40_000)
+    words = prose("c", 600).split()
     texts = [None, "", " \n", "", "one two", "ONE  two", "one two three", long, edited(long, 0, 100), *[base] * 30]
     texts += [edited(base, n, 1 + n % 9) for n in range(70)]
     texts += [f"{passage} {prose(n, 5 + n)}" for n in range(60)]

@@ -48,7 +48,7 @@ def test_many_shards_and_blocks_reach_the_recall_with_little_reranking(spark):
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
-    usable = [(0, [1.0, 0.0]), (3, [2.0, 0.0]), (3, [2.0, 0.0]), (2, [1e300, 0.0]), (1, [0.0, 1e-300]), (4, [-1.0, 0.0])]
+    usable = [(0, [1.0, 0.0]), *[(3, [2.0, 0.0])] * 2, (2, [1e300, 0.0]), (1, [0.0, 1e-300]), (4, [-1.0, 0.0])]
     rows = table(spark, VECTORS, [*usable, (None, [1.0, 0.0]), *enumerate(unusable, start=10)])
     rows = with_clutter(rows, "order", "shard", "rank", "score")
     found = PermutationIndex(rows).search(rows.where("vec_id = 0 OR vec_id >= 10"))
