@@ -123,9 +123,8 @@ def clean_ledger(ledger: DataFrame) -> DataFrame:
     snapshot_date, overdue = F.col("snapshot_date"), F.col("overdue_amt")
     loans = (
         null_non_finite(ledger)
-        # Unlike a filter on a filled column, one on this expression is pushed down to the scan.
-        .withColumn("mob", F.expr("if(installment_num IS NULL, 0, installment_num)"))
-        .fillna(0, ["tenure", "installment_num", "loan_amt", "due_amt", "paid_amt", "overdue_amt", "balance"])
+        .fillna(0)
+        .withColumn("mob", F.col("installment_num"))
         .withColumn("installments_missed", credit.installments_missed(overdue, F.col("due_amt")))
         .withColumn("first_missed_date", credit.first_missed_date(snapshot_date, F.col("installments_missed")))
         .withColumn("dpd", credit.days_past_due(snapshot_date, F.col("first_missed_date"), overdue))

@@ -23,6 +23,12 @@ class LabelDefinition:
 STANDARD_LABEL = LabelDefinition()
 
 
+def defining_rows(ledger: DataFrame, definition: LabelDefinition = STANDARD_LABEL) -> DataFrame:
+    """The raw ledger rows that give labels. Unlike a filter on the cleaned month on book, this one reaches the scan."""
+    number = F.col("installment_num")
+    return ledger.where((number == definition.mob) | (number.isNull() & F.lit(definition.mob == 0)))
+
+
 def label_store(loans: DataFrame, definition: LabelDefinition = STANDARD_LABEL) -> DataFrame:
     """One label per cleaned ledger row of the defining month. Arrears paid off before then don't count."""
     return loans.where(F.col("mob") == definition.mob).select(

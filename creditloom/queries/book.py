@@ -10,7 +10,7 @@ from creditloom.models.bank import ModelTables
 from creditloom.months import dated_on, month_starts
 from creditloom.operators.cleaning import CLEANERS
 from creditloom.operators.features import applicant_profiles, feature_store
-from creditloom.operators.labels import label_store
+from creditloom.operators.labels import defining_rows, label_store
 from creditloom.operators.performance import valid_scores
 from creditloom.operators.training_sets import TrainingWindows, training_set
 from creditloom.plans.corrections import GoldMonths, rebuild_gold
@@ -54,7 +54,7 @@ class LoanBook:
         return CLEANERS[source](self.monthly(source, months))
 
     def labels(self) -> DataFrame:
-        return label_store(self.silver(LEDGER))
+        return label_store(self._labelled_loans())
 
     def profiles(self) -> DataFrame:
         """The feature store's rows without the behaviour features, which spares reading the clickstream."""
@@ -96,9 +96,13 @@ class LoanBook:
         """A new mart with stored labels and features: of all months, or of those that the windows need."""
         mart = self.new_mart()
         months = GoldMonths(windows.label_months, windows.application_months) if windows else GoldMonths(MONTHS, MONTHS)
-        rebuild_gold(mart, months, {name: self.silver(name) for name in SOURCES})
+        applicants = {name: self.silver(name) for name in (ATTRIBUTES, FINANCIALS, CLICKSTREAM)}
+        rebuild_gold(mart, months, applicants | {LEDGER: self._labelled_loans()})
         return mart
 
     def as_csv(self, tables: Sequence[str] = SOURCES) -> Extracts:
         """The tables stored as CSV files with a header, the form in which source systems deliver them."""
         return self.extracts.export(tables, new_workspace(self.spark, "extracts"))
+
+    def _labelled_loans(self) -> DataFrame:
+        return CLEANERS[LEDGER](defining_rows(self.monthly(LEDGER)))

@@ -49,7 +49,8 @@ def read_by_header(
     with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
         for uri, line in zip(uris, pool.map(filesystem.first_line_reader(spark), uris), strict=True):
             if line:
-                by_header[tuple(map(column_name, next(csv.reader([line.lstrip("﻿")]))))].append(uri)
+                [headings] = csv.reader([line.lstrip("\N{BYTE ORDER MARK}")])
+                by_header[tuple(map(column_name, headings))].append(uri)
 
     parts = [literal_table(spark, [], text_schema(declared))]
     for header, own in by_header.items():

@@ -12,7 +12,7 @@ from creditloom.operators import drift
 from creditloom.operators.behaviour import summarise_behaviour
 from creditloom.operators.cleaning import clean_attributes, clean_clickstream, clean_financials, clean_ledger
 from creditloom.operators.features import APPLICATION, features_from_summaries, with_credit_ratios
-from creditloom.operators.labels import STANDARD_LABEL, LabelDefinition, label_store
+from creditloom.operators.labels import STANDARD_LABEL, LabelDefinition, defining_rows, label_store
 from creditloom.operators.monitoring import MODEL_MONTH
 from creditloom.operators.performance import valid_scores
 from creditloom.operators.portfolio import loan_status
@@ -45,7 +45,7 @@ def emit_labels(
     ledger: DataFrame, months: Sequence[date], path: str, definition: LabelDefinition = STANDARD_LABEL
 ) -> StreamJob:
     """Append each distinct label once. A restatement that changes a label is a new row."""
-    labels = label_store(clean_ledger(ledger.where(dated_on(months))), definition)
+    labels = label_store(clean_ledger(defining_rows(ledger.where(dated_on(months)), definition)), definition)
     return append_distinct(labels, PartitionedTable(ledger.sparkSession, path, LABEL_STORE))
 
 

@@ -14,6 +14,7 @@ def pytest_addoption(parser):
         help="folder under TEST_DATA_DIR on which queries are compared with their SQL, "
         "in place of a roughened copy of the smallest one",
     )
+    parser.addoption("--large", action="store_true", help="also run the full searches on the largest book")
 
 
 @pytest.fixture(scope="session")

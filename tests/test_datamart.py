@@ -82,7 +82,7 @@ def test_clicks_are_bounded_and_summarised_before_any_join(rough_book):
     rows = rough_book.training_rows()
     assert max(re.findall(r"\d{4}-\d\d-01", scans_of(rows)[CLICKSTREAM])) == "2024-02-01"
     above_the_scan = re.split(r"FileScan parquet \[[^]]*fe_1#", plan_of(rows))[0]
-    assert "Aggregate" in above_the_scan.rpartition("Join")[2].rpartition("Exchange")[2]
+    assert "partial_var_pop" in above_the_scan.rpartition("Join")[2]
 
 
 def test_an_older_scoring_run_never_replaces_a_newer_one(spark, tmp_path):
