@@ -15,6 +15,9 @@ from creditloom.schemas import LATEST_MEASURES, MEASURE_DEVIATIONS, MEASURE_MEAN
 # Structs compare field by field with null lowest, so ties on the date go to the greatest measures.
 _NEWEST_ROW = f"max(struct(snapshot_date, {', '.join(MEASURES)})) AS newest"
 
+# A customer's summaries, of which there is at most one per month.
+_IN_ORDER = "sort_array(collect_list(struct(month, n_rows, newest, moments)))"
+
 # Merges the moments of two sets of rows (Chan et al., 1979), which stays accurate near the 32-bit limit.
 _MERGED_MOMENTS = """(so_far, month) -> zip_with(so_far, month.moments, (a, b) ->
     CASE WHEN b.n = 0 THEN a WHEN a.n = 0 THEN b ELSE named_struct(
@@ -58,13 +61,17 @@ def monthly_summaries(clicks: DataFrame, known_from: str | Column = "snapshot_da
 
 def behaviour_at_application(applications: DataFrame, summaries: DataFrame) -> DataFrame:
     """The behaviour features of each ``customer_id`` and ``snapshot_date`` that has monthly summaries by then."""
-    dates = applications.groupBy("customer_id").agg(F.collect_set("snapshot_date").alias("dates"))
-    return _as_of_dates(_histories(summaries).join(dates.hint("merge"), "customer_id")).drop("n_history")
+    spine = applications.select("customer_id", "snapshot_date").distinct()
+    # The applications are two narrow columns, and hashing them spares the wide summaries a sort.
+    pairs = summaries.join(spine.hint("shuffle_hash"), "customer_id").where("month <= snapshot_date")
+    return _merge_known(pairs.groupBy(*spine.columns).agg(F.expr(f"{_IN_ORDER} AS known"))).drop("n_history")
 
 
 def monthly_behaviour(clicks: DataFrame) -> DataFrame:
     """``n_history`` and the behaviour features as they stood in each month in which a customer was active."""
-    return _as_of_dates(_histories(monthly_summaries(clicks)).withColumn("dates", F.col("history.month")))
+    histories = monthly_summaries(clicks).groupBy("customer_id").agg(F.expr(f"{_IN_ORDER} AS history"))
+    months = histories.selectExpr("*", "posexplode(history.month) AS (place, snapshot_date)")
+    return _merge_known(months.withColumn("known", F.expr("slice(history, 1, place + 1)")))
 
 
 def packed_behaviour() -> list[Column]:
@@ -76,16 +83,8 @@ def packed_behaviour() -> list[Column]:
     ]
 
 
-def _histories(summaries: DataFrame) -> DataFrame:
-    """Each customer's summaries in order. There is at most one per month."""
-    history = F.sort_array(F.collect_list(F.struct("month", "n_rows", "newest", "moments")))
-    return summaries.groupBy("customer_id").agg(history.alias("history"))
-
-
-def _as_of_dates(histories: DataFrame) -> DataFrame:
-    """Fold each customer's ``history`` up to each of their ``dates`` that is not before all of it."""
-    dated = histories.selectExpr("*", "explode(filter(dates, day -> day >= history[0].month)) AS snapshot_date")
-    known = dated.withColumn("known", F.expr("filter(history, summary -> summary.month <= snapshot_date)"))
+def _merge_known(known: DataFrame) -> DataFrame:
+    """Fold the summaries ``known`` to each customer and date into its features."""
     merged = known.selectExpr(
         "customer_id",
         "snapshot_date",

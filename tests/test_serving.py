@@ -149,10 +149,11 @@ def test_retraining_follows_the_alerts_and_measures_the_champion_exactly(spark,
 
     for row in results:
         windows = TrainingWindows(row.train_date)
-        later = labels[labels.label_snapshot_date.between(windows.oot_start, windows.oot_end)]
-        n_earlier = labels.label_snapshot_date.between(windows.train_test_start, windows.train_test_end).sum()
         own = scores[scores.model_name == row.champion_name].rename(columns={"snapshot_date": "application_date"})
-        judged = later.merge(own, on=["customer_id", "application_date"])
+        pairs = labels.merge(own, "left", ["customer_id", "application_date"])
+        later = pairs[pairs.label_snapshot_date.between(windows.oot_start, windows.oot_end)]
+        n_earlier = pairs.label_snapshot_date.between(windows.train_test_start, windows.train_test_end).sum()
+        judged = later.dropna(subset="score")
         assert (row.n_train_test, row.n_oot) == (n_earlier, len(later))
         assert row.champion_auc_oot == pytest.approx(pairwise_auc(judged.score, judged.label))
         assert n_earlier >= 600 and row.challenger_auc_oot >= row.champion_auc_oot - 0.12
