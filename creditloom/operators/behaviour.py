@@ -53,7 +53,7 @@ def monthly_summaries(clicks: DataFrame, known_from: str | Column = "snapshot_da
     """
     moments = _per_measure("struct(count({m}) AS n, sum(double({m})) AS total, var_pop({m}) * count({m}) AS squares)")
     return (
-        over_all_cores(clicks.where(F.col("customer_id").isNotNull()))
+        over_all_cores(clicks.where(F.col("customer_id").isNotNull()), "customer_id")
         .groupBy("customer_id", F.coalesce(known_from).alias("month"))
         .agg(*map(F.expr, ["count(*) AS n_rows", _NEWEST_ROW, f"array({', '.join(moments)}) AS moments"]))
     )

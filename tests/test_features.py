@@ -70,3 +70,13 @@ def test_slicing_hot_customers_changes_no_feature(rough_book):
     sliced = feature_store(*silver, rows_per_task=1)
     assert "_left_slice" in plan_of(sliced)
     assert_same_rows(sliced, rough_book.features())
+
+
+def test_a_large_clickstream_is_combined_before_it_is_shuffled(rough_book, monkeypatch):
+    clicks = rough_book.silver(CLICKSTREAM)
+    dealt = monthly_behaviour(clicks)
+    monkeypatch.setattr("creditloom.runtime.small.input_bytes", lambda rows: 2**27)
+    combined = monthly_behaviour(clicks)
+    assert plan_of(dealt).count("Exchange") == 1
+    assert "partial_var_pop" in plan_of(combined).rpartition("Exchange")[2]
+    assert_same_rows(combined, dealt)
