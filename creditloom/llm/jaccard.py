@@ -2,9 +2,12 @@
 
 1. Documents with the same shingles are copies, and only their representative, the least id, goes on.
 2. An LSH forest finds the nodes under which each representative has candidates.
-3. Texts are dealt into blocks of bounded size by their fullest node. Blocks that share a node meet in a tile, where
-   the similarities are computed exactly. A small group is one tile, and a huge one is spread over many.
-4. A tile reports each text's number of links and the least text that it is connected to there, never the pairs.
+3. Texts are dealt into blocks of bounded size by their fullest node.
+4. Where a node fills several blocks, each finds its centre: the shingles that most of its texts hold. Jaccard distance
+   is a metric, so the texts within half the allowed distance of one centre are all linked. Such a core is counted
+   without comparing its members, which makes a huge group of lightly edited copies linear work.
+5. All other blocks that share a node meet in a tile, where the similarities are computed exactly. A tile reports each
+   text's number of links and the least text that it is connected to there, never the pairs.
 
 For all functions here: a null or blank text has no shingles and no links. A row without ``doc_id`` takes no part.
 Rows that share an id are one document; if their texts differ, the one with the least hash is used.
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.components import connected_components
 from creditloom.llm.forest import Forest
-from creditloom.llm.shingles import overlaps, shingle_sets
+from creditloom.llm.shingles import majority_set, overlaps, shingle_sets
 from creditloom.llm.texts import scratch_name, slices, text_of
 from creditloom.runtime.small import narrow_to_keys
 from creditloom.runtime.workspace import materialize, ship_package
@@ -31,6 +34,8 @@ BLOCK_TEXTS = 512
 _SHINGLES_PER_TEXT = 1024
 
 _SKETCHES = "doc_id long, version long, digest binary, n_shingles long, roots array<long>, paths array<long>"
+_NEAR_CENTRE = "doc_id long, copies long, load long, centre binary"
+_FINDINGS = "representative long, least long, n_links long"
 
 
 class JaccardJoin:
@@ -58,11 +63,11 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Each link between two representatives: ``doc_id``, the greater ``other_id`` and the exact ``jaccard``."""
-        return self._verify(_list_pairs, "doc_id long, other_id long, jaccard double")
+        return self._verify(self._housed(), _list_pairs, "doc_id long, other_id long, jaccard double")
 
     def classes(self) -> DataFrame:
         """Each ``doc_id`` with its ``class_id``, the least id connected to it, and its ``n_links``, copies included."""
-        findings = materialize(self._verify(_summarise_links, "representative long, least long, n_links long"))
+        findings = materialize(self._findings())
         links = findings.groupBy("representative").agg(F.sum("n_links").alias("n_links"))
         components = connected_components(findings.select("representative", "least"))
         linked = materialize(links.join(components.toDF("representative", "class_id"), "representative", "left"))
@@ -72,44 +77,76 @@ class JaccardJoin:
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
 
+    def _findings(self) -> DataFrame:
+        """The links of each representative within its core, if it has one, and in each of its tiles."""
+        housed = self._housed()
+        crowded = housed.where("crowded")
+        if crowded.isEmpty():
+            return self._verify(housed, _summarise_links, _FINDINGS)
+        cores = self._cores(crowded)
+        in_core = F.col("least").isNotNull()
+        home = F.when(in_core, _home("least", is_core=True)).otherwise(F.col("home"))
+        rehoused = materialize(housed.join(cores, "doc_id", "left").withColumn("home", home))
+        return self._verify(rehoused, _summarise_links, _FINDINGS).union(cores)
+
     def _candidates(self) -> DataFrame:
         """The representatives that have candidates, with the ``nodes`` of the forest under which these lie."""
         labels = self._sketches.select("digest", "roots", "paths").dropDuplicates(["digest"])
         nodes = self._forest.shared_nodes(labels.join(self._representatives.select("digest", "doc_id"), "digest"))
-        return materialize(self._representatives.drop("digest").join(nodes, "doc_id"))
-
-    def _routes(self) -> DataFrame:
-        """Each text with candidates, its own ``block``, and the ``partners``: all blocks that it has to meet."""
-        candidates = self._candidates()
-        postings = candidates.select("doc_id", "n_shingles", F.explode("nodes").alias("node"))
-        load = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_TEXT))
-        home = F.struct(F.min("doc_id").alias("leader"), F.ceil(load / self._block_texts).alias("blocks"))
-        nodes = postings.groupBy("node").agg(F.count("*").alias("size"), home.alias("home"))
+        load = F.ceil(F.col("n_shingles") / _SHINGLES_PER_TEXT).alias("load")
+        return materialize(self._representatives.select("doc_id", "version", "copies", load).join(nodes, "doc_id"))
+
+    def _housed(self) -> DataFrame:
+        """The texts that share ``nodes``. The fullest gives the ``home``, and is ``crowded`` beyond one block."""
+        postings = self._candidates().withColumn("node", F.explode("nodes")).drop("nodes")
+        filling = F.struct(F.sum("load").alias("load"), F.min("doc_id").alias("leader"))
+        nodes = postings.groupBy("node").agg(F.count("*").alias("size"), filling.alias("filling"))
         shared = postings.join(materialize(nodes.where(F.col("size") > 1)), "node")
-        fullest = F.min(F.struct(-F.col("size"), "home"))["home"]
-        housed = materialize(shared.groupBy("doc_id").agg(fullest.alias("home"), F.collect_set("node").alias("nodes")))
-
-        # A text lives in a node at least as full as any other that it is in, so a node's texts have few homes.
-        postings = housed.select("doc_id", "home", F.explode("nodes").alias("node"))
+        texts = shared.groupBy("doc_id", "version", "copies", "load")
+        housed = texts.agg(F.max("filling").alias("fullest"), F.collect_set("node").alias("nodes"))
+        placing = {"home": _home("fullest.leader"), "crowded": F.col("fullest.load") > self._block_texts}
+        return materialize(housed.withColumns(placing).drop("fullest"))
+
+    def _in_blocks(self, housed: DataFrame) -> DataFrame:
+        """Give each home as many ``blocks`` as its texts fill, and each text its ``block``."""
+        sizes = housed.groupBy("home").agg(F.ceil(F.sum("load") / self._block_texts).alias("blocks"))
+        sized = housed.join(materialize(sizes), "home")
+        sized = sized.withColumn("home", F.col("home").withField("blocks", F.col("blocks")))
+        return materialize(sized.withColumn("block", F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "blocks"))))
+
+    def _cores(self, crowded: DataFrame) -> DataFrame:
+        """Each ``doc_id`` in a core that is larger than a block, the core's ``least`` id, and its ``n_links`` there."""
+        forest, dealt = self._forest, self._with_texts(self._in_blocks(crowded.drop("nodes")))
+        blocks = dealt.select("block", "doc_id", "copies", "load", "text").groupBy("block")
+        near = materialize(blocks.applyInArrow(lambda block: _near_centre(block, forest), _NEAR_CENTRE))
+        totals = [F.min("doc_id").alias("least"), F.sum("copies").alias("members"), F.sum("load").alias("filling")]
+        cores = materialize(near.groupBy("centre").agg(*totals).where(F.col("filling") > self._block_texts))
+        return materialize(near.join(cores, "centre").selectExpr("doc_id", "least", "members - copies AS n_links"))
+
+    def _routes(self, housed: DataFrame) -> DataFrame:
+        """Each text that has to meet others, its own ``block``, and as ``partners`` the blocks that they are in."""
+        dealt = self._in_blocks(housed)
+        # A text lives in a large core or in the fullest of its nodes, so a node's texts have few homes.
+        postings = dealt.withColumn("node", F.explode("nodes"))
         homes = materialize(postings.groupBy("node").agg(F.collect_set("home").alias("homes")))
-        met = F.array_distinct(F.flatten(F.collect_set("homes")))
-        meetings = postings.join(homes, "node").groupBy("doc_id", "home").agg(met.alias("homes"))
+        texts = postings.join(homes, "node").groupBy("doc_id", "version", "copies", "home", "block")
+        meetings = texts.agg(F.array_distinct(F.flatten(F.collect_set("homes"))).alias("homes"))
 
         def blocks_of(home: Column) -> Column:
-            return F.transform(F.sequence(F.lit(0), home.blocks - 1), lambda part: F.xxhash64(home.leader, part))
+            return F.transform(F.sequence(F.lit(0), home.blocks - 1), lambda part: F.xxhash64(home, part))
 
-        routes = meetings.select(
-            "doc_id",
-            F.xxhash64("home.leader", F.pmod(F.xxhash64("doc_id"), "home.blocks")).alias("block"),
-            F.array_distinct(F.flatten(F.transform("homes", blocks_of))).alias("partners"),
-        )
-        return materialize(routes.join(candidates.select("doc_id", "version", "copies"), "doc_id"))
+        unsettled = F.filter("homes", lambda home: ~(home.is_core & (home == F.col("home"))))
+        routes = meetings.withColumn("partners", F.flatten(F.transform(unsettled, blocks_of)))
+        return materialize(routes.drop("home", "homes").where(F.size("partners") > 0))
+
+    def _with_texts(self, rows: DataFrame) -> DataFrame:
+        texts = narrow_to_keys(self._texts, rows.select("doc_id")).dropDuplicates(["doc_id", "version"])
+        return texts.join(rows, ["doc_id", "version"])
 
-    def _verify(self, report: Callable[..., pa.Table], columns: str) -> DataFrame:
+    def _verify(self, housed: DataFrame, report: Callable[..., pa.Table], columns: str) -> DataFrame:
         """Send the texts to their tiles, and let ``report`` turn the links of each tile into rows."""
-        forest, routes = self._forest, self._routes()
-        texts = narrow_to_keys(self._texts, routes.select("doc_id")).dropDuplicates(["doc_id", "version"])
-        visits = texts.join(routes, ["doc_id", "version"]).withColumn("partner", F.explode("partners"))
+        forest = self._forest
+        visits = self._with_texts(self._routes(housed)).withColumn("partner", F.explode("partners"))
         tile = [F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")]
         tiles = visits.select(*tile, "block", "doc_id", "copies", "text").groupBy("low", "high")
         return tiles.applyInArrow(lambda rows: report(*_exact_links(rows, forest)), columns)
@@ -128,6 +165,10 @@ def _version() -> Column:
     return F.xxhash64(text_of())
 
 
+def _home(leader: str, is_core: bool = False) -> Column:
+    return F.struct(F.col(leader).alias("leader"), F.lit(is_core).alias("is_core"))
+
+
 def _sketch(texts: DataFrame, forest: Forest) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
@@ -147,11 +188,22 @@ def _sketch(texts: DataFrame, forest: Forest) -> DataFrame:
     return texts.mapInArrow(sketch, _SKETCHES)
 
 
+def _sets_of(rows: pa.Table, forest: Forest) -> list[np.ndarray]:
+    texts = rows["text"].combine_chunks()
+    return [shingles for part in slices(texts) for shingles in shingle_sets(texts[part], forest.shingle_words)]
+
+
+def _near_centre(block: pa.Table, forest: Forest) -> pa.Table:
+    """The texts within half the allowed distance of the block's centre, with the digest of that ``centre``."""
+    centre, similarity = majority_set(_sets_of(block, forest))
+    near = block.select(["doc_id", "copies", "load"]).filter(similarity > (1 + forest.threshold) / 2)
+    return near.append_column("centre", pa.repeat(xxhash.xxh3_128_digest(centre), len(near)))
+
+
 def _exact_links(tile: pa.Table, forest: Forest) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
     """The tile, and for each link between its two blocks the two row numbers and the similarity."""
     left, right = (np.flatnonzero(tile["block"].to_numpy() == tile[side].to_numpy()) for side in ("low", "high"))
-    texts = tile["text"].combine_chunks()
-    sets = [shingles for part in slices(texts) for shingles in shingle_sets(texts[part], forest.shingle_words)]
+    sets = _sets_of(tile, forest)
     sizes = np.array([len(shingles) for shingles in sets])
     shared = overlaps(sets, left, right)
     similarity = shared / (sizes[left, None] + sizes[right] - shared)

@@ -62,6 +62,14 @@ def overlaps(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) ->
     return shared
 
 
+def majority_set(sets: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The elements that more than half of some non-empty sets hold, and each set's Jaccard similarity to them."""
+    elements, places, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common, sizes = 2 * holders > len(sets), np.array([len(members) for members in sets])
+    shared = np.add.reduceat(common[places], np.cumsum(sizes) - sizes, dtype=np.int64)
+    return elements[common], shared / (sizes + common.sum() - shared)
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])

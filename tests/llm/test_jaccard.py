@@ -56,6 +56,23 @@ def test_the_join_equals_brute_force_when_groups_span_many_blocks(spark):
     assert 0.8 in links.values()
 
 
+def test_large_groups_of_light_edits_are_counted_without_meeting(spark, monkeypatch):
+    one, other = prose("one", 200), prose("other", 200)
+    texts = [edited(base, n, 1) for base in (one, other) for n in range(320)]
+    texts += [*texts[:5], *(edited(one, -n, n) for n in range(3, 7))]
+    routes, find_routes = [], JaccardJoin._routes
+
+    def recorded_routes(join, housed):
+        routes.append(find_routes(join, housed))
+        return routes[-1]
+
+    monkeypatch.setattr(JaccardJoin, "_routes", recorded_routes)
+    classes = JaccardJoin(documents(spark, texts), block_texts=16).classes()
+    assert sorted(map(tuple, classes.collect())) == brute_force_classes(dict(enumerate(texts)))
+    # Each group fills twenty blocks, so comparing its members would take twenty visits of each.
+    assert sum(len(row.partners) for row in routes[0].collect()) < 5 * len(texts)
+
+
 def test_texts_that_share_only_a_passage_stop_early(spark):
     forest, passage = Forest(), prose("passage", 70)
     texts = [f"{passage} {prose(n, 130)}" for n in range(600)]
