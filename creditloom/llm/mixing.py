@@ -4,28 +4,32 @@ Each source is shuffled and cut into blocks of equal size. Block k (from 0) of a
 slot floor(k / w) and is due before slot ceil((k + 1) / w). Every slot goes to the released block with the earliest
 deadline, so after any t slots each source has had more than w * t - 1 and fewer than w * t + 1 of them.
 
-With whole-number shares the schedule repeats after their sum. One period is worked out from the weights alone, and
-every block finds its slot by a lookup in it.
+With whole-number shares the schedule repeats after their sum. That period is worked out in ranges of slots, each in a
+task of its own and from the shares alone, and every block finds its slot by a join with it.
 """
 
 import heapq
 import math
 import statistics
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditloom.llm.running import with_total_before
 from creditloom.llm.texts import scratch_name, text_of
-from creditloom.runtime.small import literal_table
-from creditloom.runtime.workspace import materialize
+from creditloom.runtime.small import broadcast_if_small, literal_table
+from creditloom.runtime.workspace import materialize, ship_package
 
 BLOCK_SIZE = 8192
-LONGEST_PERIOD = 100_000
+
+# How the work on a period is divided. No slot depends on it.
+_SLOTS_PER_RANGE = 1 << 17
 
 # As a key of the weights: all sources that have no weight of their own, the null source among them, taken as one.
 OTHERS = None
@@ -33,20 +37,31 @@ OTHERS = None
 type Weights = Mapping[str | None, float]
 
 
-def whole_shares(weights: Sequence[float], longest_period: int = LONGEST_PERIOD) -> list[int]:
-    """Positive weights as the smallest whole numbers in the same ratios, rounded if their sum would be too long."""
+def whole_shares(weights: Sequence[float]) -> list[int]:
+    """Positive weights as the smallest whole numbers in the same ratios.
+
+    Whole numbers and plain fractions are exact. Other ratios are taken to the 53 bits that a float has.
+    """
     exact = [Fraction(weight).limit_denominator(10**9) or Fraction(weight) for weight in weights]
     total = sum(exact)
     ratios = [weight / total for weight in exact]
-    period = min(math.lcm(*(ratio.denominator for ratio in ratios)), longest_period)
+    period = math.lcm(*(ratio.denominator for ratio in ratios))
+    if any(isinstance(weight, float) for weight in weights):
+        period = min(period, 2**53)
     return [max(1, round(ratio * period)) for ratio in ratios]
 
 
-def one_period(shares: Sequence[int]) -> list[tuple[int, int]]:
-    """For each slot of a period, the source that gets it and that source's turn. Earlier sources win ties."""
+def one_period(shares: Sequence[int], start: int = 0, stop: int | None = None) -> list[tuple[int, int]]:
+    """For each slot of a period, the source that gets it and that source's turn. Earlier sources win ties.
+
+    ``start`` and ``stop`` pick a range of the slots, without scheduling those before it.
+    """
     period, ready, slots = sum(shares), [], []
-    releases = defaultdict(list, {0: [(source, 0) for source in range(len(shares))]})
-    for slot in range(period):
+    releases, waiting = defaultdict(list), _waiting_sources(shares, start)
+    for source, share in enumerate(shares):
+        turn = -(-start * share // period) - (source in waiting)
+        releases[max(start, turn * period // share)].append((source, turn))
+    for slot in range(start, period if stop is None else stop):
         for source, turn in releases.pop(slot, []):
             heapq.heappush(ready, (-(-(turn + 1) * period // shares[source]), source, turn))
         _, source, turn = heapq.heappop(ready)
@@ -97,43 +112,44 @@ def schedule_blocks(
     ``length`` of that span of the document. Every document appears. What the mix doesn't draw has a null slot, as
     has a source without a positive weight. An empty document is one empty span, and repeated rows follow one another.
     """
-    if block_size < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("block_size must be positive, and weights finite and not negative")
-    spark = sizes.sparkSession
-    names = sorted((name for name in weights if weights[name] > 0), key=lambda name: (name is OTHERS, name))
-    shares = whole_shares([weights[name] for name in names])
-    period = sum(shares)
-    slot_of = {turn: slot for slot, turn in enumerate(one_period(shares))}
-
-    unweighted, lane_of = -1, {name: lane for lane, name in enumerate(names)}
-    named = [(name, lane_of.get(name, unweighted)) for name in weights if name is not OTHERS]
-    laned = sizes.join(_lookup(spark, "source string, lane int", named), "source", "left")
-    laned = laned.fillna({"lane": lane_of.get(OTHERS, unweighted)})
-    totals = dict(laned.groupBy("lane").agg(F.sum("size")).collect())
-    supply = [max(1, -(-totals[lane] // block_size)) if lane in totals else 0 for lane in range(len(names))]
+    if block_size < 1:
+        raise ValueError("block_size must be positive")
+    shares = _share_table(sizes.sparkSession, weights)
+    block, share, supply = F.col("block"), F.col("share"), F.col("supply")
+
+    # Lanes are never null, and sort like their sources with the others last.
+    shares = shares.withColumn("lane", F.concat(F.lit("name:"), "source")).fillna({"lane": "others"})
+    laned = sizes.join(broadcast_if_small(shares.select("source", "lane")), "source", "left").fillna({"lane": "others"})
+    supplies = laned.groupBy("lane").agg(_blocks_in(F.sum("size"), block_size).alias("supply"))
+    lanes = materialize(shares.where(share > 0).drop("source").join(supplies, "lane", "left").fillna({"supply": 0}))
+    n_lanes, period = lanes.agg(F.count("*"), F.coalesce(F.sum(share), F.lit(1))).first()
+
+    def slot_of(number: Column) -> Column:
+        return F.try_add(F.try_multiply(_quotient(number, share), F.lit(period)), "period_slot")
+
+    horizon = (lanes.agg(F.min(_deadline(supply, period))).first()[0] or 0) if slots is None else slots
+    turns = materialize(_turns(lanes, min(horizon, period), max(_SLOTS_PER_RANGE, n_lanes)))
     if slots is None:
-        dry = (divmod(blocks, share) for blocks, share in zip(supply, shares, strict=True))
-        slots = min((cycle * period + slot_of[lane, turn] for lane, (cycle, turn) in enumerate(dry)), default=0)
+        dry = lanes.withColumn("turn", supply % share).join(turns, ["lane", "turn"])
+        slots = dry.agg(F.min(slot_of(supply))).first()[0] or 0
 
-    cycles, rest = divmod(slots, period or 1)
-    drawn = [cycles * n + sum(slot_of[lane, turn] < rest for turn in range(n)) for lane, n in enumerate(shares)]
-    by_lane = zip(lane_of.values(), shares, supply, drawn, strict=True)
-    lanes = _lookup(spark, "lane int, share long, supply long, drawn long", by_lane)
-    turns = _lookup(spark, "lane int, turn long, period_slot long", ((*turn, slot) for turn, slot in slot_of.items()))
+    cycles, rest = divmod(slots, period)
+    last_cycle = turns.where(F.col("period_slot") < rest).groupBy("lane").count()
+    drawn = (cycles * share + F.coalesce("count", F.lit(0))).alias("drawn")
+    lanes = broadcast_if_small(lanes.join(last_cycle, "lane", "left").select("lane", share, supply, drawn))
 
     shuffled = F.xxhash64(F.lit(seed), "doc_id", "source", "size")
     placed = with_total_before(laned, "position", F.col("size"), "lane", shuffled)
     spans = _spans(placed.join(lanes, "lane", "left"), block_size)
-    block, share = F.col("block"), F.col("share")
     return spans.withColumn("turn", block % share).join(turns, ["lane", "turn"], "left").select(
         "doc_id",
         "source",
-        F.coalesce(F.try_divide(share, F.lit(period)), F.lit(0.0)).alias("weight"),
+        F.coalesce(share / period, F.lit(0.0)).alias("weight"),
         "epoch",
         "block",
-        _quotient(block * period, share).alias("release"),
-        _quotient((block + 1) * period + share - 1, share).alias("deadline"),
-        F.when(block < F.col("drawn"), _quotient(block, share) * period + F.col("period_slot")).alias("slot"),
+        _release(block, period).alias("release"),
+        _deadline(block, period).alias("deadline"),
+        F.when(block < F.col("drawn"), slot_of(block)).alias("slot"),
         "offset",
         "start",
         "length",
@@ -148,6 +164,72 @@ def drawn_documents(docs: DataFrame, schedule: DataFrame) -> DataFrame:
     return docs.join(firsts, F.col("doc_id").eqNullSafe(F.col(key))).orderBy(place, key).drop(key, place)
 
 
+def _share_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    if not all(0 <= weight < math.inf for weight in weights.values()):
+        raise ValueError("weights must be finite and not negative")
+    positive = {name: weight for name, weight in weights.items() if weight > 0}
+    shares = dict.fromkeys(weights, 0) | dict(zip(positive, whole_shares(list(positive.values())), strict=True))
+    return literal_table(spark, shares.items(), StructType.fromDDL("source string, share long"))
+
+
+def _turns(lanes: DataFrame, n_slots: int, range_size: int) -> DataFrame:
+    """The ``lane`` and ``turn`` of each ``period_slot`` below ``n_slots``. Every range gets the shares of all lanes."""
+    ship_package(lanes.sparkSession)
+
+    def schedule(rows: pa.Table) -> pa.Table:
+        rows, start = rows.sort_by("lane"), rows["range"][0].as_py() * range_size
+        stop = min(start + range_size, n_slots)
+        lane, turn = np.array(one_period(rows["share"].to_pylist(), start, stop), np.int64).reshape(-1, 2).T
+        return pa.table({"lane": rows["lane"].take(lane), "turn": turn, "period_slot": np.arange(start, stop)})
+
+    n_ranges = max(1, -(-n_slots // range_size))
+    copies = lanes.select("lane", "share", F.explode(F.sequence(F.lit(0), F.lit(n_ranges - 1))).alias("range"))
+    ranges = copies.repartitionById(n_ranges, "range").groupBy("range")
+    return ranges.applyInArrow(schedule, "lane string, turn long, period_slot long")
+
+
+def _waiting_sources(shares: Sequence[int], slot: int) -> set[int]:
+    """The sources whose last block released before ``slot`` has not had a slot by then.
+
+    A block that still waits has been in the backlog ever since its release. Wherever the backlog was too short to
+    hold all such blocks, those with the earliest deadlines have left it.
+    """
+    if slot == 0:
+        return set()
+    period, waiting = sum(shares), []
+    turns = [(slot * share - 1) // period for share in shares]
+    releases = np.array([turn * period // share for turn, share in zip(turns, shares, strict=True)])
+    order = releases.argsort()
+    for source, room in zip(order.tolist(), _least_backlogs(shares, releases[order], slot).tolist(), strict=True):
+        heapq.heappush(waiting, (-(-(turns[source] + 1) * period // shares[source]), source))
+        if len(waiting) > room:
+            heapq.heappop(waiting)
+    return {source for _, source in waiting}
+
+
+def _least_backlogs(shares: Sequence[int], firsts: np.ndarray, stop: int) -> np.ndarray:
+    """For each of the ascending ``firsts``, the fewest blocks left waiting by any slot from it to before ``stop``.
+
+    Every slot takes one block, so the length of the backlog follows from the releases, whichever blocks were taken.
+    """
+    period, least, lowest = sum(shares), np.zeros(len(firsts), np.int64), len(shares)
+    distinct, n_sources = np.unique(shares, return_counts=True)
+    distinct = distinct.astype(np.int64 if stop * period < 2**63 else object)
+    while stop > firsts[0] and lowest:
+        start = max(int(firsts[0]), stop - _SLOTS_PER_RANGE)
+        before, until = ((-(-slot * distinct // period)).astype(np.int64) for slot in (start, stop))
+        kinds = np.repeat(np.arange(len(distinct)), until - before)
+        turns = np.arange(len(kinds)) + (until - np.cumsum(until - before))[kinds]
+        releases = (turns.astype(distinct.dtype) * period // distinct[kinds]).astype(np.int64)
+        released = np.bincount(releases - start, n_sources[kinds], stop - start).astype(np.int64)
+        backlogs = before @ n_sources - start + np.cumsum(released - 1)
+        onwards = np.minimum.accumulate(np.minimum(backlogs, lowest)[::-1])[::-1]
+        inside = slice(*firsts.searchsorted([start, stop]))
+        least[inside] = onwards[firsts[inside] - start]
+        stop, lowest = start, onwards[0]
+    return least
+
+
 def _spans(placed: DataFrame, block_size: int) -> DataFrame:
     """Cut documents at the block bounds of their source, once for each epoch that draws them."""
     position, size, supply, part = (F.col(name) for name in ("position", "size", "supply", "part"))
@@ -166,9 +248,21 @@ def _spans(placed: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _lookup(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
-    """A broadcast table with at most one row per weight or per slot of a period."""
-    return F.broadcast(literal_table(spark, rows, StructType.fromDDL(columns)))
+def _blocks_in(size: Column, block_size: int) -> Column:
+    return F.greatest(_quotient(size + block_size - 1, F.lit(block_size)), F.lit(1))
+
+
+def _release(block: Column, period: int) -> Column:
+    return _per_share(block.cast("decimal(19, 0)") * period)
+
+
+def _deadline(block: Column, period: int) -> Column:
+    return _per_share((block + 1).cast("decimal(19, 0)") * period + (F.col("share") - 1))
+
+
+def _per_share(amount: Column) -> Column:
+    """The whole part of a decimal, which may be beyond 64 bits, divided by ``share``."""
+    return ((amount - amount % F.col("share")) / F.col("share")).try_cast("long")
 
 
 def _quotient(dividend: Column, divisor: Column) -> Column:

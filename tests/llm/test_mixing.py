@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from creditloom.llm import queries
+from creditloom.llm import mixing, queries
 from creditloom.llm.mixing import (
     OTHERS,
     document_sizes,
@@ -57,6 +57,31 @@ def test_decimal_weights_become_exact_shares():
     assert whole_shares([0.5, 0.3, 0.2]) == [5, 3, 2] and whole_shares([1 / 3, 2 / 3]) == [1, 2]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 4) | st.integers(1, 60), min_size=1, max_size=12))
+def test_a_range_of_slots_is_that_part_of_the_whole_period(shares):
+    whole = one_period(shares)
+    assert all(one_period(shares, start) == whole[start:] for start in range(len(whole)))
+
+
+@pytest.mark.parametrize("weights", [(173, 61, 2), (2**0.5, 3**0.5, 0.1**0.5)])
+def test_slots_do_not_depend_on_the_ranges(spark, rows, monkeypatch, weights):
+    monkeypatch.setattr(mixing, "_SLOTS_PER_RANGE", 150)
+    names, shares = ["books", "code", "web"], whole_shares(weights)
+    spans = schedule_blocks(table(spark, SIZES, rows), dict(zip(names, weights)), 1500, block_size=100).collect()
+    assert sources_by_slot(spans) == [names[source] for source, _ in one_period(shares, 0, 1500)]
+    assert_fair(sources_by_slot(spans), dict(zip(names, weights)))
+
+
+def test_a_long_mix_draws_every_target_exactly(spark):
+    targets = {"large": 150_001, "medium": 70_000, "small": 53, "single": 1}
+    sizes = table(spark, SIZES, [(n, *target) for n, target in enumerate(targets.items())])
+    spans = schedule_blocks(sizes, targets, sum(targets.values()), block_size=1).collect()
+    sources = sources_by_slot(spans)
+    assert Counter(sources) == targets and {span.epoch for span in spans} == {0}
+    assert_fair(sources, targets)
+
+
 def test_by_default_the_mix_ends_when_a_source_runs_dry(spark, rows):
     sizes, weights = table(spark, SIZES, rows), {"web": 0.5, "code": 0.3, "books": 0.2}
     spans = schedule_blocks(sizes, weights, block_size=100).collect()
