@@ -10,7 +10,6 @@ task of its own and from the shares alone, and every block finds its slot by a j
 
 import heapq
 import math
-import statistics
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
@@ -79,31 +78,31 @@ def document_sizes(docs: DataFrame, size: str | None = None) -> DataFrame:
     return materialize(docs.select("doc_id", F.col("source").cast("string"), amount.alias("size")))
 
 
-def tempered_targets(
-    sizes: DataFrame, exponent: float = 0.5, block_size: int = BLOCK_SIZE, named_sources: int = 1000
-) -> tuple[Weights, int]:
-    """Weights that keep large sources from dominating, and the number of slots that they fill without repeats.
+def tempered_targets(sizes: DataFrame, exponent: float = 0.5, block_size: int = BLOCK_SIZE) -> tuple[DataFrame, int]:
+    """Every ``source`` with its ``share`` in blocks, such that large ones don't dominate, and the sum of the shares.
 
     A source up to the median size is used whole. One that is r times the median gets r ** ``exponent`` times the
-    median. The largest ``named_sources`` have weights of their own; the others are mixed as one source.
+    median. The documents without a source count as one more source.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("size"))
-    named = dict(totals.dropna().orderBy(F.desc("size"), "source").take(named_sources))
-    rest = totals.where(~F.col("source").isin(list(named)).eqNullSafe(True)).agg(F.sum("size")).first()[0]
-    pools = named if rest is None else named | {OTHERS: rest}
-    if not pools:
-        return {}, 0
-    blocks = [size // block_size + 1 for size in pools.values()]
-    median = statistics.median(blocks)
-    targets = [min(count, round(median * (count / median) ** exponent)) for count in blocks]
-    return dict(zip(pools, whole_shares(targets), strict=True)), sum(targets)
+    blocks = F.col("blocks")
+    totals = materialize(sizes.groupBy("source").agg(_blocks_in(F.sum("size"), block_size).alias("blocks")))
+    median = totals.agg(F.median(blocks)).first()[0] or 1.0
+    target = F.least(blocks, F.rint(median * (blocks / median) ** exponent)).cast("long")
+    targets = totals.select("source", target.alias("share"))
+    return targets, targets.agg(F.sum("share")).first()[0] or 0
 
 
 def schedule_blocks(
-    sizes: DataFrame, weights: Weights, slots: int | None = None, block_size: int = BLOCK_SIZE, seed: int = 0
+    sizes: DataFrame,
+    weights: Weights | DataFrame,
+    slots: int | None = None,
+    block_size: int = BLOCK_SIZE,
+    seed: int = 0,
 ) -> DataFrame:
     """Give every part of every document of ``document_sizes`` its place in the mix.
 
+    ``weights`` is a mapping, or a table with a row per ``source`` and its whole-number ``share``.
+
     The mix has ``slots`` blocks, and a source that is too small for its share starts over in a further ``epoch``. By
     default it ends just before that would first happen. Only the last block of a source's epoch can be short.
 
@@ -114,7 +113,7 @@ def schedule_blocks(
     """
     if block_size < 1:
         raise ValueError("block_size must be positive")
-    shares = _share_table(sizes.sparkSession, weights)
+    shares = weights if isinstance(weights, DataFrame) else _share_table(sizes.sparkSession, weights)
     block, share, supply = F.col("block"), F.col("share"), F.col("supply")
 
     # Lanes are never null, and sort like their sources with the others last.

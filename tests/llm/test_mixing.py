@@ -104,9 +104,17 @@ def test_a_longer_mix_repeats_small_sources_in_full_blocks(spark, rows):
     assert n_epochs > 5 and sum(filled[slot] != 100 for slot in range(300)) <= n_epochs
 
 
-def test_tempering_damps_the_hot_source_and_pools_the_tail(spark):
-    sizes = table(spark, SIZES, [(0, "hot", 1599), (1, "mid", 99), (2, "tiny", 4), (3, None, 5)])
-    assert tempered_targets(sizes, block_size=1, named_sources=2) == ({"hot": 40, "mid": 10, OTHERS: 1}, 510)
+def test_tempering_damps_the_hot_source_and_uses_the_tail_whole(spark):
+    rows = [(0, "hot", 1600), (1, "warm", 400), (2, "mid", 100), (3, "tiny", 4), (4, None, 5)]
+    targets, slots = tempered_targets(table(spark, SIZES, rows), block_size=1)
+    assert (dict(targets.collect()), slots) == ({"hot": 400, "warm": 200, "mid": 100, "tiny": 4, None: 5}, 709)
+
+
+def test_every_one_of_many_sources_is_drawn_in_its_own_turns(spark):
+    sizes = table(spark, SIZES, [(n, f"site{n % 3000:04}", 9) for n in range(9000)])
+    spans = schedule_blocks(sizes, *tempered_targets(sizes, block_size=10), block_size=10).collect()
+    assert len({span.doc_id for span in spans if span.slot is None}) == 0
+    assert sources_by_slot(spans) == [f"site{n:04}" for n in range(3000)] * 3
 
 
 def test_odd_rows(spark):
