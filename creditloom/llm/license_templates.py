@@ -4,11 +4,16 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """Phrases of ``wording`` in braces must be found as they are. There must be one; the first is searched for."""
+    """Phrases of ``wording`` in braces name the license. There must be one, and the first is searched for.
+
+    A one-line notice is found only with all of them as they are. A longer text is found from any part of it, and needs
+    only the phrases with a digit, which tell its version. A passage with an ``excluded`` phrase is another license.
+    """
 
     license: str
     category: str
     wording: str
+    excluded: tuple[str, ...] = ()
 
 
 RESERVED = "reserved"
@@ -37,9 +42,16 @@ _LICENSES = {
 }
 
 _GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the
-{{GNU {name}General Public License}} as published by the Free Software Foundation, either {{version {version}}} of the
+{{GNU {name}General Public License}} as published by the Free Software Foundation, either version {{{version}}} of the
 License, or (at your option) any later version."""
 
+# The GNU notices differ in a single word, so each rules out the names of the others.
+_EXCLUDED = {
+    **dict.fromkeys(["GPL-2.0", "GPL-3.0"], ("Lesser", "Library General", "Affero")),
+    **dict.fromkeys(["LGPL-2.1", "LGPL-3.0"], ("Affero",)),
+    "AGPL-3.0": ("Lesser", "Library General"),
+}
+
 _BSD_TEXT = """{{Redistribution and use}} in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: Redistributions of source code must retain the above copyright notice,
 this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright
@@ -53,7 +65,7 @@ OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGEN
 OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
 _BSD_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may be used to
-{endorse or promote} products derived from this software without specific prior written permission."""
+endorse or promote products derived from this software without specific prior written permission."""
 
 # Whole license texts, and the notices that long licenses ask to be put in each file.
 _TEXTS = {
@@ -113,7 +125,7 @@ def _wordings(license: str, names: list[str]) -> list[str]:
 
 TEMPLATES = (
     *(
-        Template(license, category, wording)
+        Template(license, category, wording, _EXCLUDED.get(license, ()))
         for license, (category, *names) in _LICENSES.items()
         for wording in _wordings(license, names)
     ),

@@ -1,12 +1,14 @@
 """Finding license texts and notices in documents by patience alignment with templates.
 
-Wherever a template's key phrase occurs, the words on both sides of it are aligned with the rest of the template.
+Wherever a template's key phrase occurs, the words on both sides of it are aligned with the rest of the template. A
+template longer than one line is also aligned from its distinctive words, wherever enough of its words stand together.
 Case, punctuation and line breaks play no part, and words may have been changed, left out or put in.
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from creditloom.llm.license_templates import RESERVED, SYNONYMS, TEMPLATES, Template
-from creditloom.llm.patience import align
+from creditloom.llm.patience import Pair, align
 from creditloom.llm.texts import annotate, tokenize
 
 MIN_COVERAGE = 0.8
@@ -23,6 +25,12 @@ MIN_COVERAGE = 0.8
 # A stretch of a template may take up twice its words in a text, and this many more.
 _SLACK_WORDS = 4
 
+# A template of up to this many words is a one-line notice, which only its exact phrases tell from the others.
+_NOTICE_WORDS = 20
+
+# Fewer aligned words in a row than this may be chance.
+_RUN_WORDS = 3
+
 _RESULT = (
     "license string, category string, coverage double, "
     "findings array<struct<license: string, category: string, coverage: double, start: long, stop: long>>"
@@ -45,9 +53,15 @@ def scan_licenses(
 
 
 class _Pattern(NamedTuple):
+    """A match has ``needed`` words and all ``phrases``. ``seeds`` has the places of a long text's distinctive words."""
+
     template: Template
     words: list[int]
+    key: range
     phrases: list[range]
+    excluded: list[list[int]]
+    needed: int
+    seeds: dict[int, list[int]]
 
 
 class _Match(NamedTuple):
@@ -70,21 +84,23 @@ class LicenseScanner:
         self._numbers |= {word: self._numbers[same] for word, same in SYNONYMS.items() if same in self._numbers}
         self._patterns_by_key = defaultdict(list)
         for number, pattern in enumerate(self._patterns):
-            self._patterns_by_key[pattern.words[pattern.phrases[0].start]].append(number)
+            self._patterns_by_key[pattern.words[pattern.key.start]].append(number)
 
     def scan(self, texts: pa.Array) -> list[tuple]:
         tokens = tokenize(texts)
         known = pc.index_in(tokens.words, pa.array(self._numbers, tokens.words.type)).fill_null(-1)
         words = np.array([*self._numbers.values(), -1])[known.to_numpy()]
-        keys = np.flatnonzero(np.isin(words, list(self._patterns_by_key)))
-        owners = np.searchsorted(tokens.bounds, keys, "right") - 1
+        starts = defaultdict(lambda: defaultdict(list))
+        for at, pattern, place in (*self._key_starts(words), *self._seed_starts(words)):
+            owner = tokens.bounds.searchsorted(at, "right") - 1
+            starts[owner][pattern].append((at - int(tokens.bounds[owner]), place))
 
         results = [(None, None, 0.0, [])] * len(texts)
-        for owner in np.unique(owners):
+        for owner, own_starts in starts.items():
             begin, end = tokens.bounds[owner : owner + 2]
             findings = []
-            for match in self._best_matches(words[begin:end].tolist(), (keys[owners == owner] - begin).tolist()):
-                license, category, _ = self._patterns[match.pattern].template
+            for match in self._best_matches(words[begin:end].tolist(), own_starts):
+                license, category, *_ = self._patterns[match.pattern].template
                 stop = tokens.starts[begin + match.last] + len(tokens.words[begin + match.last].as_py())
                 findings.append((license, category, match.coverage, tokens.starts[begin + match.first], stop))
             if findings:
@@ -92,38 +108,106 @@ class LicenseScanner:
                 results[owner] = (*main[:3], sorted(findings, key=lambda finding: finding[3]))
         return list(zip(*results, strict=True))
 
-    def _best_matches(self, text: list[int], keys: list[int]) -> list[_Match]:
-        attempts = (self._match(text, at, pattern) for at in keys for pattern in self._patterns_by_key[text[at]])
+    def _key_starts(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Where a key phrase stands, with its pattern and its place in that."""
+        for at in np.flatnonzero(np.isin(words, list(self._patterns_by_key))).tolist():
+            for number in self._patterns_by_key[words[at]]:
+                _, own, key, *_ = self._patterns[number]
+                if words[at : at + len(key)].tolist() == own[key.start : key.stop]:
+                    yield at, number, key.start
+
+    def _seed_starts(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The same for distinctive words, but for those with too few of the pattern's words in reach for any match."""
+        known = np.flatnonzero(words >= 0)
+        known_words = words[known]
+        for number, pattern in enumerate(self._patterns):
+            if not pattern.seeds:
+                continue
+            hits = known[np.isin(known_words, pattern.words)]
+            hit_words = words[hits]
+            for word, places in pattern.seeds.items():
+                found = hits[hit_words == word]
+                for place in places if len(found) else ():
+                    back, ahead = _reach(place), _reach(len(pattern.words) - place)
+                    nearby = hits.searchsorted(found + ahead) - hits.searchsorted(found - back)
+                    yield from ((at, number, place) for at in found[nearby >= pattern.needed].tolist())
+
+    def _best_matches(self, text: list[int], starts: dict[int, list[Pair]]) -> list[_Match]:
+        matches = (match for pattern, own in starts.items() for match in self._matches(text, pattern, own))
         taken, best = np.zeros(len(text), bool), []
-        for match in sorted(filter(None, attempts)):
+        for match in sorted(matches):
             if not taken[match.first : match.last + 1].any():
                 taken[match.first : match.last + 1] = True
                 best.append(match)
         return best
 
-    def _match(self, text: list[int], at: int, pattern: int) -> _Match | None:
-        """Align a template outwards from its key phrase, if that stands at ``at``."""
-        _, words, phrases = self._patterns[pattern]
-        key = phrases[0].start
-        if text[at : at + len(phrases[0])] != words[key : phrases[0].stop]:
-            return None
-        before = align(text[max(0, at - 2 * key - _SLACK_WORDS) : at][::-1], words[:key][::-1])
-        after = align(text[at : at + 2 * (len(words) - key) + _SLACK_WORDS], words[key:])
-        places = {key - 1 - j: at - 1 - i for i, j in before} | {key + j: at + i for i, j in after}
-
-        def intact(phrase: range) -> bool:
-            return all(word in places for word in phrase) and places[phrase[-1]] - places[phrase[0]] < len(phrase)
-
-        coverage = len(places) / len(words)
-        if coverage < self._min_coverage or not all(map(intact, phrases)):
-            return None
-        return _Match(len(words) - 2 * len(places), min(places.values()), pattern, max(places.values()), coverage)
+    def _matches(self, text: list[int], pattern: int, starts: list[Pair]) -> Iterator[_Match]:
+        """Align a template outwards from each start that isn't in one passage with an earlier one."""
+        _, words, _, phrases, excluded, needed, _ = self._patterns[pattern]
+        wanted, done = Counter(words), set()
+        for at, place in starts:
+            if (at, place) in done:
+                continue
+            behind, ahead = text[max(0, at - _reach(place)) : at], text[at : at + _reach(len(words) - place)]
+            if (wanted & Counter(behind + ahead)).total() < needed:
+                continue
+            before, after = _align_onwards(behind[::-1], words[:place][::-1]), _align_onwards(ahead, words[place:])
+            places = {place - 1 - j: at - 1 - i for i, j in before} | {place + j: at + i for i, j in after}
+            if len(places) < needed or not all(_intact(phrase, places) for phrase in phrases):
+                continue
+            done.update((i, j) for j, i in places.items() if abs(i - at - (j - place)) <= len(words) - needed)
+            first, last = min(places.values()), max(places.values())
+            if not any(text[i : i + len(phrase)] == phrase for phrase in excluded for i in range(first, last)):
+                yield _Match(len(words) - 2 * len(places), first, pattern, last, len(places) / len(words))
 
     def _compile(self, template: Template) -> _Pattern:
-        parts = tokenize(pa.array(re.split("[{}]", template.wording)))
-        spellings = (SYNONYMS.get(word, word) for word in parts.words.to_pylist())
-        bounds = parts.bounds.tolist()
-        phrases = [range(bounds[part], bounds[part + 1]) for part in range(1, len(bounds) - 1, 2)]
+        parts = self._numbered(re.split("[{}]", template.wording))
+        words, bounds = list(chain(*parts)), [0, *accumulate(map(len, parts))]
+        phrases = [range(bounds[part], bounds[part + 1]) for part in range(1, len(parts), 2)]
         if not phrases or not all(phrases):
             raise ValueError(f"a template of {template.license} needs a phrase in braces")
-        return _Pattern(template, [self._numbers.setdefault(word, len(self._numbers)) for word in spellings], phrases)
+        needed = max(1, sum(count / len(words) < self._min_coverage for count in range(len(words) + 1)))
+        key, seeds = phrases[0], {}
+        if len(words) > _NOTICE_WORDS:
+            versions = {number for word, number in self._numbers.items() if re.search(r"\d", word)}
+            phrases = [phrase for phrase in phrases if any(words[place] in versions for place in phrase)]
+            # The least repeated words, and more of them than a match can lack.
+            repeats = Counter(words)
+            most = sorted(repeats[word] for word in words)[len(words) - needed]
+            for place, word in enumerate(words):
+                if repeats[word] <= most:
+                    seeds.setdefault(word, []).append(place)
+        return _Pattern(template, words, key, phrases, self._numbered(template.excluded), needed, seeds)
+
+    def _numbered(self, parts: Sequence[str]) -> list[list[int]]:
+        tokens = tokenize(pa.array(parts, pa.string()))
+        spellings = (SYNONYMS.get(word, word) for word in tokens.words.to_pylist())
+        words = [self._numbers.setdefault(word, len(self._numbers)) for word in spellings]
+        return [words[start:stop] for start, stop in pairwise(tokens.bounds)]
+
+
+def _reach(n_words: int) -> int:
+    return 2 * n_words + _SLACK_WORDS
+
+
+def _intact(phrase: range, places: dict[int, int]) -> bool:
+    return all(word in places for word in phrase) and places[phrase[-1]] - places[phrase[0]] < len(phrase)
+
+
+def _align_onwards(text: list[int], words: list[int]) -> list[Pair]:
+    """Align the rest of a template with the start of a text, without straying into a license that follows.
+
+    A stretch as long as the template is tried too, since a second copy in reach leaves no word unique. What comes
+    after the last run of words is aligned anew within its own reach.
+    """
+    attempts = []
+    for stretch in (text[: len(words) + _SLACK_WORDS], text):
+        pairs = align(stretch, words)
+        while pairs and [(pairs[-1][0] - n, pairs[-1][1] - n) for n in range(_RUN_WORDS)][::-1] != pairs[-_RUN_WORDS:]:
+            pairs.pop()
+        at, place = (pairs[-1][0] + 1, pairs[-1][1] + 1) if pairs else (0, 0)
+        rest = align(stretch[at : at + _reach(len(words) - place)], words[place:])
+        attempts.append(pairs + [(at + i, place + j) for i, j in rest])
+        if place == len(words):
+            break
+    return max(attempts, key=len)

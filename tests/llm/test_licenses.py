@@ -1,3 +1,4 @@
+import re
 from itertools import combinations, pairwise
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from tests.llm.support import by_id, documents, edited, prose, with_clutter
 from tests.support import read_table, table
 
 SCANNER = LicenseScanner(TEMPLATES, MIN_COVERAGE)
+LONG = {template.license: template for template in TEMPLATES if len(template.wording) > 150}
 
 
 def plain(template):
@@ -79,6 +81,49 @@ def test_an_edited_license_at_the_end_of_a_long_text_and_odd_rows(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize(
+    "license, phrase, changed",
+    [
+        ("MIT", "is hereby granted", "is granted"),
+        ("ISC", "Permission to use", "Permission to freely use"),
+        ("BSD-2-Clause", "Redistribution and use", "Redistribution & use"),
+        ("BSD-3-Clause", "Redistribution and use", "Redistri-bution and use"),
+        ("BSD-3-Clause", "endorse or promote", "endorse and promote"),
+        ("Apache-2.0", "Apache License", "Apache Software License"),
+        ("LGPL-3.0", "GNU Lesser", "Lesser GNU"),
+        ("AGPL-3.0", "GNU Affero", "Affero GNU"),
+    ],
+)
+def test_a_license_is_found_without_its_key_phrase(license, phrase, changed):
+    # The edits are made up for the test.
+    wording = plain(LONG[license]).replace(phrase, changed)
+    [found], _, [coverage], [findings] = SCANNER.scan(pa.array([f"{prose(0, 30)}\n{wording}\n{prose(1, 30)}"]))
+    assert found == license and coverage > 0.95 and len(findings) == 1
+
+
+@pytest.mark.parametrize("license", LONG)
+def test_no_word_but_the_version_is_indispensable(license):
+    # The license is deliberately corrupted for the test: each word in turn is replaced.
+    text = plain(LONG[license])
+    spans = [word.span() for word in re.finditer("[A-Za-z]+", text) if word[0] not in ("Lesser", "Affero")]
+    assert set(SCANNER.scan(pa.array([f"{text[:a]}zzz{text[b:]}" for a, b in spans]))[0]) == {license}
+
+
+def test_edited_licenses_in_a_row_are_all_found():
+    # The licenses are deliberately corrupted for the test: each loses its first word, and five others are replaced.
+    names = ["MIT", "MIT", "ISC", "BSD-3-Clause", "BSD-2-Clause", "BSD-2-Clause", "MIT"]
+    text = "\n".join(edited(plain(LONG[name]).partition(" ")[2], seed, 5) for seed, name in enumerate(names))
+    assert [finding[0] for finding in SCANNER.scan(pa.array([text]))[3][0]] == names
+
+
+def test_fragments_and_other_versions_are_not_found():
+    # These variants are made up for the test.
+    mit, gpl, apache = (plain(LONG[license]) for license in ("MIT", "GPL-2.0", "Apache-2.0"))
+    texts = [mit[:500], mit[500:], " ".join(sorted(mit.split())), apache.replace("2.0", "1.1"), gpl.replace("2", "1")]
+    texts += [gpl.replace("GNU", f"GNU {name}") for name in ("Lesser", "Library")]
+    assert set(SCANNER.scan(pa.array(texts))[0]) == {None}
+
+
 def test_a_template_needs_a_key_phrase():
     with pytest.raises(ValueError, match="braces"):
         LicenseScanner([Template("Own", "permissive", "do as you please")], MIN_COVERAGE)
