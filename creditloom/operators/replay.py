@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.operators.behaviour import monthly_summaries
 from creditloom.operators.cleaning import clean_attributes, clean_financials
-from creditloom.operators.features import APPLICATION, feature_columns, features_from_summaries
-from creditloom.operators.relational import union_tagged
+from creditloom.operators.features import APPLICATION, feature_columns, feature_store
+from creditloom.operators.relational import union_all, union_tagged
+from creditloom.operators.skew import split_off_frequent
 from creditloom.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS
 
 # Numbers differ beyond this part of the backfilled value, or of 1 if that is smaller.
@@ -22,10 +22,11 @@ def live_features(sources: Mapping[str, DataFrame]) -> DataFrame:
     """
     received_in = F.trunc(F.col("received_at").cast("date"), "month")
     in_time = received_in <= F.col("snapshot_date")
-    return features_from_summaries(
+    return feature_store(
         clean_attributes(sources[ATTRIBUTES].where(in_time)),
         clean_financials(sources[FINANCIALS].where(in_time)),
-        monthly_summaries(sources[CLICKSTREAM], F.greatest("snapshot_date", received_in)),
+        sources[CLICKSTREAM],
+        known_from=F.greatest("snapshot_date", received_in),
     )
 
 
@@ -35,8 +36,11 @@ def replay_differences(backfilled: DataFrame, live: DataFrame) -> DataFrame:
     An application with several rows has the mean of their numbers and the set of their texts.
     """
     numbers, texts = feature_columns(backfilled)
-    rows = union_tagged({"backfilled": backfilled, "live": live}, "side").where(F.col("customer_id").isNotNull())
-    compared = _compare_numbers(rows, numbers).unionByName(_compare_texts(rows, texts), allowMissingColumns=True)
+    sides = split_off_frequent(union_tagged({"backfilled": backfilled, "live": live}, "side"), "customer_id")
+    compared = union_all(
+        _compare_numbers(rows, numbers).unionByName(_compare_texts(rows, texts), allowMissingColumns=True)
+        for rows in (sides.ordinary, sides.frequent)
+    )
     seen, has_old, has_new = F.col("seen"), F.col("has_old"), F.col("has_new")
     changed = has_old & has_new & F.col("differs")
     return compared.groupBy("snapshot_date", "feature").agg(
@@ -72,7 +76,9 @@ def _compare_numbers(rows: DataFrame, features: list[str]) -> DataFrame:
 def _compare_texts(rows: DataFrame, features: list[str]) -> DataFrame:
     """Two sets differ if some value is on one side only, so no set has to be gathered."""
     sides = [F.bool_or(F.col("side") == side).alias(side) for side in ("backfilled", "live")]
-    melted = rows.unpivot([*APPLICATION, "side"], features, "feature", "value")
+    # Unlike ``unpivot``, exploding keeps the rows' partitioning.
+    cells = F.explode(F.map_from_arrays(F.lit(features), F.array(*features))).alias("feature", "value")
+    melted = rows.select(*APPLICATION, "side", cells)
     values = melted.groupBy(*APPLICATION, "feature", "value").agg(*sides)
     old, new = (F.col(side) & F.col("value").isNotNull() for side in ("backfilled", "live"))
     return values.groupBy(*APPLICATION, "feature").agg(

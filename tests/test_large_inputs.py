@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from creditloom.operators.replay import replay_differences
 from creditloom.operators.skew import split_off_frequent
 from creditloom.queries.catalog import all_queries
 from creditloom.queries.definitions import sql_definitions
@@ -55,6 +56,17 @@ def test_features_shuffle_clicks_and_not_their_wide_summaries(rough_book, monkey
     assert_same_rows(rows, rough_book.features())
 
 
+def test_a_replay_shuffles_feature_rows_and_not_their_partial_means(spark):
+    def side(n_rows, shift):
+        numbers = [f"double(id + {shift}) AS number_{place}" for place in range(20)]
+        keys = "string(id) AS customer_id", "DATE'2023-01-01' AS snapshot_date"
+        return spark.range(n_rows).selectExpr(*keys, f"string({shift}) AS text", *numbers)
+
+    replay = replay_differences(side(1000, "0"), side(900, "int(id % 3 = 0)"))
+    assert [row[2:6] for row in replay.collect()] == [(1000, 100, 0, 300)] * 21
+    assert wide_rows_shuffled(replay, 300) < 100
+
+
 def test_a_history_shuffles_clicks_and_not_their_wide_summaries(spark, rough_dir, rough_book):
     history = checked_against_sql(spark, "clickstream_monthly_history", rough_dir)
     assert sum(n_rows for _, n_rows in shuffles_of(history)) < 1.5 * rough_book.silver(CLICKSTREAM).count()
