@@ -1,13 +1,16 @@
 """The plans that large inputs get, run on the small book: the same rows, with little shuffled or written."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from creditloom.operators.replay import replay_differences
 from creditloom.operators.skew import split_off_frequent
+from creditloom.queries.book import MONTHS
 from creditloom.queries.catalog import all_queries
 from creditloom.queries.definitions import sql_definitions
-from creditloom.schemas import CLICKSTREAM
+from creditloom.schemas import ATTRIBUTES, CLICKSTREAM
 from tests.support import assert_same_rows, column, run_sql
 
 
@@ -70,3 +73,11 @@ def test_a_replay_shuffles_feature_rows_and_not_their_partial_means(spark):
 def test_a_history_shuffles_clicks_and_not_their_wide_summaries(spark, rough_dir, rough_book):
     history = checked_against_sql(spark, "clickstream_monthly_history", rough_dir)
     assert sum(n_rows for _, n_rows in shuffles_of(history)) < 1.5 * rough_book.silver(CLICKSTREAM).count()
+
+
+def test_a_large_source_is_exported_and_landed_compressed_with_its_text_intact(rough_book):
+    sources, mart = rough_book.as_csv([ATTRIBUTES]), rough_book.new_mart()
+    mart.land(ATTRIBUTES, sources.delivered(ATTRIBUTES), MONTHS)
+    for folder in (sources.folder, mart.root):
+        assert {path.suffix for path in Path(folder.removeprefix("file:")).rglob("part-*")} == {".gz"}
+    assert_same_rows(mart.bronze[ATTRIBUTES].read(), rough_book.monthly(ATTRIBUTES))
