@@ -81,3 +81,10 @@ def test_a_large_source_is_exported_and_landed_compressed_with_its_text_intact(r
     for folder in (sources.folder, mart.root):
         assert {path.suffix for path in Path(folder.removeprefix("file:")).rglob("part-*")} == {".gz"}
     assert_same_rows(mart.bronze[ATTRIBUTES].read(), rough_book.monthly(ATTRIBUTES))
+
+
+def test_a_large_table_is_stored_with_the_stronger_compression(rough_book):
+    table, clicks = rough_book.new_mart().silver[CLICKSTREAM], rough_book.silver(CLICKSTREAM)
+    table.replace_months(clicks, MONTHS)
+    assert {path.suffixes[-2] for path in Path(table.path.removeprefix("file:")).rglob("part-*")} == {".zstd"}
+    assert_same_rows(table.read(), clicks)
