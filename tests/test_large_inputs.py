@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditloom.operators.replay import replay_differences
 from creditloom.operators.skew import split_off_frequent
-from creditloom.queries.book import MONTHS
+from creditloom.queries.book import MONTHS, LoanBook
 from creditloom.queries.catalog import all_queries
 from creditloom.queries.definitions import sql_definitions
 from creditloom.schemas import ATTRIBUTES, CLICKSTREAM
@@ -88,3 +88,18 @@ def test_a_large_table_is_stored_with_the_stronger_compression(rough_book):
     table.replace_months(clicks, MONTHS)
     assert {path.suffixes[-2] for path in Path(table.path.removeprefix("file:")).rglob("part-*")} == {".zstd"}
     assert_same_rows(table.read(), clicks)
+
+
+def test_a_large_source_is_filed_by_month_without_a_sort_that_could_spill(spark, rough_dir):
+    book = LoanBook(spark.newSession(), rough_dir)
+    book.spark.sql("CREATE TABLE by_month (id long, month long) USING csv PARTITIONED BY (month)")
+
+    def writes_sort():
+        return "Sort" in book.spark.sql("EXPLAIN INSERT INTO by_month SELECT id, id % 24 FROM range(99)").first().plan
+
+    assert writes_sort()
+    mart = book.new_mart()
+    for _ in range(2):
+        mart.land(CLICKSTREAM, book.raw(CLICKSTREAM), MONTHS)
+    assert not writes_sort()
+    assert_same_rows(mart.bronze[CLICKSTREAM].read(), book.monthly(CLICKSTREAM))
