@@ -51,6 +51,20 @@ def test_a_frequent_key_stays_out_of_the_shuffle(spark):
     assert max(sizes) < 2 * 10_000 / n_tasks
 
 
+@pytest.mark.parametrize(("own_split", "n_readers"), [(None, 2), ("128m", 1)])
+def test_large_files_reach_the_shuffle_in_small_splits_unless_a_size_is_set(spark, tmp_path, own_split, n_readers):
+    session, path = spark.newSession(), str(tmp_path / "rows")
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    if own_split:
+        session.conf.set("spark.sql.files.maxPartitionBytes", own_split)
+    rows = session.range(0, 50_000, 1, 1).selectExpr("id % 2 * id AS key", "rpad(string(id), 1000, 'x') AS padding")
+    rows.write.option("parquet.block.size", 2**22).parquet(path, compression="none")
+
+    ordinary, frequent, _ = split_off_frequent(session.read.parquet(path), "key")
+    assert frequent.rdd.getNumPartitions() == n_readers
+    assert ordinary.count() + frequent.count() == 50_000
+
+
 def test_features_shuffle_clicks_and_not_their_wide_summaries(rough_book, monkeypatch):
     features = rough_book.features()
     rows = features.collect()
