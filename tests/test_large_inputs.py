@@ -5,13 +5,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from creditloom.operators.behaviour import monthly_behaviour
 from creditloom.operators.replay import replay_differences
 from creditloom.operators.skew import split_off_frequent
 from creditloom.queries.book import MONTHS, LoanBook
 from creditloom.queries.catalog import all_queries
 from creditloom.queries.definitions import sql_definitions
-from creditloom.schemas import ATTRIBUTES, CLICKSTREAM
-from tests.support import assert_same_rows, column, run_sql
+from creditloom.schemas import ATTRIBUTES, CLICKSTREAM, MEASURES
+from tests.support import assert_same_rows, column, plan_of, run_sql
 
 
 @pytest.fixture(autouse=True)
@@ -89,6 +90,19 @@ def test_a_history_shuffles_clicks_and_not_their_wide_summaries(spark, rough_dir
     assert sum(n_rows for _, n_rows in shuffles_of(history)) < 1.5 * rough_book.silver(CLICKSTREAM).count()
 
 
+def test_a_history_runs_through_the_clicks_once_and_equals_their_merged_summaries(spark, monkeypatch):
+    clicks = spark.range(3000).selectExpr(
+        "CASE id % 10 WHEN 0 THEN 'busy' WHEN 1 THEN NULL ELSE string(id DIV 20) END AS customer_id",
+        "add_months(DATE'2023-01-01', nullif(pmod(hash(id), int(1 + id DIV 20 % 4)), 0)) AS snapshot_date",
+        *(f"nullif(hash(id, '{name}') % 3, 1) AS {name}" for name in MEASURES[:-1]),
+        f"{2**31 - 1} AS {MEASURES[-1]}",
+    )
+    history = monthly_behaviour(clicks)
+    assert plan_of(history).count("Window [") == 1
+    monkeypatch.undo()
+    assert_same_rows(history, monthly_behaviour(clicks))
+
+
 def test_a_large_source_is_exported_and_landed_compressed_with_its_text_intact(rough_book):
     sources, mart = rough_book.as_csv([ATTRIBUTES]), rough_book.new_mart()
     mart.land(ATTRIBUTES, sources.delivered(ATTRIBUTES), MONTHS)
