@@ -66,6 +66,21 @@ def test_large_files_reach_the_shuffle_in_small_splits_unless_a_size_is_set(spar
     assert ordinary.count() + frequent.count() == 50_000
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "champion_scoring",
+    ],
+)
+def test_a_query_on_features_reads_small_splits_and_returns_the_same_rows(spark, rough_dir, monkeypatch, name):
+    monkeypatch.setattr("creditloom.operators.skew.input_bytes", lambda rows: 2**40)
+    query, definition, session = all_queries()[name], sql_definitions().get(name), spark.newSession()
+    rows = query(session, str(rough_dir)).collect()
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == str(32 * 2**20)
+    monkeypatch.undo()
+    assert_same_rows(rows, run_sql(definition, rough_dir) if definition else query(spark, str(rough_dir)))
+
+
 def test_features_shuffle_clicks_and_not_their_wide_summaries(rough_book, monkeypatch):
     features = rough_book.features()
     rows = features.collect()
