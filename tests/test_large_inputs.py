@@ -79,6 +79,7 @@ def test_large_files_reach_the_shuffle_in_small_splits_unless_a_size_is_set(spar
         "model_backtest",
         "gold_feature_store",
         "calibration_series",
+        "metric_series",
     ],
 )
 def test_a_query_on_features_reads_small_splits_and_returns_the_same_rows(spark, rough_dir, monkeypatch, name):
