datamart_backfill: count customers in tasks of bounded size

Symptom: The closing report of a large backfill spills while it counts distinct customers per table and month.
Evidence: Combining before the shuffle removed only 6% of 9.97 million rows, and one task then held 2.34 million keys (event log of the report alone, 0.1 GB of sources, 4 cores, 1.2 GB heap).
Fix: A large mart's keys go as they are to tasks of about 100,000 rows, with a number for the table name and busy or missing customers spread out; one pass over silver's customer column sizes the tasks, and small marts keep their plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2778 -> 2534 s, shuffle 4.58 -> 4.66 GB, spill 0.64 -> 0.00 GB, read 7.39 -> 7.51 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 873 -> 302 MB; at 6 GB of input CPU 12663 -> 11423 s, shuffle 27.41 -> 28.30 GB, spill 5.15 -> 0.00 GB, read 44.09 -> 44.74 GB, longest task 38 -> 41 s, peak JVM execution memory of a task 873 -> 436 MB; with hot keys, at 1 GB of input CPU 2789 -> 2624 s, shuffle 4.11 -> 4.18 GB, spill 0.64 -> 0.00 GB, read 7.24 -> 7.37 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 873 -> 302 MB.

@@ -52,13 +52,31 @@ def reconcile_columns(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     return landed.join(means.unionByName(counts, allowMissingColumns=True), keys)
 
 
-def monthly_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``n_rows`` and ``n_customers`` per ``table_name`` and ``snapshot_date`` that has rows."""
+def monthly_counts(tables: Mapping[str, DataFrame], n_tasks: int | None = None, busy: Sequence[str] = ()) -> DataFrame:
+    """``n_rows`` and ``n_customers`` per ``table_name`` and ``snapshot_date`` that has rows.
+
+    Snapshots have about one row per customer and month, so combining them before the shuffle only fills memory. With
+    ``n_tasks`` they are dealt to that many tasks as they are. The rows of ``busy`` customers, and those without one,
+    then travel in one share per reading task, so that they don't meet in a single one.
+    """
     keys = {name: rows.select("snapshot_date", "customer_id") for name, rows in tables.items()}
-    return (
-        union_tagged(keys, "table_name")
-        .groupBy("table_name", "snapshot_date")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("customer_id").alias("n_customers"))
+    tagged, customer = union_tagged(keys, "table_name"), F.col("customer_id")
+    if n_tasks is None:
+        months = tagged.groupBy("table_name", "snapshot_date")
+        return months.agg(F.count("*").alias("n_rows"), F.count_distinct(customer).alias("n_customers"))
+
+    names = F.lit(list(tables))
+    shares = tagged.select(
+        (F.array_position(names, F.col("table_name")) - 1).alias("position"),
+        "snapshot_date",
+        customer,
+        F.when(customer.isNull() | customer.isin(*busy), F.spark_partition_id()).alias("share"),
+    )
+    counted = shares.repartition(n_tasks, *shares.columns).groupBy(*shares.columns).count()
+    is_whole = F.col("share").isNull()
+    return counted.groupBy(names[F.col("position")].alias("table_name"), "snapshot_date").agg(
+        F.sum("count").alias("n_rows"),
+        (F.count_if(is_whole) + F.count_distinct(F.when(~is_whole, customer))).alias("n_customers"),
     )
 
 

@@ -6,8 +6,8 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.operators.relational import union_tagged
-from creditloom.runtime.small import input_bytes, literal_table
+from creditloom.operators.relational import quoted, union_tagged
+from creditloom.runtime.small import input_bytes, literal_table, rough_row_count
 
 ROWS_PER_TASK = 100_000
 
@@ -19,6 +19,9 @@ _SLICES = ["_left_slice", "_right_slice"]
 # Spark finds frequent keys down to one in so many rows.
 _MOST_FREQUENT_KEYS = 10_000
 
+# A sketch is sure to find a key that has six counters' share of the rows. Every reading task sends one to be merged.
+_COUNTERS_PER_TASK, _FEWEST_COUNTERS, _MOST_COUNTERS = 20, 1_000, 24_000
+
 _SPLIT_SETTING, _SPLIT_BYTES = "spark.sql.files.maxPartitionBytes", 32 * 2**20
 
 
@@ -30,6 +33,20 @@ class KeySplit(NamedTuple):
     n_tasks: int
 
 
+def plan_tasks(rows: DataFrame, key: str) -> tuple[int, list]:
+    """How many tasks the rows need, and the non-null keys that may have more than half a task's rows, in one pass.
+
+    The keys come from a sketch, so they may decide where rows go, but never what a result is.
+    """
+    wanted = _COUNTERS_PER_TASK * rough_row_count(rows) // ROWS_PER_TASK
+    n_counters = min(max(wanted, _FEWEST_COUNTERS), _MOST_COUNTERS)
+    sketch = F.expr(f"approx_top_k({quoted(key)}, {n_counters}, {n_counters})")
+    n_rows, commonest = rows.agg(F.count("*"), sketch).first()
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, 1 + n_rows // ROWS_PER_TASK)
+    half_a_task = n_rows / min(2 * n_tasks, _MOST_FREQUENT_KEYS)
+    return n_tasks, [value for value, count in commonest if value is not None and count > half_a_task]
+
+
 def split_off_frequent(rows: DataFrame, key: str) -> KeySplit:
     """Prepare the rows with a non-null ``key`` for aggregates that are wider than the few rows they stand for.
 

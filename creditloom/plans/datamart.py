@@ -17,10 +17,11 @@ from creditloom.operators.cleaning import CLEANERS
 from creditloom.operators.features import feature_store
 from creditloom.operators.labels import STANDARD_LABEL, LabelDefinition, label_store
 from creditloom.operators.profiling import monthly_counts, number_columns, reconcile_columns
-from creditloom.operators.relational import enforce_schema, union_tagged
+from creditloom.operators.relational import enforce_schema, union_all, union_tagged
+from creditloom.operators.skew import ROWS_PER_TASK, plan_tasks
 from creditloom.plans.progress import Progress
 from creditloom.runtime.session import run_concurrently
-from creditloom.runtime.small import narrow_to_keys, report_grid
+from creditloom.runtime.small import narrow_to_keys, report_grid, rough_row_count
 from creditloom.schemas import ATTRIBUTES, CLICKSTREAM, DATE, DOUBLE, FINANCIALS, LEDGER, SOURCES, TEXT, schema_of
 from creditloom.sources.csv_files import with_snapshot_date
 from creditloom.sources.extracts import Extracts
@@ -122,7 +123,7 @@ def backfill(sources: Extracts, mart: DataMart, start: Day, end: Day, run_id: st
     build_months(sources, mart, months, run_id)
     tables = mart.data_tables()
     stored = run_concurrently(mart.spark, [partial(table.read_months, months) for table in tables.values()])
-    counts = monthly_counts(dict(zip(tables, stored, strict=True)))
+    counts = _count_stored(dict(zip(tables, stored, strict=True)))
     grid = report_grid(mart.spark, schema_of(table_name=TEXT, snapshot_date=DATE), tables, months)
     return grid.join(counts, grid.columns, "left").fillna(0).selectExpr(
         "split_part(table_name, '/', 1) AS layer",
@@ -196,6 +197,16 @@ def _deliveries(sources: Extracts, names: Sequence[str], months: Sequence[date])
     return dict(zip(names, opened, strict=True))
 
 
+def _count_stored(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The tables' monthly counts. Unless the mart is only a few tasks' worth for each core, its rows size the tasks."""
+    silver = union_all(tables[f"silver/{name}"].select("customer_id") for name in SOURCES)
+    if rough_row_count(silver) <= 2 * ROWS_PER_TASK * silver.sparkSession.sparkContext.defaultParallelism:
+        return monthly_counts(tables)
+    # Bronze has the same rows and customers again, but only silver has them in a column that is cheap to read.
+    n_tasks, busy = plan_tasks(silver, "customer_id")
+    return monthly_counts(tables, 2 * n_tasks, busy)
+
+
 def _count_rows[K](rows: DataFrame, column: str, values: Iterable[K]) -> dict[K, int]:
     """Rows per value of a column that takes only the values listed."""
     return dict.fromkeys(values, 0) | dict(rows.groupBy(column).count().collect())

@@ -32,6 +32,13 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(tables.apply(number).stats().sizeInBytes() for number in range(tables.size()))
 
 
+def rough_row_count(rows: DataFrame) -> int:
+    """The rows in the files that these are computed from, guessed at a byte per stored value. Runs no job."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    stored = (table for table in map(tables.apply, range(tables.size())) if table.nodeName() == "LogicalRelation")
+    return sum(table.stats().sizeInBytes() // table.output().size() for table in stored)
+
+
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether the whole input is below the smallest file split, so that no key of it can overload a task."""
     return input_bytes(rows) < _SMALLEST_SPLIT_BYTES

@@ -1,18 +1,21 @@
 """The plans that large inputs get, run on the small book: the same rows, with little shuffled or written."""
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from creditloom.operators.behaviour import monthly_behaviour
+from creditloom.operators.profiling import monthly_counts
 from creditloom.operators.replay import replay_differences
-from creditloom.operators.skew import split_off_frequent
+from creditloom.operators.skew import plan_tasks, split_off_frequent
+from creditloom.plans import datamart
 from creditloom.queries.book import MONTHS, LoanBook
 from creditloom.queries.catalog import all_queries
 from creditloom.queries.definitions import sql_definitions
 from creditloom.schemas import ATTRIBUTES, CLICKSTREAM, MEASURES
-from tests.support import assert_same_rows, column, plan_of, run_sql
+from tests.support import FEB, JAN, assert_same_rows, column, plan_of, run_sql, table
 
 
 @pytest.fixture(autouse=True)
@@ -156,3 +159,41 @@ def test_a_large_source_is_filed_by_month_without_a_sort_that_could_spill(spark,
         mart.land(CLICKSTREAM, book.raw(CLICKSTREAM), MONTHS)
     assert not writes_sort()
     assert_same_rows(mart.bronze[CLICKSTREAM].read(), book.monthly(CLICKSTREAM))
+
+
+def test_tasks_follow_the_rows_and_only_keys_that_could_fill_one_are_named(spark, monkeypatch):
+    monkeypatch.setattr("creditloom.operators.skew.ROWS_PER_TASK", 100)
+    rows = spark.range(30_000).selectExpr("CASE id % 5 WHEN 0 THEN 'busy' WHEN 1 THEN NULL ELSE string(id) END AS key")
+    assert plan_tasks(rows, "key") == (301, ["busy"])
+    for nothing in (rows.limit(0), rows.where("key IS NULL").limit(9)):
+        assert plan_tasks(nothing, "key") == (spark.sparkContext.defaultParallelism, [])
+
+
+def test_a_backfill_counts_its_customers_in_more_tasks_as_the_mart_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("creditloom.operators.skew.ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(datamart, "build_months", lambda *args: None)
+    mart = datamart.DataMart(spark, str(tmp_path))
+    applicants = spark.range(20_000).selectExpr(
+        "CASE id % 5 WHEN 0 THEN 'busy' WHEN 1 THEN NULL ELSE string(id DIV 5) END AS customer_id",
+        "DATE'2023-01-01' AS snapshot_date",
+        "30 AS age",
+        "'Baker' AS occupation",
+    )
+    mart.silver[ATTRIBUTES].replace_months(applicants, [JAN], clustered=True)
+
+    monkeypatch.setattr(datamart, "rough_row_count", lambda rows: 2**40)
+    report = datamart.backfill(None, mart, JAN, FEB)
+    assert re.search(r"hashpartitioning\(.*customer_id#\d+, share#\d+, 42\)", plan_of(report))
+    assert "= busy" in plan_of(report)
+    rows = report.collect()
+    assert len(rows) == 20
+    assert [row for row in rows if row[3:] != (0, 0)] == [("silver", ATTRIBUTES, JAN, 20_000, 4001)]
+
+
+@pytest.mark.parametrize("tasks", [(), (3,), (3, ["a", "", "absent"])])
+def test_monthly_counts_do_not_depend_on_how_the_rows_are_dealt(spark, tasks):
+    ddl = "customer_id string, snapshot_date date"
+    rows = [("a", JAN)] * 9 + [("A", JAN), ("", JAN), ("", JAN), (None, JAN), (None, FEB), (None, FEB), ("a", None)]
+    tables = {"none": table(spark, ddl, []), "odd": table(spark, ddl, rows), "one": table(spark, ddl, rows[:1])}
+    expected = [("odd", JAN, 13, 3), ("odd", FEB, 2, 0), ("odd", None, 1, 1), ("one", JAN, 1, 1)]
+    assert_same_rows(monthly_counts(tables, *tasks), expected)
