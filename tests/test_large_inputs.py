@@ -55,6 +55,22 @@ def test_a_frequent_key_stays_out_of_the_shuffle(spark):
     assert max(sizes) < 2 * 10_000 / n_tasks
 
 
+@pytest.mark.parametrize("n_rows", [0, 30_000])
+def test_a_split_takes_one_pass_and_none_more_for_frequent_keys_that_are_not_there(spark, n_rows):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    keys = spark.range(n_rows).selectExpr("if(id % 3 = 0, NULL, string(id DIV 3)) AS key")
+    ordinary, frequent, _ = split_off_frequent(keys.mapInArrow(counted, keys.schema), "key")
+    assert frequent.count() == 0
+    assert n_read.value == n_rows
+    assert_same_rows(ordinary, keys.dropna())
+
+
 @pytest.mark.parametrize(("own_split", "n_readers"), [(None, 2), ("128m", 1)])
 def test_large_files_reach_the_shuffle_in_small_splits_unless_a_size_is_set(spark, tmp_path, own_split, n_readers):
     session, path = spark.newSession(), str(tmp_path / "rows")
@@ -83,6 +99,7 @@ def test_large_files_reach_the_shuffle_in_small_splits_unless_a_size_is_set(spar
         "gold_feature_store",
         "calibration_series",
         "metric_series",
+        "live_feature_replay",
     ],
 )
 def test_a_query_on_features_reads_small_splits_and_returns_the_same_rows(spark, rough_dir, monkeypatch, name):
