@@ -1,21 +1,24 @@
 """The plans that large inputs get, run on the small book: the same rows, with little shuffled or written."""
 
 import re
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from creditloom.operators.behaviour import monthly_behaviour
+from creditloom.operators.features import feature_store
 from creditloom.operators.profiling import monthly_counts
 from creditloom.operators.replay import replay_differences
-from creditloom.operators.skew import plan_tasks, split_off_frequent
+from creditloom.operators.skew import narrow_for_split, plan_tasks, split_off_frequent
 from creditloom.plans import datamart
 from creditloom.queries.book import MONTHS, LoanBook
 from creditloom.queries.catalog import all_queries
 from creditloom.queries.definitions import sql_definitions
-from creditloom.schemas import ATTRIBUTES, CLICKSTREAM, MEASURES
-from tests.support import FEB, JAN, assert_same_rows, column, plan_of, run_sql, table
+from creditloom.runtime.small import narrow_to_keys
+from creditloom.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, MEASURES, SILVER
+from tests.support import FEB, JAN, assert_same_rows, column, plan_of, run_sql, sparse_rows, table
 
 
 @pytest.fixture(autouse=True)
@@ -46,6 +49,18 @@ def wide_rows_shuffled(rows, wider_than=200):
     return sum(n_rows for width, n_rows in shuffles_of(rows) if width > wider_than)
 
 
+def with_reads_counted(rows):
+    """The same rows, and a counter that grows with every one that is read."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), n_read
+
+
 def test_a_frequent_key_stays_out_of_the_shuffle(spark):
     rows = spark.range(30_000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
     ordinary, frequent, n_tasks = split_off_frequent(rows, "key")
@@ -57,15 +72,9 @@ def test_a_frequent_key_stays_out_of_the_shuffle(spark):
 
 @pytest.mark.parametrize("n_rows", [0, 30_000])
 def test_a_split_takes_one_pass_and_none_more_for_frequent_keys_that_are_not_there(spark, n_rows):
-    n_read = spark.sparkContext.accumulator(0)
-
-    def counted(batches):
-        for batch in batches:
-            n_read.add(batch.num_rows)
-            yield batch
-
     keys = spark.range(n_rows).selectExpr("if(id % 3 = 0, NULL, string(id DIV 3)) AS key")
-    ordinary, frequent, _ = split_off_frequent(keys.mapInArrow(counted, keys.schema), "key")
+    watched, n_read = with_reads_counted(keys)
+    ordinary, frequent, _ = split_off_frequent(watched, "key")
     assert frequent.count() == 0
     assert n_read.value == n_rows
     assert_same_rows(ordinary, keys.dropna())
@@ -214,3 +223,26 @@ def test_monthly_counts_do_not_depend_on_how_the_rows_are_dealt(spark, tasks):
     tables = {"none": table(spark, ddl, []), "odd": table(spark, ddl, rows), "one": table(spark, ddl, rows[:1])}
     expected = [("odd", JAN, 13, 3), ("odd", FEB, 2, 0), ("odd", None, 1, 1), ("one", JAN, 1, 1)]
     assert_same_rows(monthly_counts(tables, *tasks), expected)
+
+
+@pytest.mark.parametrize("applicants", [["busy", "7", "7", "", None, "without clicks"], []])
+def test_one_month_of_features_reads_the_click_history_once(spark, tmp_path, applicants):
+    clicks = spark.range(3000).selectExpr(
+        "CASE id % 5 WHEN 0 THEN 'busy' WHEN 1 THEN NULL ELSE string(id DIV 20) END AS customer_id",
+        "add_months(DATE'2022-12-01', nullif(int(id % 4), 0)) AS snapshot_date",
+        *(f"nullif(hash(id, '{name}') % 3, 1) AS {name}" for name in MEASURES),
+    )
+    applications = [dict(customer_id=customer, snapshot_date=FEB) for customer in applicants]
+    silver = {name: sparse_rows(spark, SILVER[name], *applications) for name in (ATTRIBUTES, FINANCIALS)}
+    watched, n_read = with_reads_counted(clicks)
+
+    mart = datamart.DataMart(spark, str(tmp_path))
+    mart.build_features([FEB], silver | {CLICKSTREAM: watched})
+    assert n_read.value <= 3000
+    assert_same_rows(mart.features.read(), feature_store(silver[ATTRIBUTES], silver[FINANCIALS], clicks))
+
+
+def test_a_history_that_cannot_be_narrowed_is_not_copied(spark, monkeypatch):
+    monkeypatch.setattr("creditloom.operators.skew.narrow_to_keys", partial(narrow_to_keys, most_keys=2))
+    rows = spark.range(9)
+    assert narrow_for_split(rows, spark.range(3)) is rows
